@@ -1,0 +1,44 @@
+"""Track-based indicator jobs against their reference SQL, on the regular and the odd
+(nulls, repeats, repeated keys) tables."""
+
+import pytest
+
+from roadrisk.plans import PAIRS_PREFIX, reference_sql
+from roadrisk.plans import indicators as ind
+from tests.compare import assert_same, duck
+
+TRACK_JOBS = [
+    "tracks_in_roi",
+    "line_crossings",
+    "instant_speeds",
+    "frame_occupancy",
+    "wrong_way_tracks",
+    "window_flow_speed_occupancy_parts",
+    "stopped_vehicle_windows",
+]
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd_dir"])
+@pytest.mark.parametrize("name", TRACK_JOBS)
+def test_track_job_matches_sql(spark, request, which, name):
+    data_dir = request.getfixturevalue(which)
+    df = getattr(ind, name)(spark, data_dir)
+    assert_same(df, duck(data_dir), reference_sql(name, PAIRS_PREFIX))
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd_dir"])
+def test_validate_camera_config(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    df = ind.validate_camera_config(spark, data_dir)
+    assert_same(df, duck(data_dir), reference_sql("validate_camera_config"))
+
+
+def test_tracks_to_timeseries_stores_and_matches(spark, odd_dir, out_dir):
+    df = ind.tracks_to_timeseries(spark, odd_dir, out_dir)
+    assert_same(df, duck(odd_dir), reference_sql("tracks_to_timeseries", PAIRS_PREFIX))
+    rejected = {r.camera_id: r.reason for r in spark.read.parquet(f"{out_dir}/rejected_cameras").collect()}
+    assert set(rejected.values()) <= {"missing", "roi_area", "window"} and rejected
+    # a second run replaces the stored videos instead of adding to them
+    first = df.count()
+    again = ind.tracks_to_timeseries(spark, odd_dir, out_dir)
+    assert again.count() == first
