@@ -58,7 +58,7 @@ def label_windows(windows: DataFrame, accidents: DataFrame,
     line = _timeline(windows, accident_points(accidents))
     cols = ["*"]
     for h in horizons:
-        n = F.count("accident_id").over(time_order().rangeBetween(0, float(h)))
+        n = F.count("accident_id").over(time_order().rangeBetween(0, int(h)))
         cols.append(n.alias(f"n_accidents_{h}"))
         cols.append((n > 0).cast("int").alias(f"label_{h}"))
     if with_next:
@@ -77,7 +77,7 @@ def accident_matches(windows: DataFrame, accidents: DataFrame,
     line = _timeline(windows.select(*SERIES, "window_start_sec").distinct(),
                      accident_points(accidents))
     is_w = F.col("is_window").cast("int")
-    matched = F.sum(is_w).over(time_order().rangeBetween(-float(horizon), 0))
+    matched = F.sum(is_w).over(time_order().rangeBetween(-int(horizon), 0))
     total = F.sum(is_w).over(Window.partitionBy(*SERIES))
     return (
         line.select("*", matched.alias("matched_windows"), total.alias("series_windows"))

@@ -18,7 +18,7 @@ BROADCAST_MAX_ROWS = 200_000
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session. Jobs that write
     tables or state without an explicit path put them below it."""
-    path = spark.conf.get(SHARED_DIR_CONF, None)
+    path = spark.conf.get(SHARED_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{SHARED_DIR_CONF} is not set; pass an explicit output path or set it on the session"
@@ -45,4 +45,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder when the context has none yet."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark) + "/rdd")
+        sc.setCheckpointDir(shared_dir(spark) + "/checkpoints")
