@@ -1,5 +1,6 @@
--- Usable calibration, kept track rows inside the ROI, and consecutive pairs per track.
-WITH cal AS (
+-- Usable calibration, kept track rows inside the ROI, consecutive pairs per track, and the
+-- per-window indicators built from them.
+cal AS (
   SELECT camera_id, roi.x_min AS x_min, roi.x_max AS x_max, roi.y_min AS y_min, roi.y_max AS y_max,
          meters_per_pixel_y AS m, counting_line_y AS line, time_window_sec AS w,
          (roi.x_max - roi.x_min) * (roi.y_max - roi.y_min) AS area

@@ -27,6 +27,9 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if hasattr(v, "isoformat"):
+        text = v.isoformat()
+        return text[:-9] if text.endswith("T00:00:00") else text
     if hasattr(v, "tolist"):
         return tuple(v.tolist())
     if isinstance(v, (list, tuple)):
