@@ -23,6 +23,7 @@ REFERENCE_FRAGMENTS = {
     "track_summary": [PAIRS_PREFIX],
     "validate_camera_config": [],
     "timeseries_to_risk_windows": ["_exported_windows", "_risk_windows"],
+    "risk_windows_csv_roundtrip": ["_exported_windows", "_risk_windows"],
     "tracks_to_risk_windows": [PAIRS_PREFIX, "_track_windows", "_risk_windows"],
     "relabel_on_late_accidents": ["_exported_windows", "_risk_windows"],
     "sharp_change_windows": ["_exported_windows", "_risk_windows"],

@@ -18,7 +18,8 @@ from roadrisk.operators.calibration import rejected_cameras
 from roadrisk.operators.model import feature_columns
 from roadrisk.plans import indicators as ind
 from roadrisk.session import job_dir
-from roadrisk.sources.tables import read_table, write_by_camera
+from roadrisk.sources.schemas import RISK_WINDOWS_SCHEMA
+from roadrisk.sources.tables import read_csv, read_table, write_by_camera, write_csv
 
 HORIZONS = (300, 600, 900)
 """Warning horizons, in seconds, compared by the multi-horizon labels."""
@@ -179,3 +180,13 @@ def unmatched_accidents(spark: SparkSession, data_dir: str,
     result = rep.unmatched_accidents(keys, accidents(spark, data_dir))
     result.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("accident_id", *SERIES, "accident_time_sec", "reason")
+
+
+def risk_windows_csv_roundtrip(spark: SparkSession, data_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Export the labelled feature table as headered CSV, the hand-off format between the
+    stages of the original method, and read it back with the explicit schema. The rows read
+    back equal the table exactly (doubles are written with full precision)."""
+    out = out_dir or job_dir(spark, data_dir, "risk_windows_csv")
+    write_csv(compute_risk_windows(spark, data_dir), out)
+    return read_csv(spark, out, RISK_WINDOWS_SCHEMA)

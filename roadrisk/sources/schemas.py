@@ -135,3 +135,14 @@ TIMESERIES = T.StructType(
     ]
 )
 """Window indicators computed from tracks (flow is a count of crossing tracks)."""
+
+RISK_WINDOWS_SCHEMA = T.StructType(
+    [f for f in TIMESERIES.fields]
+    + [T.StructField("risk_label", T.IntegerType())]
+    + [T.StructField(n, T.DoubleType()) for n in [
+        "flow_t", "speed_t", "occ_t",
+        "flow_mean_3", "flow_std_3", "flow_cv_3", "flow_delta_1",
+        "speed_mean_3", "speed_std_3", "speed_cv_3", "speed_delta_1",
+        "occ_mean_3", "occ_std_3", "occ_cv_3", "occ_delta_1"]]
+)
+"""The labelled feature table: window indicators, the label and the 15 derived columns."""

@@ -124,3 +124,23 @@ def test_rows_out_of_order_give_the_same_answer(example, spark):
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
             assert x == y or math.isclose(x, y, rel_tol=1e-12)
+
+
+def test_calibration_json_and_csv_roundtrip(spark, tmp_path):
+    """Calibration written as a JSON object (made up for the test) reads back with the nested
+    ROI; a table written as CSV reads back identically with its explicit schema."""
+    from roadrisk.sources import tables
+    from roadrisk.sources.schemas import TRACKS
+
+    (tmp_path / "cal.json").write_text(
+        '{"camera_id": "cam", "roi": {"x_min": 0, "x_max": 100, "y_min": 0, "y_max": 100}, '
+        '"meters_per_pixel_y": 0.5, "counting_line_y": 50, "time_window_sec": 60}')
+    cal_df = tables.read_calibration_json(spark, str(tmp_path / "cal.json"))
+    row = cal_df.collect()[0]
+    assert row.roi.x_max == 100.0 and row.time_window_sec == 60
+    tracks = spark.createDataFrame(
+        [("cam", "clip", t, float(t), tid, float(x), float(y), float(w), float(h))
+         for tid, t, x, y, w, h in ROWS], TRACKS)
+    tables.write_csv(tracks, str(tmp_path / "tracks_csv"))
+    back = tables.read_csv(spark, str(tmp_path / "tracks_csv"), TRACKS)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, tracks.collect()))
