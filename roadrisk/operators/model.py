@@ -119,7 +119,7 @@ def fit_forest(train: DataFrame, features: list[str], label: str = LABEL,
     forest = RandomForestClassifier(
         labelCol=label, featuresCol="features", weightCol="weight", numTrees=num_trees,
         maxDepth=max_depth, featureSubsetStrategy="sqrt", impurity="gini",
-        bootstrap=True, seed=seed, maxBins=64,
+        bootstrap=True, seed=seed, maxBins=64, maxMemoryInMB=1024, cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, forest]).fit(train)
 

@@ -16,7 +16,7 @@ holds only the live tracks in memory, never a whole video. Videos run in paralle
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -42,38 +42,46 @@ STD_VELOCITY = 1.0 / 160
 GATED = 1e5
 
 
-class Kalman:
-    """Constant-velocity filter on ``(cx, cy, aspect, height)`` and their velocities."""
-
-    def __init__(self) -> None:
-        self.F = np.eye(8)
-        for i in range(4):
-            self.F[i, 4 + i] = 1.0
-        self.H = np.eye(4, 8)
-
-    @staticmethod
-    def initiate(z: np.ndarray):
-        h = z[3]
-        mean = np.r_[z, np.zeros(4)]
-        std = np.array([2 * STD_POSITION * h, 2 * STD_POSITION * h, 1e-2, 2 * STD_POSITION * h,
-                        10 * STD_VELOCITY * h, 10 * STD_VELOCITY * h, 1e-5,
-                        10 * STD_VELOCITY * h])
-        return mean, np.diag(std ** 2)
-
-    def predict(self, mean, cov):
-        h = mean[3]
-        std = np.array([STD_POSITION * h, STD_POSITION * h, 1e-2, STD_POSITION * h,
-                        STD_VELOCITY * h, STD_VELOCITY * h, 1e-5, STD_VELOCITY * h])
-        return self.F @ mean, self.F @ cov @ self.F.T + np.diag(std ** 2)
-
-    def update(self, mean, cov, z):
-        h = mean[3]
-        r = np.diag(np.array([STD_POSITION * h, STD_POSITION * h, 1e-1, STD_POSITION * h]) ** 2)
-        s = self.H @ cov @ self.H.T + r
-        k = np.linalg.solve(s, (cov @ self.H.T).T).T
-        mean = mean + k @ (z - self.H @ mean)
-        cov = cov - k @ s @ k.T
-        return mean, cov
+_F = np.eye(8)
+_F[np.arange(4), np.arange(4) + 4] = 1.0
+_DIAG = np.arange(8)
+
+
+def _initiate(z: np.ndarray):
+    """Kalman state and covariance of new tracks from measurements ``(k, 4)`` of
+    ``(cx, cy, aspect, height)``; velocities start at zero."""
+    h = z[:, 3:4]
+    std = np.hstack([2 * STD_POSITION * h, 2 * STD_POSITION * h, np.full_like(h, 1e-2),
+                     2 * STD_POSITION * h, 10 * STD_VELOCITY * h, 10 * STD_VELOCITY * h,
+                     np.full_like(h, 1e-5), 10 * STD_VELOCITY * h])
+    cov = np.zeros((len(z), 8, 8))
+    cov[:, _DIAG, _DIAG] = std ** 2
+    return np.hstack([z, np.zeros_like(z)]), cov
+
+
+def _predict(mean: np.ndarray, cov: np.ndarray):
+    """One constant-velocity step for all tracks at once."""
+    h = mean[:, 3:4]
+    std = np.hstack([STD_POSITION * h, STD_POSITION * h, np.full_like(h, 1e-2),
+                     STD_POSITION * h, STD_VELOCITY * h, STD_VELOCITY * h,
+                     np.full_like(h, 1e-5), STD_VELOCITY * h])
+    cov = _F @ cov @ _F.T
+    cov[:, _DIAG, _DIAG] += std ** 2
+    return mean @ _F.T, cov
+
+
+def _update(mean: np.ndarray, cov: np.ndarray, z: np.ndarray):
+    """Kalman correction of the given tracks with their matched measurements."""
+    h = mean[:, 3]
+    r = np.stack([STD_POSITION * h, STD_POSITION * h, np.full_like(h, 1e-1),
+                  STD_POSITION * h], axis=1) ** 2
+    s = cov[:, :4, :4].copy()
+    s[:, np.arange(4), np.arange(4)] += r
+    ph = cov[:, :, :4]
+    gain = np.linalg.solve(s, np.transpose(ph, (0, 2, 1))).transpose(0, 2, 1)
+    mean = mean + np.einsum("kij,kj->ki", gain, z - mean[:, :4])
+    cov = cov - gain @ s @ np.transpose(gain, (0, 2, 1))
+    return mean, cov
 
 
 def hungarian(cost: np.ndarray) -> list[tuple[int, int]]:
@@ -82,6 +90,10 @@ def hungarian(cost: np.ndarray) -> list[tuple[int, int]]:
     n, m = cost.shape
     if n == 0 or m == 0:
         return []
+    if n == 1:
+        return [(0, int(np.argmin(cost[0])))]
+    if m == 1:
+        return [(int(np.argmin(cost[:, 0])), 0)]
     flip = n > m
     c = cost.T if flip else cost
     n, m = c.shape
@@ -134,46 +146,60 @@ def iou(boxes_a: np.ndarray, boxes_b: np.ndarray) -> np.ndarray:
     return np.where(union > 0, inter / np.where(union > 0, union, 1.0), 0.0)
 
 
-def _to_z(box: np.ndarray) -> np.ndarray:
-    w, h = box[2] - box[0], box[3] - box[1]
-    return np.array([box[0] + w / 2, box[1] + h / 2, w / h if h else 0.0, h])
+def _to_z(boxes: np.ndarray) -> np.ndarray:
+    w, h = boxes[:, 2] - boxes[:, 0], boxes[:, 3] - boxes[:, 1]
+    aspect = np.divide(w, h, out=np.zeros_like(w), where=h != 0)
+    return np.stack([boxes[:, 0] + w / 2, boxes[:, 1] + h / 2, aspect, h], axis=1)
 
 
-def _to_box(mean: np.ndarray) -> np.ndarray:
-    cx, cy, a, h = mean[:4]
+def _to_boxes(mean: np.ndarray) -> np.ndarray:
+    cx, cy, a, h = mean[:, 0], mean[:, 1], mean[:, 2], mean[:, 3]
     w = a * h
-    return np.array([cx - w / 2, cy - h / 2, cx + w / 2, cy + h / 2])
+    return np.stack([cx - w / 2, cy - h / 2, cx + w / 2, cy + h / 2], axis=1)
 
 
 @dataclass
 class Track:
+    """A confirmed track as reported for one frame."""
     track_id: int
-    mean: np.ndarray
-    cov: np.ndarray
-    hits: int = 1
-    misses: int = 0
-    confirmed: bool = False
-    gallery: list = field(default_factory=list)
+    box: np.ndarray
 
 
 class Tracker:
-    """Multi-object tracker of one video."""
+    """Multi-object tracker of one video. Track state is kept in arrays, so prediction and
+    correction run for all tracks at once."""
 
     def __init__(self, n_init: int = N_INIT, max_age: int = MAX_AGE) -> None:
-        self.kf = Kalman()
         self.n_init = n_init
         self.max_age = max_age
-        self.tracks: list[Track] = []
+        self.mean = np.zeros((0, 8))
+        self.cov = np.zeros((0, 8, 8))
+        self.ids = np.zeros(0, dtype=np.int64)
+        self.hits = np.zeros(0, dtype=np.int64)
+        self.misses = np.zeros(0, dtype=np.int64)
+        self.confirmed = np.zeros(0, dtype=bool)
+        self.gallery: list[list] = []
         self.next_id = 1
 
     def _match(self, tracks: list[int], dets: list[int], cost: np.ndarray, limit: float):
+        """Minimum-cost matching among pairs within ``limit``. Only rows and columns with a
+        feasible pair take part, and when each has a single candidate the pairs are the
+        answer, so the assignment solver runs only where choices compete."""
         if not tracks or not dets:
             return [], tracks, dets
         sub = cost[np.ix_(tracks, dets)]
-        sub = np.where(sub > limit, GATED, sub)
+        feasible = sub <= limit
+        rows = np.flatnonzero(feasible.any(axis=1))
+        cols = np.flatnonzero(feasible.any(axis=0))
         matches, used_t, used_d = [], set(), set()
-        for i, j in hungarian(sub):
-            if sub[i, j] <= limit:
+        if rows.size:
+            f = feasible[np.ix_(rows, cols)]
+            if (f.sum(axis=1) == 1).all() and (f.sum(axis=0) == 1).all():
+                pairs = [(rows[i], cols[j]) for i, j in zip(*np.nonzero(f))]
+            else:
+                part = np.where(f, sub[np.ix_(rows, cols)], GATED)
+                pairs = [(rows[i], cols[j]) for i, j in hungarian(part) if f[i, j]]
+            for i, j in pairs:
                 matches.append((tracks[i], dets[j]))
                 used_t.add(tracks[i])
                 used_d.add(dets[j])
@@ -182,54 +208,65 @@ class Tracker:
 
     def step(self, boxes: np.ndarray, features: list) -> list[Track]:
         """Advance one frame with its detected ``(x1, y1, x2, y2)`` boxes (possibly none)
-        and their appearance vectors (None where absent); return the confirmed tracks."""
-        for t in self.tracks:
-            t.mean, t.cov = self.kf.predict(t.mean, t.cov)
-            t.misses += 1
-        n_t, n_d = len(self.tracks), len(boxes)
+        and their unit appearance vectors (None where absent); return the confirmed
+        tracks."""
+        n_t, n_d = len(self.ids), len(boxes)
+        if n_t:
+            self.mean, self.cov = _predict(self.mean, self.cov)
+            self.misses += 1
         matches: list[tuple[int, int]] = []
         free_t, free_d = list(range(n_t)), list(range(n_d))
         if n_t and n_d:
             with_feat = [d for d in free_d if features[d] is not None]
-            confirmed = [i for i in free_t if self.tracks[i].confirmed and self.tracks[i].gallery]
-            if with_feat and confirmed:
+            known = [i for i in free_t if self.confirmed[i] and self.gallery[i]]
+            if with_feat and known:
+                dets = np.stack([features[d] for d in with_feat])
                 cos = np.full((n_t, n_d), GATED)
-                for i in confirmed:
-                    g = np.asarray(self.tracks[i].gallery)
-                    for d in with_feat:
-                        cos[i, d] = float(np.min(1.0 - g @ features[d]))
-                m1, _, _ = self._match(confirmed, with_feat, cos, MAX_COSINE_DISTANCE)
+                for i in known:
+                    cos[i, with_feat] = (1.0 - np.asarray(self.gallery[i]) @ dets.T).min(axis=0)
+                m1, _, _ = self._match(known, with_feat, cos, MAX_COSINE_DISTANCE)
                 matches += m1
                 done_t = {a for a, _ in m1}
                 done_d = {b for _, b in m1}
                 free_t = [i for i in free_t if i not in done_t]
                 free_d = [d for d in free_d if d not in done_d]
-            pred = np.array([_to_box(t.mean) for t in self.tracks])
-            dist = 1.0 - iou(pred, boxes)
+            dist = 1.0 - iou(_to_boxes(self.mean), boxes)
             m2, free_t, free_d = self._match(free_t, free_d, dist, MAX_IOU_DISTANCE)
             matches += m2
-        for ti, di in matches:
-            t = self.tracks[ti]
-            t.mean, t.cov = self.kf.update(t.mean, t.cov, _to_z(boxes[di]))
-            t.hits += 1
-            t.misses = 0
-            if not t.confirmed and t.hits >= self.n_init:
-                t.confirmed = True
-            if features[di] is not None:
-                t.gallery = (t.gallery + [features[di]])[-GALLERY:]
-        alive = []
-        unmatched = set(free_t)
-        for i, t in enumerate(self.tracks):
-            if i in unmatched and (not t.confirmed or t.misses > self.max_age):
-                continue
-            alive.append(t)
-        for d in free_d:
-            mean, cov = self.kf.initiate(_to_z(boxes[d]))
-            feat = [features[d]] if features[d] is not None else []
-            alive.append(Track(self.next_id, mean, cov, gallery=feat))
-            self.next_id += 1
-        self.tracks = alive
-        return [t for t in self.tracks if t.confirmed]
+        if matches:
+            ti = np.array([a for a, _ in matches])
+            di = np.array([b for _, b in matches])
+            self.mean[ti], self.cov[ti] = _update(self.mean[ti], self.cov[ti], _to_z(boxes[di]))
+            self.hits[ti] += 1
+            self.misses[ti] = 0
+            self.confirmed[ti] |= self.hits[ti] >= self.n_init
+            for a, b in matches:
+                if features[b] is not None:
+                    self.gallery[a] = (self.gallery[a] + [features[b]])[-GALLERY:]
+        unmatched = np.zeros(n_t, dtype=bool)
+        unmatched[free_t] = True
+        keep = ~(unmatched & (~self.confirmed | (self.misses > self.max_age)))
+        self.mean, self.cov = self.mean[keep], self.cov[keep]
+        self.ids, self.hits = self.ids[keep], self.hits[keep]
+        self.misses, self.confirmed = self.misses[keep], self.confirmed[keep]
+        self.gallery = [g for g, k in zip(self.gallery, keep) if k]
+        if free_d:
+            fd = np.array(free_d)
+            mean, cov = _initiate(_to_z(boxes[fd]))
+            k = len(fd)
+            self.mean = np.vstack([self.mean, mean])
+            self.cov = np.concatenate([self.cov, cov])
+            self.ids = np.concatenate([self.ids, np.arange(self.next_id, self.next_id + k)])
+            self.next_id += k
+            self.hits = np.concatenate([self.hits, np.ones(k, dtype=np.int64)])
+            self.misses = np.concatenate([self.misses, np.zeros(k, dtype=np.int64)])
+            self.confirmed = np.concatenate([self.confirmed, np.zeros(k, dtype=bool)])
+            self.gallery += [[features[d]] if features[d] is not None else [] for d in free_d]
+        shown = np.flatnonzero(self.confirmed)
+        if not len(shown):
+            return []
+        out = _to_boxes(self.mean[shown])
+        return [Track(int(self.ids[i]), out[j]) for j, i in enumerate(shown)]
 
 
 TRACK_COLUMNS = [f.name for f in TRACKS.fields]
@@ -264,7 +301,7 @@ def _run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending += [(g, np.zeros((0, 4)), []) for g in range(f + 1, last + 1)]
         for g, b, ft in pending:
             for t in tracker.step(b, ft):
-                x1, y1, x2, y2 = _to_box(t.mean)
+                x1, y1, x2, y2 = t.box
                 out.append((key[0], key[1], g, (g / fps) if fps else None, t.track_id,
                             (x1 + x2) / 2, (y1 + y2) / 2, x2 - x1, y2 - y1))
         frame, boxes, feats = None, [], []

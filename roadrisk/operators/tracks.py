@@ -1,7 +1,7 @@
 """Track table hygiene and per-track summaries.
 
-Jobs here shuffle track rows once by ``(camera_id, video_path, track_id)`` and reuse that
-partitioning for every per-track and per-frame grouping that follows.
+Every grouping here starts with a partial (map-side) aggregate, so repeated rows and hot
+cameras are combined before any shuffle.
 """
 
 from __future__ import annotations
@@ -62,8 +62,7 @@ def track_quality_report(tracks: DataFrame, cameras: DataFrame) -> DataFrame:
         .alias("null_size_rows"),
         F.sum((~inside).cast("long")).alias("outside_roi_rows"),
     )
-    by_track = tracks.repartition(*SERIES, "track_id")
-    frames = by_track.groupBy(*SERIES, "track_id", "frame_idx").agg(
+    frames = tracks.groupBy(*SERIES, "track_id", "frame_idx").agg(
         F.any_value("time_sec").alias("time_sec"))
     per_track = frames.groupBy(*SERIES, "track_id").agg(
         F.count("*").alias("n_frames"),

@@ -43,9 +43,25 @@ def rows_in_roi(tracks: DataFrame, calibration: DataFrame) -> DataFrame:
     return joined.where(inside)
 
 
+def collapse_copies(kept: DataFrame) -> DataFrame:
+    """One row per track and frame with ``copies``, the number of identical rows it stands
+    for. Rows equal in series, frame and track are copies, so nothing else changes. The
+    aggregate combines copies on the map side, before any shuffle, so even a copy group
+    holding a large share of all rows never reaches a single task whole. Copies only ever
+    form zero-gap pairs, which no pair rule keeps, so pairing the collapsed rows gives the
+    same crossings, speeds and stops."""
+    if "copies" in kept.columns:
+        return kept
+    keys = [*SERIES, "track_id", "frame_idx"]
+    others = [c for c in kept.columns if c not in keys]
+    return kept.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others],
+                                   F.count("*").alias("copies"))
+
+
 def with_previous(kept: DataFrame) -> DataFrame:
     """Add the previous kept row's ``prev_y`` and ``prev_t`` within the track (NULL on the
-    first row)."""
+    first row). Copies are collapsed first."""
+    kept = collapse_copies(kept)
     return kept.select(
         "*",
         F.lag("y_center").over(track_order()).alias("prev_y"),

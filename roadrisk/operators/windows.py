@@ -23,10 +23,11 @@ def frame_occupancy(kept: DataFrame) -> DataFrame:
     time_sec, occupancy_ratio, time_window_sec``. The ratio is the summed box area over
     the ROI area; NULL sizes are skipped (0 if all are NULL). Boxes are not clipped and
     overlaps add, so ratios above 1 are valid. The frame's time is the mean ``time_sec``
-    of its rows."""
+    of its rows. Repeated rows count each time (``copies`` weights collapsed rows)."""
+    n = F.col("copies") if "copies" in kept.columns else F.lit(1)
     return kept.groupBy(*SERIES, "frame_idx", "time_window_sec", "roi_area").agg(
-        F.avg("time_sec").alias("time_sec"),
-        F.coalesce(F.sum(F.col("width") * F.col("height")), F.lit(0.0)).alias("_area"),
+        (F.sum(F.col("time_sec") * n) / F.sum(n)).alias("time_sec"),
+        F.coalesce(F.sum(F.col("width") * F.col("height") * n), F.lit(0.0)).alias("_area"),
     ).select(
         *SERIES, "frame_idx", "time_sec",
         (F.col("_area") / F.col("roi_area")).alias("occupancy_ratio"),
@@ -38,7 +39,9 @@ def window_parts(kept: DataFrame) -> DataFrame:
     """Per series and window with any crossing, speed sample or frame: ``crossings``
     (distinct tracks whose first crossing falls in the window), ``speed_samples``,
     ``frames`` (each 0 when absent), ``speed_mean_mps`` and ``occupancy_mean`` (NULL when
-    absent). A pair spanning two windows belongs to the later one."""
+    absent). A pair spanning two windows belongs to the later one. The pair branch collapses
+    copies before its track shuffle; the frame branch's own partial aggregate combines them
+    on the map side, so neither lets a copy group reach one task whole."""
     pairs = pair_events(kept).where(F.col("first_cross") | F.col("speed_mps").isNotNull())
     from_pairs = pairs.select(
         *SERIES,
