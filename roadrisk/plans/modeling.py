@@ -1,14 +1,15 @@
 """Jobs that train, store, load and apply the accident-risk forest.
 
 ``train_risk_model`` fits the forest on the labelled windows and saves it, with its
-feature list (the assembler stage), below the dataset's job folder. Scoring jobs load the
-saved model from storage. A stored model records a fingerprint of the input tables it was
-trained on; when the inputs change, the next scoring job retrains first.
+feature list (the assembler stage), below the dataset's job folder, in a folder named by a
+fingerprint of the input files; a marker written last says the model is complete. Scoring
+jobs load the saved model from storage, training it first when the current inputs have no
+complete model yet.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def fit_and_report(spark: SparkSession, table: DataFrame, model_dir: str,
     features = mdl.feature_columns(table)
     model = mdl.fit_forest(weighted_training_rows(split), features, num_trees=num_trees)
     model.write().overwrite().save(f"{model_dir}/model")
-    mdl.feature_importances(spark, model).write.mode("overwrite").parquet(
+    mdl.feature_importances(spark, model).coalesce(1).write.mode("overwrite").parquet(
         f"{model_dir}/importances")
     test = mdl.score(model, split.where("is_test"))
     report = mdl.classification_report(test)
@@ -51,7 +52,8 @@ def fit_and_report(spark: SparkSession, table: DataFrame, model_dir: str,
 
 
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Sizes and modification times of the input files, via the cluster's file system."""
+    """Digest of the sizes and modification times of the input files, read through the
+    cluster's file system (no Spark job)."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     parts = []
@@ -60,11 +62,20 @@ def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
         fs = path.getFileSystem(conf)
         st = fs.getFileStatus(path)
         parts.append(f"{p}:{fs.getContentSummary(path).getLength()}:{st.getModificationTime()}")
-    return json.dumps(parts)
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+
+
+def _marker(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def _model_dir(spark: SparkSession, data_dir: str, source: str) -> str:
-    return job_dir(spark, data_dir, "models", source)
+    """Folder of the model trained on the current inputs: one folder per input
+    fingerprint, so a model never answers for inputs it was not trained on."""
+    fp = _fingerprint(spark, _inputs(data_dir, source))
+    return job_dir(spark, data_dir, "models", source, fp)
 
 
 def _inputs(data_dir: str, source: str) -> list[str]:
@@ -80,26 +91,18 @@ def _train(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     report, _, split = fit_and_report(spark, table, mdir)
     split.select(*WINDOW_KEYS, mdl.LABEL, "is_test").write.mode("overwrite").parquet(
         f"{mdir}/split")
-    report.write.mode("overwrite").parquet(f"{mdir}/report")
-    fp = _fingerprint(spark, _inputs(data_dir, source))
-    spark.createDataFrame([(fp,)], "inputs string").coalesce(1).write.mode(
-        "overwrite").json(f"{mdir}/inputs")
+    report.coalesce(1).write.mode("overwrite").parquet(f"{mdir}/report")
+    path, fs = _marker(spark, f"{mdir}/_TRAINED")
+    fs.create(path, True).close()
     return spark.read.parquet(f"{mdir}/report")
 
 
-def _stored_fingerprint(spark: SparkSession, mdir: str) -> str | None:
-    try:
-        rows = spark.read.json(f"{mdir}/inputs").collect()
-    except Exception:
-        return None
-    return rows[0]["inputs"] if rows else None
-
-
 def model_dir(spark: SparkSession, data_dir: str, source: str = "windows") -> str:
     """Folder of the dataset's trained model (``windows``: exported indicators, ``tracks``:
     indicators built from raw tracks), training it first if it is missing or stale."""
     mdir = _model_dir(spark, data_dir, source)
-    if _stored_fingerprint(spark, mdir) != _fingerprint(spark, _inputs(data_dir, source)):
+    path, fs = _marker(spark, f"{mdir}/_TRAINED")
+    if not fs.exists(path):
         _train(spark, data_dir, source)
     return mdir
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 SHARED_DIR_CONF = "spark.checkpoint.dir"
 """The shared folder the cluster names for checkpoints; job outputs and state live below it."""
 
-BROADCAST_MAX_ROWS = 200_000
-"""Largest side, in rows, that a join broadcasts; anything larger is shuffled instead."""
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
+"""Largest estimated size of a join side that is broadcast; anything larger is shuffled."""
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,11 +34,16 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "roadrisk", digest, *parts])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows, else
-    unchanged so the join falls back to a shuffle. The count runs on the small side only."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame (from file sizes and the plan above
+    them), the same statistic Spark's own broadcast decision uses. No job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Return ``df`` marked for broadcast when its estimated size is at most ``max_bytes``,
+    else unchanged so the join falls back to a shuffle."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
