@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadrisk import SERIES
 from roadrisk.operators import features as feat
@@ -22,7 +23,11 @@ from roadrisk.operators import trajectories as traj
 from roadrisk.operators.calibration import usable_calibration
 from roadrisk.plans.indicators import TIMESERIES_COLUMNS
 from roadrisk.session import job_dir
-from roadrisk.sources.tables import VIDEO_KEY, read_table, with_video_key, write_by_camera
+from roadrisk.sources.schemas import RISK_WINDOWS_SCHEMA, TIMESERIES
+from roadrisk.sources.tables import (VIDEO_KEY, read_by_camera, read_table, with_video_key,
+                                     write_by_camera)
+
+UNIFIED = T.StructType(TIMESERIES.fields + [T.StructField("source", T.StringType())])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -51,7 +56,7 @@ def unified_window_table(spark: SparkSession, data_dir: str,
         F.max_by(F.struct(*measures, "source"), rank).alias("_m")).select(
         *SERIES, "window_start_sec", "_m.*")
     write_by_camera(merged, out, per_video=True)
-    return spark.read.parquet(out).select(*TIMESERIES_COLUMNS, "source")
+    return read_by_camera(spark, out, UNIFIED, per_video=True)
 
 
 def _pending_videos(spark: SparkSession, data_dir: str, done_path: str) -> DataFrame:
@@ -67,12 +72,14 @@ def _pending_videos(spark: SparkSession, data_dir: str, done_path: str) -> DataF
 
 
 def incremental_timeseries_refresh(spark: SparkSession, data_dir: str,
-                                   out_dir: str | None = None, batch_videos: int = 16,
+                                   out_dir: str | None = None, batch_videos: int | None = None,
                                    max_batches: int | None = None,
                                    commit: bool = True) -> DataFrame:
-    """Process videos not yet done, in order of arrival, ``batch_videos`` at a time: compute
-    their windows, replace their partitions of the stored window table, then append their
-    ids to the done log. ``max_batches`` stops early (the next run resumes); ``commit=False``
+    """Process videos not yet done, in order of arrival, ``batch_videos`` at a time (all
+    pending videos when None): compute their windows, replace their partitions of the
+    stored window table, then append their ids to the done log. The track scan is joined
+    with the batch's video list, so a tracks table stored partitioned by video is pruned to
+    the batch's partitions. ``max_batches`` stops early (the next run resumes); ``commit=False``
     stops after writing but before recording, as a crash would. Returns the committed
     table, which always equals the full computation over the videos done so far."""
     out = out_dir or job_dir(spark, data_dir, "incremental_timeseries")
@@ -81,8 +88,9 @@ def incremental_timeseries_refresh(spark: SparkSession, data_dir: str,
     batches = 0
     while max_batches is None or batches < max_batches:
         todo = _pending_videos(spark, data_dir, done_path)
-        batch = todo.orderBy(F.col("ingested_at").asc_nulls_last(), "video_path").limit(
-            batch_videos)
+        batch = todo.orderBy(F.col("ingested_at").asc_nulls_last(), "video_path")
+        if batch_videos is not None:
+            batch = batch.limit(batch_videos)
         run_id = uuid.uuid4().hex
         batch_path = f"{out}/batches/{run_id}"
         batch.write.mode("overwrite").parquet(batch_path)
@@ -105,7 +113,8 @@ def incremental_timeseries_refresh(spark: SparkSession, data_dir: str,
                                      "speed_mean_mps double, occupancy_mean double, "
                                      "speed_mean_kmh double")
     done = with_video_key(spark.read.parquet(done_path).select("video_path")).select(VIDEO_KEY)
-    stored = spark.read.parquet(table_path)
+    stored = read_by_camera(spark, table_path, TIMESERIES, per_video=True).withColumn(
+        VIDEO_KEY, F.xxhash64("video_path"))
     return stored.join(done, VIDEO_KEY, "left_semi").select(*TIMESERIES_COLUMNS)
 
 
@@ -132,7 +141,8 @@ def relabel_on_late_accidents(spark: SparkSession, data_dir: str, out_dir: str |
         new = new.where(F.col("reported_at") <= F.lit(until))
     affected = lab.accident_points(new).select(*SERIES).distinct()
     if affected.limit(1).count() > 0:
-        stored = spark.read.parquet(table_path).join(affected, list(SERIES), "left_semi")
+        stored = read_by_camera(spark, table_path, RISK_WINDOWS_SCHEMA, per_video=True).join(
+            affected, list(SERIES), "left_semi")
         keys = stored.select(*SERIES, "window_start_sec")
         fresh = lab.label_windows(keys, new).select(
             *SERIES, "window_start_sec", F.col("label_300").alias("_new"))
@@ -144,4 +154,5 @@ def relabel_on_late_accidents(spark: SparkSession, data_dir: str, out_dir: str |
         write_by_camera(spark.read.parquet(staged), table_path, per_video=True)
         top = new.agg(F.max("reported_at").alias("reported_at"))
         top.write.mode("append").parquet(mark_path)
-    return spark.read.parquet(table_path).select(*SERIES, "window_start_sec", "risk_label")
+    return read_by_camera(spark, table_path, RISK_WINDOWS_SCHEMA, per_video=True).select(
+        *SERIES, "window_start_sec", "risk_label")

@@ -19,7 +19,8 @@ from roadrisk.operators import model as mdl
 from roadrisk.operators import selection as sel
 from roadrisk.plans import risk
 from roadrisk.session import job_dir
-from roadrisk.sources.tables import read_table, table_path
+from roadrisk.sources.schemas import RISK_WINDOWS_SCHEMA
+from roadrisk.sources.tables import read_by_camera, read_table, table_path
 
 WINDOW_KEYS = [*SERIES, "window_start_sec"]
 
@@ -30,7 +31,8 @@ def split_windows(table: DataFrame) -> DataFrame:
 
 
 def weighted_training_rows(split: DataFrame) -> DataFrame:
-    """Training rows with their balanced class weight."""
+    """Training rows with their balanced class weight. The weight table has one row per
+    label value, so broadcasting it is bounded by the number of classes."""
     weights = mdl.class_weights(split).select(mdl.LABEL, "weight")
     return split.where(~F.col("is_test")).join(F.broadcast(weights), mdl.LABEL)
 
@@ -185,8 +187,9 @@ def tracks_to_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw tracks to the risk of every video's latest window, with the forest trained
     on track-built windows."""
     model = saved_model(spark, data_dir, "tracks")
-    table = spark.read.parquet(f"{job_dir(spark, data_dir, 'tracks_risk')}/risk_windows")
-    return _latest_scored(model, table.select(*risk.feat.RISK_WINDOW_COLUMNS))
+    table = read_by_camera(spark, f"{job_dir(spark, data_dir, 'tracks_risk')}/risk_windows",
+                           RISK_WINDOWS_SCHEMA, per_video=True)
+    return _latest_scored(model, table)
 
 
 def score_risk_requests(spark: SparkSession, data_dir: str,

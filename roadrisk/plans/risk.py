@@ -19,7 +19,8 @@ from roadrisk.operators.model import feature_columns
 from roadrisk.plans import indicators as ind
 from roadrisk.session import job_dir
 from roadrisk.sources.schemas import RISK_WINDOWS_SCHEMA
-from roadrisk.sources.tables import read_csv, read_table, write_by_camera, write_csv
+from roadrisk.sources.tables import (read_by_camera, read_csv, read_table, write_by_camera,
+                                     write_csv)
 
 HORIZONS = (300, 600, 900)
 """Warning horizons, in seconds, compared by the multi-horizon labels."""
@@ -62,7 +63,7 @@ def timeseries_to_risk_windows(spark: SparkSession, data_dir: str,
     partitioned by camera and video. Returns the stored table."""
     out = out_dir or job_dir(spark, data_dir, "risk_windows")
     write_by_camera(compute_risk_windows(spark, data_dir), out, per_video=True)
-    return spark.read.parquet(out).select(*feat.RISK_WINDOW_COLUMNS)
+    return read_by_camera(spark, out, RISK_WINDOWS_SCHEMA, per_video=True)
 
 
 def tracks_to_risk_windows(spark: SparkSession, data_dir: str,
@@ -73,7 +74,7 @@ def tracks_to_risk_windows(spark: SparkSession, data_dir: str,
     ts = ind.tracks_to_timeseries(spark, data_dir, f"{out}/timeseries")
     table = feat.risk_windows(ts, accidents(spark, data_dir))
     write_by_camera(table, f"{out}/risk_windows", per_video=True)
-    return spark.read.parquet(f"{out}/risk_windows").select(*feat.RISK_WINDOW_COLUMNS)
+    return read_by_camera(spark, f"{out}/risk_windows", RISK_WINDOWS_SCHEMA, per_video=True)
 
 
 def rejected_camera_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,12 +69,15 @@ def with_video_key(df: DataFrame) -> DataFrame:
 def write_by_camera(df: DataFrame, path: str, per_video: bool = False) -> None:
     """Write a table partitioned by camera, replacing only the partitions this output
     touches (dynamic overwrite); other cameras' files stay. With ``per_video`` the table is
-    also partitioned by video, so rewriting one video leaves the camera's other videos.
-    Rows are not shuffled by camera first: a hot camera would land in a single writer task."""
+    also partitioned by video, so rewriting one video leaves the camera's other videos, and
+    rows are first gathered by video so each video is written as one file rather than one
+    file per task. Camera-only tables are not shuffled by camera: a hot camera would land in
+    a single writer task."""
     parts = ["camera_id"]
     if per_video:
         df = with_video_key(df)
         parts.append(VIDEO_KEY)
+        df = df.repartition(F.col("camera_id"), F.col(VIDEO_KEY))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -83,6 +86,13 @@ def write_by_camera(df: DataFrame, path: str, per_video: bool = False) -> None:
     )
 
 
-def read_by_camera(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read back a table written by ``write_by_camera`` with the given column order."""
-    return spark.read.parquet(path).select(*columns)
+def read_by_camera(spark: SparkSession, path: str, schema: T.StructType,
+                   per_video: bool = False) -> DataFrame:
+    """Read back a table written by ``write_by_camera`` with its explicit schema, so
+    partition values keep their declared types instead of being inferred from folder
+    names."""
+    fields = list(schema.fields)
+    if per_video:
+        fields.append(T.StructField(VIDEO_KEY, T.LongType()))
+    return spark.read.schema(T.StructType(fields)).parquet(path).select(
+        *[f.name for f in schema.fields])

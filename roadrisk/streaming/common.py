@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadrisk import SERIES
 from roadrisk.operators import trajectories as traj
 from roadrisk.operators import windows as win
 from roadrisk.operators.calibration import usable_calibration
 from roadrisk.plans.indicators import TIMESERIES_COLUMNS
+from roadrisk.session import bounded_broadcast
 from roadrisk.sources.schemas import TRACKS
-from roadrisk.sources.tables import read_table, write_by_camera
+from roadrisk.sources.tables import VIDEO_KEY, read_table, with_video_key, write_by_camera
 
 LATENESS_SEC = 120.0
 """How far behind a video's latest observed time a window must end to count as closed."""
@@ -23,24 +25,33 @@ def track_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1)
             .option("pathGlobFilter", "tracks*.parquet").parquet(data_dir))
 
 
+STAGED = T.StructType(TRACKS.fields + [T.StructField("batch", T.LongType()),
+                                        T.StructField(VIDEO_KEY, T.LongType())])
+
+
 def stage(batch: DataFrame, batch_id: int, staging: str) -> DataFrame:
-    """Write one micro-batch under its id (replays overwrite the same folder) and return
-    the series it touches."""
-    batch.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+    """Write one micro-batch under its id, partitioned by camera and video (a replayed batch
+    overwrites its own folder), and return the series it touches."""
+    (with_video_key(batch).repartition("camera_id", VIDEO_KEY).write.mode("overwrite")
+     .partitionBy("camera_id", VIDEO_KEY).parquet(f"{staging}/batch={batch_id}"))
     return batch.select(*SERIES).distinct()
 
 
 def series_windows(spark: SparkSession, data_dir: str, staging: str,
                    series: DataFrame) -> DataFrame:
     """Window indicators of the given series over everything staged so far, with
-    ``closed``."""
-    staged = spark.read.schema(TRACKS).parquet(staging).join(series, list(SERIES), "left_semi")
+    ``closed``. The staged rows are partitioned by camera and video, and the join with the
+    touched series prunes the scan to their folders."""
+    keys = with_video_key(series).select("camera_id", VIDEO_KEY)
+    staged = (spark.read.schema(STAGED).parquet(staging)
+              .join(bounded_broadcast(keys), ["camera_id", VIDEO_KEY], "left_semi")
+              .select(*[f.name for f in TRACKS.fields]))
     calibration = usable_calibration(read_table(spark, data_dir, "cameras"))
     kept = traj.rows_in_roi(staged, calibration)
     windows = win.timeseries(kept).select(*TIMESERIES_COLUMNS)
     reach = staged.groupBy(*SERIES).agg(F.max("time_sec").alias("_latest"))
     width = calibration.select("camera_id", "time_window_sec")
-    return (windows.join(reach, list(SERIES)).join(F.broadcast(width), "camera_id")
+    return (windows.join(reach, list(SERIES)).join(bounded_broadcast(width), "camera_id")
             .withColumn("closed", (F.col("window_start_sec") + F.col("time_window_sec"))
                         <= F.col("_latest") - F.lit(LATENESS_SEC))
             .drop("_latest", "time_window_sec"))
