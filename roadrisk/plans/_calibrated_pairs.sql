@@ -34,7 +34,8 @@ cal AS (
   FROM kept GROUP BY camera_id, video_path, frame_idx
 ), parts AS (
   SELECT camera_id, video_path, CAST(floor(t / w) * w AS BIGINT) AS window_start_sec,
-         sum(c) AS crossings, count(v) AS speed_samples, sum(f) AS frames,
+         CAST(sum(c) AS BIGINT) AS crossings, count(v) AS speed_samples,
+         CAST(sum(f) AS BIGINT) AS frames,
          avg(v) AS speed_mean_mps, avg(r) AS occupancy_mean
   FROM (
     SELECT camera_id, video_path, cross_time_sec AS t, w, 1 AS c, NULL::DOUBLE AS v, NULL::DOUBLE AS r, 0 AS f FROM crossings

@@ -3,7 +3,8 @@ SELECT k.camera_id, k.video_path,
        coalesce(c.accidents, 0) AS accidents, coalesce(m.matched, 0) AS matched_accidents,
        CAST(l.risky AS DOUBLE) / nullif(l.windows, 0) AS positive_rate
 FROM (SELECT camera_id, video_path FROM w_src UNION SELECT camera_id, video_path FROM accidents) k
-LEFT JOIN (SELECT camera_id, video_path, count(*) AS windows, sum(risk_label) AS risky
+LEFT JOIN (SELECT camera_id, video_path, count(*) AS windows,
+                  CAST(sum(risk_label) AS BIGINT) AS risky
            FROM labelled_keys GROUP BY 1, 2) l USING (camera_id, video_path)
 LEFT JOIN (SELECT camera_id, video_path, count(DISTINCT accident_id) AS accidents
            FROM accidents GROUP BY 1, 2) c USING (camera_id, video_path)

@@ -10,15 +10,15 @@ FROM (
   GROUP BY 1, 2
 ) r
 JOIN (
-  SELECT camera_id, video_path, sum(n) AS distinct_rows, count(*) AS tracks,
-         count(*) FILTER (WHERE n < 3) AS short_tracks, sum(hi - lo + 1 - n) AS frame_gaps
+  SELECT camera_id, video_path, CAST(sum(n) AS BIGINT) AS distinct_rows, count(*) AS tracks,
+         count(*) FILTER (WHERE n < 3) AS short_tracks, CAST(sum(hi - lo + 1 - n) AS BIGINT) AS frame_gaps
   FROM (SELECT camera_id, video_path, track_id, count(DISTINCT frame_idx) AS n,
                min(frame_idx) AS lo, max(frame_idx) AS hi
         FROM tracks GROUP BY 1, 2, 3)
   GROUP BY 1, 2
 ) d USING (camera_id, video_path)
 JOIN (
-  SELECT camera_id, video_path, sum(k - 1) AS same_time_pairs
+  SELECT camera_id, video_path, CAST(sum(k - 1) AS BIGINT) AS same_time_pairs
   FROM (SELECT camera_id, video_path, track_id, time_sec, count(DISTINCT frame_idx) AS k
         FROM tracks GROUP BY 1, 2, 3, 4)
   GROUP BY 1, 2
