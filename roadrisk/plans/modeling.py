@@ -19,8 +19,7 @@ from roadrisk.operators import model as mdl
 from roadrisk.operators import selection as sel
 from roadrisk.plans import risk
 from roadrisk.session import job_dir
-from roadrisk.sources.schemas import RISK_WINDOWS_SCHEMA
-from roadrisk.sources.tables import read_by_camera, read_table, table_path
+from roadrisk.sources.tables import read_table, table_path
 
 WINDOW_KEYS = [*SERIES, "window_start_sec"]
 
@@ -187,9 +186,7 @@ def tracks_to_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw tracks to the risk of every video's latest window, with the forest trained
     on track-built windows."""
     model = saved_model(spark, data_dir, "tracks")
-    table = read_by_camera(spark, f"{job_dir(spark, data_dir, 'tracks_risk')}/risk_windows",
-                           RISK_WINDOWS_SCHEMA, per_video=True)
-    return _latest_scored(model, table)
+    return _latest_scored(model, risk.tracks_to_risk_windows(spark, data_dir))
 
 
 def score_risk_requests(spark: SparkSession, data_dir: str,
