@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadrisk import SERIES
 from roadrisk.functions import mps_to_kmh
-from roadrisk.operators.labels import LEAD_TIME_SEC, label_windows
+from roadrisk.operators.labels import LEAD_TIME_SEC, accident_points
 
 ROLLING_ROWS = 3
 """Default rolling frame: the window and the two before it."""
@@ -62,11 +62,11 @@ def canonical_signals(df: DataFrame) -> DataFrame:
 
 
 def rolling_columns(n: int = ROLLING_ROWS, suffix: str | int | None = None,
-                    order: str = "window_start_sec") -> list:
+                    order: str = "window_start_sec", partition: tuple = SERIES) -> list:
     """Column expressions for mean, sample std, cv over the row and the ``n - 1`` rows
     before it, and the delta to the previous row, for each canonical signal."""
     sfx = n if suffix is None else suffix
-    ordered = Window.partitionBy(*SERIES).orderBy(order)
+    ordered = Window.partitionBy(*partition).orderBy(order)
     frame = ordered.rowsBetween(-(n - 1), 0)
     cols = []
     for prefix, sig in SIGNALS:
@@ -86,28 +86,86 @@ def fill_zero(df: DataFrame) -> DataFrame:
     return df.na.fill(0)
 
 
+CHUNK_SEC = 6 * 3600
+"""Length of the time chunks a series is split into for labels and rolling frames."""
+
+_SIGNAL_COLUMNS = ["t", "flow_t", "speed_t", "occ_t"]
+
+
+def _chunk_of(t, chunk_sec: float):
+    return F.floor(t / F.lit(float(chunk_sec))).cast("long")
+
+
+def _halo(windows: DataFrame, n: int) -> DataFrame:
+    """For every chunk with windows, the last ``n - 1`` windows of the series before it, as
+    rows tagged with that chunk. A chunk's tail holds at most ``n - 1`` rows, and the last
+    ``n - 1`` rows before a chunk lie in the tails of the ``n - 1`` non-empty chunks before
+    it, so one row per chunk and a few lags over the (much smaller) chunk table suffice."""
+    k = n - 1
+    tails = windows.groupBy(*SERIES, "_chunk").agg(
+        F.reverse(F.slice(F.reverse(F.sort_array(F.collect_list(
+            F.struct(*_SIGNAL_COLUMNS)))), 1, k)).alias("_tail"))
+    order = Window.partitionBy(*SERIES).orderBy("_chunk")
+    empty = F.array().cast(tails.schema["_tail"].dataType)
+    before = F.flatten(F.array(*[F.coalesce(F.lag("_tail", i).over(order), empty)
+                                 for i in range(k, 0, -1)]))
+    halo = tails.select(*SERIES, "_chunk",
+                        F.reverse(F.slice(F.reverse(before), 1, k)).alias("_halo"))
+    return halo.select(*SERIES, "_chunk", F.explode("_halo").alias("_h")).select(
+        *SERIES, "_chunk", *[F.col(f"_h.{c}").alias(c) for c in _SIGNAL_COLUMNS],
+        F.lit(1).alias("_kind"))
+
+
+def _chunked_windows(indicators: DataFrame, chunk_sec: float) -> DataFrame:
+    w = canonical_signals(distinct_windows(indicators))
+    t = F.col("window_start_sec").cast("double")
+    return w.withColumns({"t": t, "_chunk": _chunk_of(t, chunk_sec), "_kind": F.lit(0)})
+
+
 def risk_windows(indicators: DataFrame, accidents: DataFrame,
-                 lead_time_sec: int = LEAD_TIME_SEC, n: int = ROLLING_ROWS) -> DataFrame:
+                 lead_time_sec: int = LEAD_TIME_SEC, n: int = ROLLING_ROWS,
+                 chunk_sec: float = CHUNK_SEC) -> DataFrame:
     """The labelled feature table: distinct windows, ``risk_label`` for the horizon,
     canonical signals, rolling features over ``n`` rows, then every NULL set to 0.
 
-    Labels and rolling frames share one partitioning by series and one time order, so the
-    whole table costs one shuffle. The label covers the window's own span, as in the
-    original method, so neighbouring windows share information with the label."""
-    labelled = label_windows(distinct_windows(indicators), accidents, (lead_time_sec,))
-    labelled = canonical_signals(labelled.withColumnRenamed(f"label_{lead_time_sec}",
-                                                            "risk_label"))
-    feats = labelled.select("*", *rolling_columns(n, order="t"))
-    out = fill_zero(feats).withColumn("flow_count", F.col("flow_count").cast("long"))
+    Each series is split into time chunks so that no single task holds a whole long
+    video. A chunk carries its halo, the ``n - 1`` windows before it, for the rolling
+    frames, and every accident is copied into each chunk whose windows it can label, so the
+    range frame ``[start, start + lead]`` stays exact. Labels and rolling frames then share
+    one partitioning by ``(series, chunk)`` and one time order. The label covers the
+    window's own span, as in the original method, so neighbouring windows share
+    information with the label."""
+    windows = _chunked_windows(indicators, chunk_sec)
+    pts = accident_points(accidents)
+    lead = float(lead_time_sec)
+    reach = F.sequence(_chunk_of(F.col("accident_time_sec") - lead, chunk_sec),
+                       _chunk_of(F.col("accident_time_sec"), chunk_sec))
+    acc = pts.select(*SERIES, "accident_id", F.col("accident_time_sec").alias("t"),
+                     F.explode(reach).alias("_chunk"), F.lit(2).alias("_kind"))
+    line = windows.unionByName(_halo(windows, n), allowMissingColumns=True).unionByName(
+        acc, allowMissingColumns=True)
+    part = (*SERIES, "_chunk")
+    ahead = Window.partitionBy(*part).orderBy("t").rangeBetween(0, int(lead_time_sec))
+    labelled = line.select("*", (F.count("accident_id").over(ahead) > 0).cast("int")
+                           .alias("risk_label")).where(F.col("_kind") < 2)
+    feats = labelled.select("*", *rolling_columns(n, order="t", partition=part))
+    out = fill_zero(feats.where(F.col("_kind") == 0)).withColumn(
+        "flow_count", F.col("flow_count").cast("long"))
     return out.select(*RISK_WINDOW_COLUMNS)
 
 
-def custom_rolling_features(indicators: DataFrame, n: int) -> DataFrame:
+def custom_rolling_features(indicators: DataFrame, n: int,
+                            chunk_sec: float = CHUNK_SEC) -> DataFrame:
     """Rolling features over a caller-chosen number of rows ``n``, named with the literal
-    suffix ``n`` (``flow_mean_n`` ...), zero-filled at the end."""
-    w = canonical_signals(distinct_windows(indicators))
-    feats = w.select(*SERIES, "window_start_sec", *rolling_columns(n, suffix="n"))
-    return fill_zero(feats)
+    suffix ``n`` (``flow_mean_n`` ...), zero-filled at the end. Series are split into
+    chunks with a halo of ``n - 1`` rows, as in ``risk_windows``."""
+    windows = _chunked_windows(indicators, chunk_sec)
+    line = windows.unionByName(_halo(windows, n), allowMissingColumns=True) if n > 1 \
+        else windows
+    part = (*SERIES, "_chunk")
+    feats = line.select("*", *rolling_columns(n, suffix="n", order="t", partition=part))
+    cols = [c for c in rolling_names("n")]
+    return fill_zero(feats.where(F.col("_kind") == 0).select(*SERIES, "window_start_sec", *cols))
 
 
 def sharp_changes(features: DataFrame, speed_kmh: float = 20.0,

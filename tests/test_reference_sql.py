@@ -52,3 +52,21 @@ def test_job_matches_reference_sql(spark, request, which, name, out_dir):
     data_dir = request.getfixturevalue(which)
     df = run(JOBS[name], spark, data_dir, out_dir)
     assert_same(df, duck(data_dir), reference_sql(name))
+
+
+@pytest.mark.parametrize("chunk_sec", [60, 120, 450])
+@pytest.mark.parametrize("which", ["sf01", "odd_dir"])
+def test_feature_table_is_exact_across_chunks(spark, request, which, chunk_sec):
+    """Splitting series into short chunks (so halos and copied accidents cross one or
+    more chunk boundaries) gives exactly the unsplit table."""
+    from roadrisk.operators import features as feat
+    from roadrisk.sources.tables import read_table
+
+    data_dir = request.getfixturevalue(which)
+    ind = read_table(spark, data_dir, "window_indicators")
+    acc = read_table(spark, data_dir, "accidents")
+    con = duck(data_dir)
+    assert_same(feat.risk_windows(ind, acc, chunk_sec=chunk_sec), con,
+                reference_sql("timeseries_to_risk_windows"))
+    assert_same(feat.custom_rolling_features(ind, 5, chunk_sec=chunk_sec), con,
+                reference_sql("rolling_features_custom_frame"))
