@@ -46,27 +46,63 @@ def _timeline(windows: DataFrame, points: DataFrame) -> DataFrame:
     return w.unionByName(a, allowMissingColumns=True)
 
 
+CHUNK_SEC = 6 * 3600
+"""Length of the time chunks a series is split into, so that no single task holds all
+windows of a very long video."""
+
+
+def chunk_of(t, chunk_sec: float = CHUNK_SEC):
+    """Chunk number of a time in seconds."""
+    return F.floor(t / F.lit(float(chunk_sec))).cast("long")
+
+
 def label_windows(windows: DataFrame, accidents: DataFrame,
                   horizons: Sequence[int] = (LEAD_TIME_SEC,),
-                  with_next: bool = False) -> DataFrame:
+                  with_next: bool = False, chunk_sec: float = CHUNK_SEC) -> DataFrame:
     """Add, per horizon ``h``, ``n_accidents_<h>`` (distinct accidents in ``[s, s + h]``)
     and ``label_<h>`` (1 if any, else 0) to distinct windows. With ``with_next``, also
     ``next_accident_sec``: the time from the window's start to the first accident at or
-    after it, NULL if none. Windows are never duplicated. The output keeps the helper
-    column ``t`` (the start as a double) so a following window function over the same
-    partitioning and order needs no new shuffle or sort."""
-    line = _timeline(windows, accident_points(accidents))
+    after it, NULL if none. Windows are never duplicated.
+
+    Series are split into time chunks and every accident is copied into each chunk whose
+    windows it can reach within the longest horizon, so the range frames stay exact while a
+    long video spreads over many tasks. The first accident after a window is looked up in
+    its own chunk, else as the earliest accident of the later chunks, from a table of one
+    row per chunk. The output keeps ``t`` (the start as a double)."""
+    reach = float(max(horizons))
+    pts = accident_points(accidents)
+    w = windows.select("*", F.col("window_start_sec").cast("double").alias("t"),
+                       chunk_of(F.col("window_start_sec").cast("double"), chunk_sec)
+                       .alias("_chunk"), F.lit(True).alias("is_window"))
+    span = F.sequence(chunk_of(F.col("accident_time_sec") - reach, chunk_sec),
+                      chunk_of(F.col("accident_time_sec"), chunk_sec))
+    a = pts.select(*SERIES, "accident_id", "accident_time_sec",
+                   F.col("accident_time_sec").alias("t"), F.explode(span).alias("_chunk"),
+                   F.lit(False).alias("is_window"))
+    line = w.unionByName(a, allowMissingColumns=True)
+    order = Window.partitionBy(*SERIES, "_chunk").orderBy("t")
     cols = ["*"]
     for h in horizons:
-        n = F.count("accident_id").over(time_order().rangeBetween(0, int(h)))
+        n = F.count("accident_id").over(order.rangeBetween(0, int(h)))
         cols.append(n.alias(f"n_accidents_{h}"))
         cols.append((n > 0).cast("int").alias(f"label_{h}"))
     if with_next:
-        nxt = F.min("accident_time_sec").over(
-            time_order().rangeBetween(0, Window.unboundedFollowing))
-        cols.append((nxt - F.col("t")).alias("next_accident_sec"))
-    return line.select(*cols).where("is_window").drop("is_window", "accident_id",
-                                                      "accident_time_sec")
+        cols.append(F.min("accident_time_sec").over(
+            order.rangeBetween(0, Window.unboundedFollowing)).alias("_next_here"))
+    out = line.select(*cols).where("is_window")
+    if with_next:
+        firsts = pts.groupBy(*SERIES, chunk_of(F.col("accident_time_sec"), chunk_sec)
+                             .alias("_chunk")).agg(F.min("accident_time_sec").alias("_first"))
+        chunks = w.select(*SERIES, "_chunk").distinct().unionByName(
+            firsts, allowMissingColumns=True)
+        after = Window.partitionBy(*SERIES).orderBy("_chunk").rangeBetween(
+            1, Window.unboundedFollowing)
+        later = chunks.select(*SERIES, "_chunk", F.min("_first").over(after)
+                              .alias("_next_later")).distinct()
+        out = out.join(later, [*SERIES, "_chunk"], "left").withColumn(
+            "next_accident_sec", F.coalesce("_next_here", "_next_later") - F.col("t")
+        ).drop("_next_here", "_next_later")
+    return out.drop("is_window", "accident_id", "accident_time_sec", "_chunk")
 
 
 def accident_matches(windows: DataFrame, accidents: DataFrame,

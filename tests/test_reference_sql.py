@@ -70,3 +70,28 @@ def test_feature_table_is_exact_across_chunks(spark, request, which, chunk_sec):
                 reference_sql("timeseries_to_risk_windows"))
     assert_same(feat.custom_rolling_features(ind, 5, chunk_sec=chunk_sec), con,
                 reference_sql("rolling_features_custom_frame"))
+
+
+@pytest.mark.parametrize("chunk_sec", [60, 450])
+@pytest.mark.parametrize("which", ["sf01", "odd_dir"])
+def test_labels_are_exact_across_chunks(spark, request, which, chunk_sec):
+    """Labels for several horizons and the time to the next accident do not depend on how
+    series are split into chunks."""
+    from pyspark.sql import functions as F
+
+    from roadrisk.operators import features as feat
+    from roadrisk.operators import labels as lab
+    from roadrisk.sources.tables import read_table
+
+    data_dir = request.getfixturevalue(which)
+    windows = feat.distinct_windows(read_table(spark, data_dir, "window_indicators"))
+    acc = read_table(spark, data_dir, "accidents")
+    out = lab.label_windows(windows, acc, (300, 600, 900), with_next=True, chunk_sec=chunk_sec)
+    con = duck(data_dir)
+    assert_same(out.select("camera_id", "video_path", "window_start_sec", "label_300",
+                           "label_600", "label_900", "next_accident_sec"),
+                con, reference_sql("risk_labels_multi_horizon"))
+    single = lab.label_windows(windows, acc, chunk_sec=chunk_sec).select(
+        "camera_id", "video_path", "window_start_sec", F.col("label_300").alias("risk_label"),
+        F.col("n_accidents_300").alias("n_accidents"))
+    assert_same(single, con, reference_sql("label_risk_windows"))
