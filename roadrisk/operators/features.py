@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadrisk import SERIES
 from roadrisk.functions import mps_to_kmh
+from roadrisk.operators.chunks import CHUNK_SEC, chunk_of, spread
 from roadrisk.operators.labels import LEAD_TIME_SEC, accident_points
 
 ROLLING_ROWS = 3
@@ -86,16 +87,9 @@ def fill_zero(df: DataFrame) -> DataFrame:
     return df.na.fill(0)
 
 
-CHUNK_SEC = 6 * 3600
-"""Length of the time chunks a series is split into for labels and rolling frames."""
-
 _SIGNAL_COLUMNS = ["t", "flow_t", "speed_t", "occ_t"]
 
 
-def _chunk_of(t, chunk_sec: float):
-    return F.floor(t / F.lit(float(chunk_sec))).cast("long")
-
-
 def _halo(windows: DataFrame, n: int) -> DataFrame:
     """For every chunk with windows, the last ``n - 1`` windows of the series before it, as
     rows tagged with that chunk. A chunk's tail holds at most ``n - 1`` rows, and the last
@@ -119,7 +113,7 @@ def _halo(windows: DataFrame, n: int) -> DataFrame:
 def _chunked_windows(indicators: DataFrame, chunk_sec: float) -> DataFrame:
     w = canonical_signals(distinct_windows(indicators))
     t = F.col("window_start_sec").cast("double")
-    return w.withColumns({"t": t, "_chunk": _chunk_of(t, chunk_sec), "_kind": F.lit(0)})
+    return w.withColumns({"t": t, "_chunk": chunk_of(t, chunk_sec), "_kind": F.lit(0)})
 
 
 def risk_windows(indicators: DataFrame, accidents: DataFrame,
@@ -138,10 +132,8 @@ def risk_windows(indicators: DataFrame, accidents: DataFrame,
     windows = _chunked_windows(indicators, chunk_sec)
     pts = accident_points(accidents)
     lead = float(lead_time_sec)
-    reach = F.sequence(_chunk_of(F.col("accident_time_sec") - lead, chunk_sec),
-                       _chunk_of(F.col("accident_time_sec"), chunk_sec))
-    acc = pts.select(*SERIES, "accident_id", F.col("accident_time_sec").alias("t"),
-                     F.explode(reach).alias("_chunk"), F.lit(2).alias("_kind"))
+    acc = spread(pts.select(*SERIES, "accident_id", F.col("accident_time_sec").alias("t"),
+                            F.lit(2).alias("_kind")), "t", lead, 0.0, chunk_sec)
     line = windows.unionByName(_halo(windows, n), allowMissingColumns=True).unionByName(
         acc, allowMissingColumns=True)
     part = (*SERIES, "_chunk")

@@ -3,9 +3,11 @@
 A window starting at ``s`` is risky for horizon ``h`` when some accident of the same series
 happened at ``a`` with ``s <= a <= s + h``; the window's own span counts. Rather than
 joining every window with every accident of its video, windows and accidents are put in one
-stream per series, ordered by time, and range frames count what lies ahead of each window
-(``[s, s + h]``) or behind each accident (``[a - h, a]``). The work is linear in the rows and
-never builds window x accident pairs, however many accidents one video has.
+time-ordered stream per series and time chunk (accidents copied into every chunk they can
+reach), and range frames count what lies ahead of each window (``[s, s + h]``) or behind
+each accident (``[a - h, a]``). The work is linear in the rows, never builds window x
+accident pairs however many accidents one video has, and never holds a whole long video in
+one task.
 """
 
 from __future__ import annotations
@@ -16,17 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk import SERIES
+from roadrisk.operators.chunks import CHUNK_SEC, chunk_of, spread
 
 LEAD_TIME_SEC = 300
 """Default warning horizon: an accident within five minutes of a window's start."""
 
 
 
-def time_order():
-    """Windows and accidents of one series in time order."""
-    return Window.partitionBy(*SERIES).orderBy("t")
-
-
 def accident_points(accidents: DataFrame) -> DataFrame:
     """Distinct accidents with a time: ``camera_id, video_path, accident_id,
     accident_time_sec``. Rows equal in ``accident_id`` are copies, so repeats count once;
@@ -38,24 +36,6 @@ def accident_points(accidents: DataFrame) -> DataFrame:
     )
 
 
-def _timeline(windows: DataFrame, points: DataFrame) -> DataFrame:
-    w = windows.select("*", F.col("window_start_sec").cast("double").alias("t"),
-                       F.lit(True).alias("is_window"))
-    a = points.select(*SERIES, "accident_id", "accident_time_sec",
-                      F.col("accident_time_sec").alias("t"), F.lit(False).alias("is_window"))
-    return w.unionByName(a, allowMissingColumns=True)
-
-
-CHUNK_SEC = 6 * 3600
-"""Length of the time chunks a series is split into, so that no single task holds all
-windows of a very long video."""
-
-
-def chunk_of(t, chunk_sec: float = CHUNK_SEC):
-    """Chunk number of a time in seconds."""
-    return F.floor(t / F.lit(float(chunk_sec))).cast("long")
-
-
 def label_windows(windows: DataFrame, accidents: DataFrame,
                   horizons: Sequence[int] = (LEAD_TIME_SEC,),
                   with_next: bool = False, chunk_sec: float = CHUNK_SEC) -> DataFrame:
@@ -74,11 +54,9 @@ def label_windows(windows: DataFrame, accidents: DataFrame,
     w = windows.select("*", F.col("window_start_sec").cast("double").alias("t"),
                        chunk_of(F.col("window_start_sec").cast("double"), chunk_sec)
                        .alias("_chunk"), F.lit(True).alias("is_window"))
-    span = F.sequence(chunk_of(F.col("accident_time_sec") - reach, chunk_sec),
-                      chunk_of(F.col("accident_time_sec"), chunk_sec))
-    a = pts.select(*SERIES, "accident_id", "accident_time_sec",
-                   F.col("accident_time_sec").alias("t"), F.explode(span).alias("_chunk"),
-                   F.lit(False).alias("is_window"))
+    a = spread(pts.select(*SERIES, "accident_id", "accident_time_sec",
+                          F.col("accident_time_sec").alias("t"), F.lit(False).alias("is_window")),
+               "t", reach, 0.0, chunk_sec)
     line = w.unionByName(a, allowMissingColumns=True)
     order = Window.partitionBy(*SERIES, "_chunk").orderBy("t")
     cols = ["*"]
@@ -106,18 +84,23 @@ def label_windows(windows: DataFrame, accidents: DataFrame,
 
 
 def accident_matches(windows: DataFrame, accidents: DataFrame,
-                     horizon: int = LEAD_TIME_SEC) -> DataFrame:
+                     horizon: int = LEAD_TIME_SEC, chunk_sec: float = CHUNK_SEC) -> DataFrame:
     """Per distinct accident with a time: ``matched_windows``, the number of windows of its
     series with ``s <= a <= s + horizon``, and ``series_windows``, all windows of the
-    series."""
-    line = _timeline(windows.select(*SERIES, "window_start_sec").distinct(),
-                     accident_points(accidents))
-    is_w = F.col("is_window").cast("int")
-    matched = F.sum(is_w).over(time_order().rangeBetween(-int(horizon), 0))
-    total = F.sum(is_w).over(Window.partitionBy(*SERIES))
-    return (
-        line.select("*", matched.alias("matched_windows"), total.alias("series_windows"))
-        .where(~F.col("is_window"))
-        .select(*SERIES, "accident_id", "accident_time_sec", "matched_windows",
-                "series_windows")
-    )
+    series. Accidents are copied into the chunks overlapping ``[a - horizon, a]`` and the
+    counts of the copies are added up."""
+    keys = windows.select(*SERIES, "window_start_sec").distinct()
+    w = keys.select(*SERIES, F.col("window_start_sec").cast("double").alias("t"),
+                    chunk_of(F.col("window_start_sec").cast("double"), chunk_sec)
+                    .alias("_chunk"), F.lit(1).alias("_w"))
+    a = spread(accident_points(accidents).withColumn("t", F.col("accident_time_sec"))
+               .withColumn("_w", F.lit(0)), "t", float(horizon), 0.0, chunk_sec)
+    line = w.unionByName(a, allowMissingColumns=True)
+    back = Window.partitionBy(*SERIES, "_chunk").orderBy("t").rangeBetween(-int(horizon), 0)
+    copies = line.select("*", F.sum("_w").over(back).alias("_m")).where(F.col("_w") == 0)
+    matched = copies.groupBy(*SERIES, "accident_id", "accident_time_sec").agg(
+        F.sum("_m").alias("matched_windows"))
+    totals = keys.groupBy(*SERIES).agg(F.count("*").alias("series_windows"))
+    return matched.join(totals, list(SERIES), "left").select(
+        *SERIES, "accident_id", "accident_time_sec", "matched_windows",
+        F.coalesce("series_windows", F.lit(0)).alias("series_windows"))

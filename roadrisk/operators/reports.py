@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk import SERIES
+from roadrisk.operators.chunks import CHUNK_SEC, chunk_of, spread
 from roadrisk.operators.labels import LEAD_TIME_SEC, accident_matches, accident_points, label_windows
 from roadrisk.session import bounded_broadcast
 
@@ -17,15 +18,30 @@ SLOW_KMH = 40.0
 """A window is slow, and part of a congestion episode, below this mean speed."""
 
 
-def congestion_episodes(windows: DataFrame, slow_kmh: float = SLOW_KMH) -> DataFrame:
+def congestion_episodes(windows: DataFrame, slow_kmh: float = SLOW_KMH,
+                        chunk_sec: float = CHUNK_SEC) -> DataFrame:
     """Maximal runs of consecutive slow windows (rows, not seconds) per series; a fast or
     NULL-speed window ends a run. One row per episode with its first and last window start,
-    length, lowest speed and highest occupancy."""
+    length, lowest speed and highest occupancy.
+
+    Runs are numbered by the count of run-ending windows before each row. That count is
+    taken within a time chunk and offset by the totals of the earlier chunks (a table of one
+    row per chunk), so a run may cross chunks and still gets one number, and no task holds
+    a whole series."""
     slow = F.col("speed_mean_kmh").isNotNull() & (F.col("speed_mean_kmh") < slow_kmh)
-    order = Window.partitionBy(*SERIES).orderBy("window_start_sec")
-    breaks = F.sum(F.when(slow, 0).otherwise(1)).over(
-        order.rowsBetween(Window.unboundedPreceding, 0))
-    runs = windows.select("*", slow.alias("_slow"), breaks.alias("_run")).where("_slow")
+    w = windows.select("*", slow.alias("_slow"),
+                       chunk_of(F.col("window_start_sec").cast("double"), chunk_sec)
+                       .alias("_chunk"))
+    ends = F.when(F.col("_slow"), 0).otherwise(1)
+    within = F.sum(ends).over(Window.partitionBy(*SERIES, "_chunk").orderBy("window_start_sec")
+                              .rowsBetween(Window.unboundedPreceding, 0))
+    per_chunk = w.groupBy(*SERIES, "_chunk").agg(F.sum(ends).alias("_ends"))
+    offsets = per_chunk.select(*SERIES, "_chunk", F.coalesce(F.sum("_ends").over(
+        Window.partitionBy(*SERIES).orderBy("_chunk").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    runs = (w.select("*", within.alias("_within")).where("_slow")
+            .join(offsets, [*SERIES, "_chunk"])
+            .withColumn("_run", F.col("_offset") + F.col("_within")))
     return runs.groupBy(*SERIES, "_run").agg(
         F.min("window_start_sec").alias("start_sec"),
         F.max("window_start_sec").alias("end_sec"),
@@ -36,30 +52,40 @@ def congestion_episodes(windows: DataFrame, slow_kmh: float = SLOW_KMH) -> DataF
 
 
 def accident_precursor_profile(windows: DataFrame, accidents: DataFrame,
-                               lead_time_sec: int = LEAD_TIME_SEC) -> DataFrame:
+                               lead_time_sec: int = LEAD_TIME_SEC,
+                               chunk_sec: float = CHUNK_SEC) -> DataFrame:
     """Per distinct accident with a time: traffic over the windows starting in
     ``[a - lead, a]`` (count and means, NULLs skipped) next to the means over every window
-    of the same series."""
-    pts = accident_points(accidents)
+    of the same series. Accidents are copied into the chunks overlapping their lead time;
+    the copies' sums and counts are added up, and the series means are a grouped
+    aggregate, so no frame spans a whole series."""
+    measures = ["speed_mean_kmh", "flow_count", "occupancy_mean"]
     w = windows.select(*SERIES, F.col("window_start_sec").cast("double").alias("t"),
-                       "speed_mean_kmh", "flow_count", "occupancy_mean",
-                       F.lit(1).alias("_w"))
-    a = pts.select(*SERIES, "accident_id", F.col("accident_time_sec").alias("t"),
-                   F.lit(0).alias("_w"))
+                       chunk_of(F.col("window_start_sec").cast("double"), chunk_sec)
+                       .alias("_chunk"), *measures, F.lit(1).alias("_w"))
+    a = spread(accident_points(accidents).select(
+        *SERIES, "accident_id", F.col("accident_time_sec").alias("t"), F.lit(0).alias("_w")),
+        "t", float(lead_time_sec), 0.0, chunk_sec)
     line = w.unionByName(a, allowMissingColumns=True)
-    order = Window.partitionBy(*SERIES).orderBy("t")
-    pre = order.rangeBetween(-int(lead_time_sec), 0)
-    whole = Window.partitionBy(*SERIES)
-    return line.select(
-        "accident_id", *SERIES, "_w",
-        F.sum("_w").over(pre).cast("long").alias("pre_windows"),
-        F.avg("speed_mean_kmh").over(pre).alias("pre_speed_kmh"),
-        F.avg("flow_count").over(pre).alias("pre_flow"),
-        F.avg("occupancy_mean").over(pre).alias("pre_occupancy"),
-        F.avg("speed_mean_kmh").over(whole).alias("all_speed_kmh"),
-        F.avg("flow_count").over(whole).alias("all_flow"),
-        F.avg("occupancy_mean").over(whole).alias("all_occupancy"),
-    ).where(F.col("_w") == 0).drop("_w")
+    pre = Window.partitionBy(*SERIES, "_chunk").orderBy("t").rangeBetween(
+        -int(lead_time_sec), 0)
+    parts = [F.sum("_w").over(pre).alias("_n")]
+    for m in measures:
+        parts += [F.sum(m).over(pre).alias(f"_s_{m}"), F.count(m).over(pre).alias(f"_c_{m}")]
+    copies = line.select(*SERIES, "accident_id", "_w", *parts).where(F.col("_w") == 0)
+    sums = copies.groupBy("accident_id", *SERIES).agg(
+        F.sum("_n").cast("long").alias("pre_windows"),
+        *[F.sum(f"_s_{m}").alias(f"_s_{m}") for m in measures],
+        *[F.sum(f"_c_{m}").alias(f"_c_{m}") for m in measures])
+    names = {"speed_mean_kmh": "speed_kmh", "flow_count": "flow", "occupancy_mean": "occupancy"}
+    means = [F.try_divide(F.col(f"_s_{m}"), F.when(F.col(f"_c_{m}") > 0, F.col(f"_c_{m}")))
+             .alias(f"pre_{names[m]}") for m in measures]
+    overall = windows.groupBy(*SERIES).agg(
+        *[F.avg(m).alias(f"all_{names[m]}") for m in measures])
+    return sums.select("accident_id", *SERIES, "pre_windows", *means).join(
+        overall, list(SERIES), "left").select(
+        "accident_id", *SERIES, "pre_windows", "pre_speed_kmh", "pre_flow", "pre_occupancy",
+        "all_speed_kmh", "all_flow", "all_occupancy")
 
 
 def label_coverage(windows: DataFrame, accidents: DataFrame,

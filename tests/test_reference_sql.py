@@ -95,3 +95,36 @@ def test_labels_are_exact_across_chunks(spark, request, which, chunk_sec):
         "camera_id", "video_path", "window_start_sec", F.col("label_300").alias("risk_label"),
         F.col("n_accidents_300").alias("n_accidents"))
     assert_same(single, con, reference_sql("label_risk_windows"))
+
+
+@pytest.mark.parametrize("chunk_sec", [60, 450])
+@pytest.mark.parametrize("which", ["sf01", "odd_dir"])
+def test_reports_are_exact_across_chunks(spark, request, which, chunk_sec):
+    """Congestion runs, precursor profiles, accident matches and nearest windows do not
+    depend on how series are split into chunks."""
+    from roadrisk.operators import features as feat
+    from roadrisk.operators import reports as rep
+    from roadrisk.operators import selection as sel
+    from roadrisk.sources.tables import read_table
+
+    data_dir = request.getfixturevalue(which)
+    windows = feat.distinct_windows(read_table(spark, data_dir, "window_indicators"))
+    acc = read_table(spark, data_dir, "accidents")
+    con = duck(data_dir)
+    assert_same(rep.congestion_episodes(windows, chunk_sec=chunk_sec), con,
+                reference_sql("congestion_episodes"))
+    assert_same(rep.accident_precursor_profile(windows, acc, chunk_sec=chunk_sec), con,
+                reference_sql("accident_precursor_profile"))
+    keys = windows.select("camera_id", "video_path", "window_start_sec")
+    req = read_table(spark, data_dir, "risk_requests").select(
+        "camera_id", "video_path", "request_id", "target_sec")
+    picked = sel.with_clock(sel.nearest_window(req, keys, chunk_sec=chunk_sec)).select(
+        "request_id", "camera_id", "video_path", "target_sec", "window_start_sec",
+        "distance_sec", "clock")
+    assert_same(picked, con, reference_sql("nearest_window_lookup"))
+    from roadrisk.operators.labels import accident_matches
+    m = {r.accident_id: r.matched_windows for r in
+         accident_matches(windows, acc, chunk_sec=chunk_sec).collect()}
+    m_whole = {r.accident_id: r.matched_windows for r in
+               accident_matches(windows, acc, chunk_sec=10 ** 9).collect()}
+    assert m == m_whole
