@@ -186,7 +186,7 @@ def tracks_to_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw tracks to the risk of every video's latest window, with the forest trained
     on track-built windows."""
     model = saved_model(spark, data_dir, "tracks")
-    return _latest_scored(model, risk.tracks_to_risk_windows(spark, data_dir))
+    return _latest_scored(model, risk.compute_track_risk_windows(spark, data_dir))
 
 
 def score_risk_requests(spark: SparkSession, data_dir: str,

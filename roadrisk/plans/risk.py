@@ -66,6 +66,11 @@ def timeseries_to_risk_windows(spark: SparkSession, data_dir: str,
     return read_by_camera(spark, out, RISK_WINDOWS_SCHEMA, per_video=True)
 
 
+def compute_track_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table of windows built from raw tracks, not stored."""
+    return feat.risk_windows(ind.compute_timeseries(spark, data_dir), accidents(spark, data_dir))
+
+
 def tracks_to_risk_windows(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """From raw tracks and the accident log: store the window indicators, then the labelled
