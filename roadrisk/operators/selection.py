@@ -88,3 +88,33 @@ def nearest_window(requests: DataFrame, windows: DataFrame, target: str = "targe
 def with_clock(df: DataFrame) -> DataFrame:
     """Add ``clock``, the window start as ``mm:ss``."""
     return df.withColumn("clock", clock_text("window_start_sec"))
+
+
+def assessment_signals(df: DataFrame) -> DataFrame:
+    """Add the three signals a risk assessment reports, falling back when the canonical
+    columns are absent: ``flow_t`` from ``flow_count``; ``speed_t`` from ``speed_mean_kmh``,
+    else NULL; ``occ_t`` from ``occupancy_mean``, else NULL."""
+    cols = set(df.columns)
+
+    def pick(*names):
+        for n in names:
+            if n in cols:
+                return F.col(n).cast("double")
+        return F.lit(None).cast("double")
+
+    return df.withColumns({"flow_t": pick("flow_t", "flow_count"),
+                           "speed_t": pick("speed_t", "speed_mean_kmh"),
+                           "occ_t": pick("occ_t", "occupancy_mean")})
+
+
+def preview(df: DataFrame, rows: int = 5) -> DataFrame:
+    """The first rows of a window table in series and time order (a top-k, so only
+    ``rows`` rows per task are kept before the final merge)."""
+    return df.orderBy(*SERIES, "window_start_sec").limit(rows)
+
+
+def require_columns(df: DataFrame, *names: str) -> None:
+    """Fail early, naming the missing column, when a job's input lacks one it needs."""
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"missing column(s): {', '.join(missing)}")

@@ -24,6 +24,7 @@ REFERENCE_FRAGMENTS = {
     "validate_camera_config": [],
     "timeseries_to_risk_windows": ["_exported_windows", "_risk_windows"],
     "risk_windows_csv_roundtrip": ["_exported_windows", "_risk_windows"],
+    "risk_windows_preview": ["_exported_windows", "_risk_windows"],
     "tracks_to_risk_windows": [PAIRS_PREFIX, "_track_windows", "_risk_windows"],
     "relabel_on_late_accidents": ["_exported_windows", "_risk_windows"],
     "sharp_change_windows": ["_exported_windows", "_risk_windows"],

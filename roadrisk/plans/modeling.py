@@ -40,6 +40,7 @@ def fit_and_report(spark: SparkSession, table: DataFrame, model_dir: str,
                    num_trees: int = mdl.NUM_TREES):
     """Split, weight, fit, save the model and its importances, and report hold-out quality.
     Returns ``(report, model, split)``."""
+    sel.require_columns(table, mdl.LABEL, *WINDOW_KEYS)
     split = split_windows(table)
     mdl.require_two_classes(split)
     features = mdl.feature_columns(table)
@@ -170,8 +171,9 @@ def high_risk_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.8)
 
 
 def _latest_scored(model, table: DataFrame) -> DataFrame:
+    sel.require_columns(table, "window_start_sec")
     latest = sel.with_clock(sel.latest_window(table))
-    scored = mdl.score(model, latest)
+    scored = sel.assessment_signals(mdl.score(model, latest))
     return scored.select(*WINDOW_KEYS, "clock", "flow_t", "speed_t", "occ_t", "risk_prob",
                          "risk_class")
 
@@ -197,8 +199,10 @@ def score_risk_requests(spark: SparkSession, data_dir: str,
     model = mdl.load_model(path)
     req = read_table(spark, data_dir, "risk_requests").select(*SERIES, "request_id",
                                                               "target_sec")
-    picked = sel.nearest_window(req, risk.compute_risk_windows(spark, data_dir))
-    scored = mdl.score(model, sel.with_clock(picked))
+    table = risk.compute_risk_windows(spark, data_dir)
+    sel.require_columns(table, "window_start_sec")
+    picked = sel.nearest_window(req, table)
+    scored = sel.assessment_signals(mdl.score(model, sel.with_clock(picked)))
     return scored.select("request_id", *WINDOW_KEYS, "clock", "flow_t", "speed_t", "occ_t",
                          "risk_prob", "risk_class")
 

@@ -196,3 +196,9 @@ def risk_windows_csv_roundtrip(spark: SparkSession, data_dir: str,
     out = out_dir or job_dir(spark, data_dir, "risk_windows_csv")
     write_csv(compute_risk_windows(spark, data_dir), out)
     return read_csv(spark, out, RISK_WINDOWS_SCHEMA)
+
+
+def risk_windows_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first five rows of the labelled feature table in series and time order, the
+    quick look taken after building it."""
+    return sel.preview(compute_risk_windows(spark, data_dir), rows)

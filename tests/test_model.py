@@ -34,6 +34,7 @@ def test_class_weights_law(spark, sf01):
 
 
 def test_class_weights_example(spark):
+    # eight negative and two positive training rows, made up for the test
     split = spark.createDataFrame([(0, False)] * 8 + [(1, False)] * 2 + [(1, True)],
                                   "risk_label int, is_test boolean")
     got = {r.risk_label: r.weight for r in mdl.class_weights(split).collect()}

@@ -58,3 +58,12 @@ def test_column_functions(spark):
 
 def test_vehicle_classes():
     assert VEHICLE_CLASSES == (2, 3, 5, 7)
+
+
+def test_assessment_fallbacks_and_required_columns(spark):
+    """A scored row without canonical signals falls back to the raw measures, or NULL."""
+    df = spark.createDataFrame([(3.0, 0.2)], "flow_count double, occupancy_mean double")
+    row = sel.assessment_signals(df).collect()[0]
+    assert (row.flow_t, row.speed_t, row.occ_t) == (3.0, None, 0.2)
+    with pytest.raises(ValueError, match="window_start_sec"):
+        sel.require_columns(df, "window_start_sec")
