@@ -58,9 +58,6 @@ def series_windows(spark: SparkSession, data_dir: str, staging: str,
 
 
 def replace_series(df: DataFrame, path: str) -> None:
-    """Replace the touched series' partitions of a stored table, via a staged copy so the
-    table is never read and overwritten by the same job."""
-    spark = df.sparkSession
-    tmp = f"{path}_staging/{spark.sparkContext.applicationId}-{id(df)}"
-    df.write.mode("overwrite").parquet(tmp)
-    write_by_camera(spark.read.parquet(tmp), path, per_video=True)
+    """Replace the touched series' partitions of a stored table. The rows are computed from
+    the staged input, never from the table being replaced, so they are written directly."""
+    write_by_camera(df, path, per_video=True)
