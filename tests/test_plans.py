@@ -4,16 +4,28 @@ the needed columns read."""
 
 import pytest
 
-from roadrisk.plans import indicators, risk
+from roadrisk.plans import indicators, quality, risk, vision
 
 BATCH_JOBS = {
     "tracks_to_timeseries": indicators.compute_timeseries,
-    "line_crossings": indicators.line_crossings,
-    "frame_occupancy": indicators.frame_occupancy,
+    **{n: getattr(indicators, n) for n in [
+        "tracks_in_roi", "line_crossings", "instant_speeds", "frame_occupancy",
+        "wrong_way_tracks", "window_flow_speed_occupancy_parts", "stopped_vehicle_windows"]},
     "timeseries_to_risk_windows": risk.compute_risk_windows,
-    "nearest_window_lookup": risk.nearest_window_lookup,
-    "accident_precursor_profile": risk.accident_precursor_profile,
-    "label_coverage_by_video": risk.label_coverage_by_video,
+    "tracks_to_risk_windows": risk.compute_track_risk_windows,
+    **{n: getattr(risk, n) for n in [
+        "label_risk_windows", "risk_labels_multi_horizon", "rolling_features_custom_frame",
+        "sharp_change_windows", "feature_summary", "latest_window_per_video",
+        "nearest_window_lookup", "congestion_episodes", "accident_precursor_profile",
+        "label_coverage_by_video", "camera_traffic_summary", "hourly_flow_profile",
+        "accident_rate_by_camera", "risk_windows_preview"]},
+    **{n: getattr(quality, n) for n in [
+        "dedupe_tracks", "track_summary", "track_quality_report",
+        "speed_percentiles_per_camera", "occupancy_quantiles_per_camera",
+        "distinct_vehicles_per_camera_day"]},
+    **{n: getattr(vision, n) for n in [
+        "vehicle_detections", "detection_boxes", "frame_clock", "frame_detection_counts",
+        "video_frame_inventory"]},
 }
 
 
@@ -26,8 +38,9 @@ def test_plan_shape(spark, sf01, name):
     text = plan_text(BATCH_JOBS[name](spark, sf01))
     for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert bad not in text, f"{name} plan has {bad}"
-    assert "Window [" not in text or "windowspecdefinition(camera_id" in text or \
-        "windowspecdefinition(_pid" in text
+    for line in text.splitlines():
+        if "Window [" in line:
+            assert "windowspecdefinition(camera_id" in line, f"{name}: window without a series key"
 
 
 def test_scan_reads_only_needed_columns(spark, sf01):
