@@ -1,7 +1,8 @@
 """Ingestion of exported tables with explicit schemas and a quarantine.
 
-Usable rows are stored partitioned by camera; unusable rows go, unchanged, to a separate
-quarantine table, so nothing is silently dropped. Each ingestion returns a per-video
+Usable rows are stored partitioned by camera and video (so later jobs on a set of videos
+prune their scans); unusable rows go, unchanged, to a separate quarantine table, so
+nothing is silently dropped. Each ingestion returns a per-video
 summary whose counts always add up (read = stored + quarantined).
 """
 
@@ -20,7 +21,8 @@ APPEARANCE_LENGTH = 64
 
 def _split(df: DataFrame, usable: Column, out_dir: str):
     flagged = df.withColumn("_ok", F.coalesce(usable, F.lit(False)))
-    write_by_camera(flagged.where("_ok").drop("_ok"), f"{out_dir}/stored")
+    write_by_camera(flagged.where("_ok").drop("_ok"), f"{out_dir}/stored", per_video=True,
+                    order_by=["frame_idx"])
     flagged.where(~F.col("_ok")).drop("_ok").write.mode("overwrite").parquet(
         f"{out_dir}/quarantine")
     return flagged

@@ -66,18 +66,25 @@ def with_video_key(df: DataFrame) -> DataFrame:
     return df.withColumn(VIDEO_KEY, F.xxhash64("video_path"))
 
 
-def write_by_camera(df: DataFrame, path: str, per_video: bool = False) -> None:
+def write_by_camera(df: DataFrame, path: str, per_video: bool = False,
+                    order_by: list[str] | None = None) -> None:
     """Write a table partitioned by camera, replacing only the partitions this output
     touches (dynamic overwrite); other cameras' files stay. With ``per_video`` the table is
     also partitioned by video, so rewriting one video leaves the camera's other videos, and
     rows are first gathered by video so each video is written as one file rather than one
-    file per task. Camera-only tables are not shuffled by camera: a hot camera would land in
-    a single writer task."""
+    file per task. Row-level tables pass ``order_by`` (e.g. the frame number): rows are then
+    range-partitioned on ``(camera, video, order_by)``, so a video holding a large share of
+    the rows is split over several writer tasks on contiguous ranges instead of landing in
+    one. Camera-only tables are not shuffled at all."""
     parts = ["camera_id"]
     if per_video:
         df = with_video_key(df)
         parts.append(VIDEO_KEY)
-        df = df.repartition(F.col("camera_id"), F.col(VIDEO_KEY))
+        if order_by:
+            df = df.repartitionByRange(F.col("camera_id"), F.col(VIDEO_KEY),
+                                       *[F.col(c) for c in order_by])
+        else:
+            df = df.repartition(F.col("camera_id"), F.col(VIDEO_KEY))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

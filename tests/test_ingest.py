@@ -10,7 +10,7 @@ from roadrisk.sources.schemas import TRACKS
 
 def test_tracks_stored_by_camera_and_quarantined(spark, odd_dir, out_dir):
     summary = quality.ingest_tracks(spark, odd_dir, out_dir).collect()
-    stored = spark.read.parquet(f"{out_dir}/stored")
+    stored = spark.read.parquet(f"{out_dir}/stored").drop("video_key")
     quarantine = spark.read.parquet(f"{out_dir}/quarantine")
     assert all(r.rows_read == r.rows_stored + r.rows_quarantined for r in summary)
     assert stored.count() == sum(r.rows_stored for r in summary)
