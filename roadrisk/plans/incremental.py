@@ -22,7 +22,7 @@ from roadrisk.operators import windows as win
 from roadrisk.operators import trajectories as traj
 from roadrisk.operators.calibration import usable_calibration
 from roadrisk.plans.indicators import TIMESERIES_COLUMNS
-from roadrisk.session import job_dir
+from roadrisk.session import job_dir, path_exists
 from roadrisk.sources.schemas import RISK_WINDOWS_SCHEMA, TIMESERIES
 from roadrisk.sources.tables import (VIDEO_KEY, read_by_camera, read_table, with_video_key,
                                      write_by_camera)
@@ -30,12 +30,6 @@ from roadrisk.sources.tables import (VIDEO_KEY, read_by_camera, read_table, with
 UNIFIED = T.StructType(TIMESERIES.fields + [T.StructField("source", T.StringType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def unified_window_table(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Windows computed from tracks (source ``tracks``) merged with exported windows
@@ -65,7 +59,7 @@ def _pending_videos(spark: SparkSession, data_dir: str, done_path: str) -> DataF
     seen = read_table(spark, data_dir, "tracks").select("video_path", "camera_id").distinct()
     known = seen.join(videos.select("video_path", "ingested_at"), "video_path", "left")
     todo = known
-    if _exists(spark, done_path):
+    if path_exists(spark, done_path):
         todo = known.join(spark.read.parquet(done_path).select("video_path"), "video_path",
                           "left_anti")
     return todo
@@ -107,7 +101,7 @@ def incremental_timeseries_refresh(spark: SparkSession, data_dir: str,
         batch.select("video_path", "ingested_at", F.lit(run_id).alias("run_id")).write.mode(
             "append").parquet(done_path)
         batches += 1
-    if not _exists(spark, table_path):
+    if not path_exists(spark, table_path):
         return spark.createDataFrame([], "camera_id string, video_path string, "
                                      "window_start_sec bigint, flow_count bigint, "
                                      "speed_mean_mps double, occupancy_mean double, "
@@ -130,11 +124,11 @@ def relabel_on_late_accidents(spark: SparkSession, data_dir: str, out_dir: str |
     table_path, mark_path = f"{out}/risk_windows", f"{out}/marks"
     indicators = read_table(spark, data_dir, "window_indicators")
     acc = read_table(spark, data_dir, "accidents")
-    if not _exists(spark, table_path):
+    if not path_exists(spark, table_path):
         base = feat.risk_windows(indicators, acc.limit(0))
         write_by_camera(base, table_path, per_video=True)
     mark = None
-    if _exists(spark, mark_path):
+    if path_exists(spark, mark_path):
         mark = spark.read.parquet(mark_path).agg(F.max("reported_at")).head()[0]
     new = acc if mark is None else acc.where(F.col("reported_at") > F.lit(mark))
     if until is not None:

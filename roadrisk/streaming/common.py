@@ -11,7 +11,7 @@ from roadrisk.operators import trajectories as traj
 from roadrisk.operators import windows as win
 from roadrisk.operators.calibration import usable_calibration
 from roadrisk.plans.indicators import TIMESERIES_COLUMNS
-from roadrisk.session import bounded_broadcast
+from roadrisk.session import bounded_broadcast, path_exists
 from roadrisk.sources.schemas import TRACKS
 from roadrisk.sources.tables import VIDEO_KEY, read_table, with_video_key, write_by_camera
 
@@ -61,3 +61,19 @@ def replace_series(df: DataFrame, path: str) -> None:
     """Replace the touched series' partitions of a stored table. The rows are computed from
     the staged input, never from the table being replaced, so they are written directly."""
     write_by_camera(df, path, per_video=True)
+
+
+def emit_closed(spark: SparkSession, table: str, log: str, schema: T.StructType,
+                keys: list[str], touched: DataFrame | None, condition: str = "closed") -> None:
+    """Append to the emission log the rows of ``table`` that satisfy ``condition`` and were
+    not emitted before, for the touched series (all series when ``touched`` is None). The
+    log is append-only and de-duplicated against itself, so a replayed batch or a restart
+    never emits a row twice."""
+    current = spark.read.schema(schema).parquet(table).where(condition)
+    if touched is not None:
+        current = current.join(with_video_key(touched).select("camera_id", VIDEO_KEY),
+                               ["camera_id", VIDEO_KEY], "left_semi")
+    fresh = current.drop(VIDEO_KEY)
+    if path_exists(spark, log):
+        fresh = fresh.join(spark.read.parquet(log).select(*keys), keys, "left_anti")
+    fresh.write.mode("append").parquet(log)

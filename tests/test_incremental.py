@@ -43,6 +43,9 @@ def test_stream_indicators_equal_batch_and_restart_cleanly(spark, odd_dir, out_d
     assert_same(out, duck(odd_dir), reference_sql("stream_window_indicators"))
     again = live_indicators.stream_window_indicators(spark, odd_dir, out_dir)
     assert again.count() == out.count()
+    emitted = spark.read.parquet(f"{out_dir}/emitted")
+    keys = ["camera_id", "video_path", "window_start_sec"]
+    assert emitted.count() == emitted.select(*keys).distinct().count() == out.count()
 
 
 def test_stream_alerts_equal_batch_scores(spark, sf01, out_dir):
