@@ -67,7 +67,7 @@ def with_video_key(df: DataFrame) -> DataFrame:
 
 
 def write_by_camera(df: DataFrame, path: str, per_video: bool = False,
-                    order_by: list[str] | None = None) -> None:
+                    order_by: list[str] | None = None, gathered: bool = False) -> None:
     """Write a table partitioned by camera, replacing only the partitions this output
     touches (dynamic overwrite); other cameras' files stay. With ``per_video`` the table is
     also partitioned by video, so rewriting one video leaves the camera's other videos, and
@@ -75,12 +75,17 @@ def write_by_camera(df: DataFrame, path: str, per_video: bool = False,
     file per task. Row-level tables pass ``order_by`` (e.g. the frame number): rows are then
     range-partitioned on ``(camera, video, order_by)``, so a video holding a large share of
     the rows is split over several writer tasks on contiguous ranges instead of landing in
-    one. Camera-only tables are not shuffled at all."""
+    one. ``gathered`` says each video's rows already sit in a single task (as the tracker's
+    output does), so no shuffle is needed to write one file per video; sampling for range
+    partitioning would also run the expensive upstream plan twice. Camera-only tables are
+    not shuffled at all."""
     parts = ["camera_id"]
     if per_video:
         df = with_video_key(df)
         parts.append(VIDEO_KEY)
-        if order_by:
+        if gathered:
+            pass
+        elif order_by:
             df = df.repartitionByRange(F.col("camera_id"), F.col(VIDEO_KEY),
                                        *[F.col(c) for c in order_by])
         else:
