@@ -47,6 +47,8 @@ def fit_and_report(spark: SparkSession, table: DataFrame, model_dir: str,
     features = mdl.feature_columns(table)
     model = mdl.fit_forest(weighted_training_rows(split), features, num_trees=num_trees)
     model.write().overwrite().save(f"{model_dir}/model")
+    saved = f"{model_dir}/model"
+    _LOADED[(spark.sparkContext.applicationId, saved, _saved_at(spark, saved))] = model
     mdl.feature_importances(spark, model).coalesce(1).write.mode("overwrite").parquet(
         f"{model_dir}/importances")
     test = mdl.score(model, split.where("is_test"))
@@ -54,6 +56,27 @@ def fit_and_report(spark: SparkSession, table: DataFrame, model_dir: str,
     return report, model, split
 
 
+_LOADED: dict[tuple[str, str, int], PipelineModel] = {}
+
+
+def _saved_at(spark: SparkSession, path: str) -> int:
+    meta, fs = _marker(spark, f"{path}/metadata")
+    if not fs.exists(meta):
+        raise FileNotFoundError(f"no saved model at {path}")
+    return int(fs.getFileStatus(meta).getModificationTime())
+
+
+def load_saved_model(spark: SparkSession, path: str) -> PipelineModel:
+    """Load a saved model, failing when nothing is stored at ``path``. A model is loaded
+    once per process: rebuilding a 200-tree forest's wrappers costs seconds, so later jobs
+    reuse it for as long as the stored copy is unchanged (same save time) and the Spark
+    application is the same."""
+    key = (spark.sparkContext.applicationId, path, _saved_at(spark, path))
+    if key not in _LOADED:
+        _LOADED[key] = mdl.load_model(path)
+    return _LOADED[key]
+
+
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the sizes and modification times of the input files, read through the
     cluster's file system (no Spark job)."""
@@ -122,7 +145,7 @@ def train_risk_model_from_tracks(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def saved_model(spark: SparkSession, data_dir: str, source: str = "windows"):
-    return mdl.load_model(f"{model_dir(spark, data_dir, source)}/model")
+    return load_saved_model(spark, f"{model_dir(spark, data_dir, source)}/model")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +173,7 @@ def top_feature_importances(spark: SparkSession, data_dir: str, k: int = 15) ->
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted label and probability of every held-out window."""
     mdir = model_dir(spark, data_dir)
-    model = mdl.load_model(f"{mdir}/model")
+    model = load_saved_model(spark, f"{mdir}/model")
     split = spark.read.parquet(f"{mdir}/split").where("is_test").select(*WINDOW_KEYS)
     table = risk.compute_risk_windows(spark, data_dir).join(split, WINDOW_KEYS, "left_semi")
     return mdl.score(model, table).select(*WINDOW_KEYS, mdl.LABEL, "prediction", "risk_prob")
@@ -197,7 +220,7 @@ def score_risk_requests(spark: SparkSession, data_dir: str,
     """For each request, the nearest window to its target (the latest when there is none),
     scored with the saved model. Fails when ``model_path`` holds no model."""
     path = model_path or f"{model_dir(spark, data_dir)}/model"
-    model = mdl.load_model(path)
+    model = load_saved_model(spark, path)
     req = read_table(spark, data_dir, "risk_requests").select(*SERIES, "request_id",
                                                               "target_sec")
     table = risk.compute_risk_windows(spark, data_dir)
@@ -223,7 +246,7 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     are identical, as are the feature lists."""
     mdir = model_dir(spark, data_dir)
     table = risk.compute_risk_windows(spark, data_dir)
-    in_memory = mdl.load_model(f"{mdir}/model")
+    in_memory = load_saved_model(spark, f"{mdir}/model")
     path = f"{mdir}/roundtrip"
     in_memory.write().overwrite().save(path)
     fresh = spark.newSession()
