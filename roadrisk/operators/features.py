@@ -146,6 +146,23 @@ def risk_windows(indicators: DataFrame, accidents: DataFrame,
     return out.select(*RISK_WINDOW_COLUMNS)
 
 
+def unlabelled_features(windows: DataFrame, n: int = ROLLING_ROWS,
+                        chunk_sec: float = CHUNK_SEC) -> DataFrame:
+    """Canonical signals and rolling features of distinct windows that need no label (for
+    scoring as rows arrive), zero-filled, with every input column kept. Series are split
+    into chunks with a halo of ``n - 1`` rows, as in ``risk_windows``."""
+    signals = canonical_signals(windows)
+    t = F.col("window_start_sec").cast("double")
+    chunked = signals.withColumns({"t": t, "_chunk": chunk_of(t, chunk_sec),
+                                   "_kind": F.lit(0)})
+    line = chunked.unionByName(_halo(chunked, n), allowMissingColumns=True) if n > 1 \
+        else chunked
+    part = (*SERIES, "_chunk")
+    feats = line.select("*", *rolling_columns(n, order="t", partition=part))
+    out = fill_zero(feats.where(F.col("_kind") == 0)).drop("t", "_chunk", "_kind")
+    return out.withColumn("flow_count", F.col("flow_count").cast("long"))
+
+
 def custom_rolling_features(indicators: DataFrame, n: int,
                             chunk_sec: float = CHUNK_SEC) -> DataFrame:
     """Rolling features over a caller-chosen number of rows ``n``, named with the literal

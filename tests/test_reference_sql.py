@@ -36,6 +36,15 @@ JOBS = {
 }
 
 
+def _fragment(name):
+    import os
+
+    import roadrisk.plans as plans
+
+    with open(os.path.join(os.path.dirname(plans.__file__), f"{name}.sql")) as fh:
+        return fh.read().strip()
+
+
 def test_every_reference_has_a_job():
     assert set(REFERENCE_FRAGMENTS) == set(JOBS)
 
@@ -128,3 +137,19 @@ def test_reports_are_exact_across_chunks(spark, request, which, chunk_sec):
     m_whole = {r.accident_id: r.matched_windows for r in
                accident_matches(windows, acc, chunk_sec=10 ** 9).collect()}
     assert m == m_whole
+
+
+@pytest.mark.parametrize("chunk_sec", [60, 21600])
+def test_unlabelled_features_equal_the_labelled_table(spark, odd_dir, chunk_sec):
+    """The features used for live scoring equal the training table's, whatever the
+    chunking."""
+    from roadrisk.operators import features as feat
+    from roadrisk.sources.tables import read_table
+
+    windows = feat.distinct_windows(read_table(spark, odd_dir, "window_indicators"))
+    got = feat.unlabelled_features(windows, chunk_sec=chunk_sec).select(
+        *[c for c in feat.RISK_WINDOW_COLUMNS if c != "risk_label"])
+    sql = ("WITH " + ",\n".join(
+        _fragment(n) for n in ["_exported_windows", "_risk_windows"])
+        + "\nSELECT * EXCLUDE (risk_label) FROM risk_windows")
+    assert_same(got, duck(odd_dir), sql)
