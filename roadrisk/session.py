@@ -30,7 +30,8 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A stable folder for one dataset's job outputs: ``<shared>/roadrisk/<dataset>/<parts>``.
     The dataset part is a short digest of the input folder, so two datasets never share
     state and a rerun over the same dataset resumes where the last one stopped."""
-    digest = hashlib.sha256(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha256(where.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([shared_dir(spark), "roadrisk", digest, *parts])
 
 
