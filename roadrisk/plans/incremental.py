@@ -101,6 +101,8 @@ def incremental_timeseries_refresh(spark: SparkSession, data_dir: str,
         batch.select("video_path", "ingested_at", F.lit(run_id).alias("run_id")).write.mode(
             "append").parquet(done_path)
         batches += 1
+        if batch_videos is None:
+            break
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], "camera_id string, video_path string, "
                                      "window_start_sec bigint, flow_count bigint, "
