@@ -53,7 +53,9 @@ def track_summary(tracks: DataFrame, calibration: DataFrame, kept: DataFrame) ->
 def track_quality_report(tracks: DataFrame, cameras: DataFrame) -> DataFrame:
     """Per series in the tracks table: rows, repeated rows, tracks, short tracks (< 3
     distinct frames), rows with a NULL size, rows outside the ROI (all rows when the camera
-    has no ROI), frames whose time repeats an earlier frame of the track, and frame gaps."""
+    has no ROI), frames whose time repeats an earlier frame of the track, and frame gaps.
+    A track's frames that share one time contribute all but one to the repeats, so the
+    repeats of a track are its distinct frames minus its distinct times."""
     roi = bounded_broadcast(cameras.select("camera_id", "roi"))
     raw = tracks.join(roi, "camera_id", "left")
     inside = in_roi("x_center", "y_center", F.col("roi.x_min"), F.col("roi.x_max"),
@@ -68,16 +70,15 @@ def track_quality_report(tracks: DataFrame, cameras: DataFrame) -> DataFrame:
         F.any_value("time_sec").alias("time_sec"))
     per_track = frames.groupBy(*SERIES, "track_id").agg(
         F.count("*").alias("n_frames"),
-        (F.max("frame_idx") - F.min("frame_idx") + 1 - F.count("*")).alias("gaps"))
-    same_time = frames.groupBy(*SERIES, "track_id", "time_sec").agg(
-        (F.count("*") - 1).alias("repeats"))
+        (F.max("frame_idx") - F.min("frame_idx") + 1 - F.count("*")).alias("gaps"),
+        F.count_distinct("time_sec").alias("n_times"))
     per_series = per_track.groupBy(*SERIES).agg(
         F.sum("n_frames").alias("distinct_rows"),
         F.count("*").alias("tracks"),
         F.sum((F.col("n_frames") < 3).cast("long")).alias("short_tracks"),
-        F.sum("gaps").alias("frame_gaps"))
-    repeats = same_time.groupBy(*SERIES).agg(F.sum("repeats").alias("same_time_pairs"))
-    return per_row.join(per_series, list(SERIES)).join(repeats, list(SERIES)).select(
+        F.sum("gaps").alias("frame_gaps"),
+        F.sum(F.col("n_frames") - F.col("n_times")).alias("same_time_pairs"))
+    return per_row.join(per_series, list(SERIES)).select(
         *SERIES, "rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
         "tracks", "short_tracks", "null_size_rows", "outside_roi_rows", "same_time_pairs",
         "frame_gaps")
