@@ -89,28 +89,43 @@ def accident_precursor_profile(windows: DataFrame, accidents: DataFrame,
 
 
 def label_coverage(windows: DataFrame, accidents: DataFrame,
-                   lead_time_sec: int = LEAD_TIME_SEC) -> DataFrame:
+                   lead_time_sec: int = LEAD_TIME_SEC, chunk_sec: float = CHUNK_SEC) -> DataFrame:
     """Per series with a window or an accident row: windows, risky windows, distinct
-    accidents, accidents that label at least one window, and the positive rate."""
+    accidents, accidents that label at least one window, and the positive rate.
+
+    One pass: windows and (distinct) accident reports share a time-ordered stream per
+    series and chunk, where a forward range frame labels each window and a backward one
+    counts the windows each accident labels; one grouped aggregate per series follows.
+    Accidents are copied into every chunk their horizon reaches; distinct counts make the
+    copies count once. Reports without a time are counted but match nothing."""
     keys = windows.select(*SERIES, "window_start_sec").distinct()
-    lab = label_windows(keys, accidents, (lead_time_sec,))
-    per_w = lab.groupBy(*SERIES).agg(
-        F.count("*").alias("windows"),
-        F.sum(f"label_{lead_time_sec}").cast("long").alias("risky_windows"))
-    matches = accident_matches(keys, accidents, lead_time_sec)
-    per_m = matches.groupBy(*SERIES).agg(
-        F.count_distinct(F.when(F.col("matched_windows") > 0, F.col("accident_id")))
-        .alias("matched_accidents"))
-    per_a = accidents.groupBy(*SERIES).agg(F.count_distinct("accident_id").alias("accidents"))
-    out = per_w.join(per_a, list(SERIES), "full").join(per_m, list(SERIES), "left")
-    return out.select(
-        *SERIES,
-        F.coalesce("windows", F.lit(0)).cast("long").alias("windows"),
-        F.coalesce("risky_windows", F.lit(0)).cast("long").alias("risky_windows"),
-        F.coalesce("accidents", F.lit(0)).cast("long").alias("accidents"),
-        F.coalesce("matched_accidents", F.lit(0)).cast("long").alias("matched_accidents"),
-    ).withColumn("positive_rate", F.try_divide(F.col("risky_windows"),
-                                               F.when(F.col("windows") > 0, F.col("windows"))))
+    t = F.col("window_start_sec").cast("double")
+    w = keys.select(*SERIES, t.alias("t"), chunk_of(t, chunk_sec).alias("_chunk"),
+                    F.lit(1).alias("_w"))
+    reports = accidents.select(*SERIES, "accident_id", "accident_time_sec").distinct()
+    timed = spread(reports.where(F.col("accident_time_sec").isNotNull())
+                   .withColumn("t", F.col("accident_time_sec")), "t",
+                   float(lead_time_sec), 0.0, chunk_sec)
+    untimed = reports.where(F.col("accident_time_sec").isNull())
+    line = w.unionByName(timed.withColumn("_w", F.lit(0)), allowMissingColumns=True)
+    order = Window.partitionBy(*SERIES, "_chunk").orderBy("t")
+    acc_ahead = F.count("accident_id").over(order.rangeBetween(0, int(lead_time_sec)))
+    win_behind = F.sum("_w").over(order.rangeBetween(-int(lead_time_sec), 0))
+    scanned = line.select(*SERIES, "accident_id", "_w", acc_ahead.alias("_ahead"),
+                          win_behind.alias("_behind"))
+    scanned = scanned.unionByName(untimed.select(*SERIES, "accident_id", F.lit(0).alias("_w")),
+                                  allowMissingColumns=True)
+    is_w = F.col("_w") == 1
+    out = scanned.groupBy(*SERIES).agg(
+        F.sum(F.col("_w")).cast("long").alias("windows"),
+        F.sum(F.when(is_w & (F.col("_ahead") > 0), 1).otherwise(0)).cast("long")
+        .alias("risky_windows"),
+        F.count_distinct(F.when(~is_w, F.col("accident_id"))).alias("accidents"),
+        F.count_distinct(F.when(~is_w & (F.col("_behind") > 0), F.col("accident_id")))
+        .alias("matched_accidents"),
+    )
+    return out.withColumn("positive_rate", F.try_divide(
+        F.col("risky_windows").cast("double"), F.when(F.col("windows") > 0, F.col("windows"))))
 
 
 def camera_traffic_summary(windows: DataFrame, accidents: DataFrame,

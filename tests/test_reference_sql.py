@@ -124,6 +124,8 @@ def test_reports_are_exact_across_chunks(spark, request, which, chunk_sec):
                 reference_sql("congestion_episodes"))
     assert_same(rep.accident_precursor_profile(windows, acc, chunk_sec=chunk_sec), con,
                 reference_sql("accident_precursor_profile"))
+    assert_same(rep.label_coverage(windows, acc, chunk_sec=chunk_sec), con,
+                reference_sql("label_coverage_by_video"))
     keys = windows.select("camera_id", "video_path", "window_start_sec")
     req = read_table(spark, data_dir, "risk_requests").select(
         "camera_id", "video_path", "request_id", "target_sec")
