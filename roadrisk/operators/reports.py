@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadrisk import SERIES
 from roadrisk.operators.chunks import CHUNK_SEC, chunk_of, spread
-from roadrisk.operators.labels import LEAD_TIME_SEC, accident_matches, accident_points, label_windows
+from roadrisk.operators.labels import LEAD_TIME_SEC, accident_matches, accident_points
 from roadrisk.session import bounded_broadcast
 
 SLOW_KMH = 40.0
@@ -129,23 +129,41 @@ def label_coverage(windows: DataFrame, accidents: DataFrame,
 
 
 def camera_traffic_summary(windows: DataFrame, accidents: DataFrame,
-                           lead_time_sec: int = LEAD_TIME_SEC) -> DataFrame:
+                           lead_time_sec: int = LEAD_TIME_SEC,
+                           chunk_sec: float = CHUNK_SEC) -> DataFrame:
     """Per camera with windows: videos, windows, vehicles (flow, NULL as 0), mean speed,
-    distinct timed accidents of its windowed videos and the share of risky windows."""
-    lab = label_windows(windows, accidents, (lead_time_sec,))
-    per_cam = lab.groupBy("camera_id").agg(
-        F.count_distinct("video_path").alias("videos"),
-        F.count("*").alias("windows"),
-        F.coalesce(F.sum("flow_count"), F.lit(0)).cast("long").alias("vehicles"),
-        F.avg("speed_mean_kmh").alias("mean_speed_kmh"),
-        F.avg(f"label_{lead_time_sec}").alias("risky_share"),
+    distinct timed accidents of its windowed videos and the share of risky windows.
+
+    One pass labels the windows (a forward range frame over windows and accidents per
+    series and chunk); per-series sums and counts are then added up per camera, which is
+    exact because an accident report belongs to one series."""
+    t = F.col("window_start_sec").cast("double")
+    w = windows.select(*SERIES, t.alias("t"), chunk_of(t, chunk_sec).alias("_chunk"),
+                       "flow_count", "speed_mean_kmh", F.lit(1).alias("_w"))
+    timed = spread(accident_points(accidents).withColumn("t", F.col("accident_time_sec")),
+                   "t", float(lead_time_sec), 0.0, chunk_sec).withColumn("_w", F.lit(0))
+    line = w.unionByName(timed, allowMissingColumns=True)
+    order = Window.partitionBy(*SERIES, "_chunk").orderBy("t")
+    ahead = F.count("accident_id").over(order.rangeBetween(0, int(lead_time_sec)))
+    scanned = line.select("*", ahead.alias("_ahead"))
+    is_w = F.col("_w") == 1
+    per_series = scanned.groupBy(*SERIES).agg(
+        F.sum("_w").alias("_windows"),
+        F.sum(F.when(is_w & (F.col("_ahead") > 0), 1).otherwise(0)).alias("_risky"),
+        F.sum("flow_count").alias("_flow"),
+        F.sum("speed_mean_kmh").alias("_speed_sum"),
+        F.count("speed_mean_kmh").alias("_speed_n"),
+        F.count_distinct(F.when(~is_w, F.col("accident_id"))).alias("_acc"),
+    ).where(F.col("_windows") > 0)
+    return per_series.groupBy("camera_id").agg(
+        F.count("*").alias("videos"),
+        F.sum("_windows").cast("long").alias("windows"),
+        F.coalesce(F.sum("_flow"), F.lit(0)).cast("long").alias("vehicles"),
+        F.try_divide(F.sum("_speed_sum"), F.when(F.sum("_speed_n") > 0, F.sum("_speed_n")))
+        .alias("mean_speed_kmh"),
+        F.sum("_acc").cast("long").alias("accidents"),
+        (F.sum("_risky") / F.sum("_windows")).alias("risky_share"),
     )
-    videos = windows.select(*SERIES).distinct()
-    acc = (accident_points(accidents).join(videos, list(SERIES), "left_semi")
-           .groupBy("camera_id").agg(F.count_distinct("accident_id").alias("accidents")))
-    return per_cam.join(acc, "camera_id", "left").select(
-        "camera_id", "videos", "windows", "vehicles", "mean_speed_kmh",
-        F.coalesce("accidents", F.lit(0)).cast("long").alias("accidents"), "risky_share")
 
 
 def hourly_flow_profile(windows: DataFrame, videos: DataFrame) -> DataFrame:
