@@ -155,3 +155,13 @@ def test_unlabelled_features_equal_the_labelled_table(spark, odd_dir, chunk_sec)
         _fragment(n) for n in ["_exported_windows", "_risk_windows"])
         + "\nSELECT * EXCLUDE (risk_label) FROM risk_windows")
     assert_same(got, duck(odd_dir), sql)
+
+
+def test_stopped_windows_at_larger_scale(spark, data_root):
+    """The larger tables hold stopped vehicles; the job matches the reference there too."""
+    import os
+
+    data_dir = os.path.join(data_root, "sf0.1")
+    df = indicators.stopped_vehicle_windows(spark, data_dir)
+    assert df.count() > 0
+    assert_same(df, duck(data_dir), reference_sql("stopped_vehicle_windows"))

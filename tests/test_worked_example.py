@@ -144,3 +144,41 @@ def test_calibration_json_and_csv_roundtrip(spark, tmp_path):
     tables.write_csv(tracks, str(tmp_path / "tracks_csv"))
     back = tables.read_csv(spark, str(tmp_path / "tracks_csv"), TRACKS)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, tracks.collect()))
+
+
+def test_stopped_vehicle_windows(spark):
+    """Made-up tracks: a vehicle standing for two pairs, a repeated row (zero gap, not a
+    stop), the same y at the same time on a new frame (not a stop) and a stop in the next
+    window."""
+    from roadrisk.sources.schemas import CAMERAS
+
+    rows = [
+        ("cam", "clip", 1, 1.0, 1, 50.0, 40.0, 5.0, 5.0),
+        ("cam", "clip", 2, 2.0, 1, 50.0, 40.0, 5.0, 5.0),
+        ("cam", "clip", 3, 3.0, 1, 50.0, 40.0, 5.0, 5.0),
+        ("cam", "clip", 3, 3.0, 1, 50.0, 40.0, 5.0, 5.0),
+        ("cam", "clip", 4, 3.0, 1, 50.0, 40.0, 5.0, 5.0),
+        ("cam", "clip", 70, 70.0, 2, 20.0, 30.0, 5.0, 5.0),
+        ("cam", "clip", 71, 71.0, 2, 20.0, 30.0, 5.0, 5.0),
+    ]
+    tracks = spark.createDataFrame(rows, TRACKS)
+    cams = spark.createDataFrame([("cam", (0.0, 100.0, 0.0, 100.0), 0.5, 50.0, 60, None)], CAMERAS)
+    kept = traj.rows_in_roi(tracks, cal.usable_calibration(cams))
+    got = {r.window_start_sec: (r.stopped_pairs, r.stopped_tracks)
+           for r in win.stopped_vehicle_windows(traj.stopped_pairs(kept)).collect()}
+    assert got == {0: (2, 1), 60: (1, 1)}
+
+
+def test_unmatched_accident_reasons(spark):
+    """Made-up windows and accident reports covering every reason, with a repeated row."""
+    from roadrisk.operators import reports as rep
+
+    windows = spark.createDataFrame([("cam", "a", 0), ("cam", "a", 60)],
+                                    "camera_id string, video_path string, window_start_sec long")
+    acc = spark.createDataFrame(
+        [(1, "cam", "a", None, "made up", "low", None), (1, "cam", "a", None, "made up", "low", None),
+         (2, "cam", "a", -5.0, "made up", "low", None), (3, "cam", "b", 10.0, "made up", "low", None),
+         (4, "cam", "a", 5000.0, "made up", "low", None), (5, "cam", "a", 100.0, "made up", "low", None)],
+        ACCIDENTS)
+    got = {r.accident_id: r.reason for r in rep.unmatched_accidents(windows, acc).collect()}
+    assert got == {1: "no_time", 2: "negative", 3: "no_windows", 4: "out_of_range"}
