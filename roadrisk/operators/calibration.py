@@ -29,7 +29,8 @@ def _flat(cameras: DataFrame) -> DataFrame:
         "meters_per_pixel_y",
         "counting_line_y",
         "time_window_sec",
-    ).withColumn("roi_area", roi_area(F.col("x_min"), F.col("x_max"), F.col("y_min"), F.col("y_max")))
+    ).withColumn("roi_area", roi_area(F.col("x_min"), F.col("x_max"),
+                                      F.col("y_min"), F.col("y_max")))
 
 
 def validate_cameras(cameras: DataFrame) -> DataFrame:

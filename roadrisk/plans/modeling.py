@@ -252,6 +252,7 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = spark.newSession()
     loaded = PipelineModel.read().session(fresh).load(path)
     same = mdl.model_features(loaded) == mdl.model_features(in_memory)
-    before = mdl.score(in_memory, table).select(*WINDOW_KEYS, F.col("risk_prob").alias("prob_before"))
+    before = mdl.score(in_memory, table).select(*WINDOW_KEYS,
+                                                F.col("risk_prob").alias("prob_before"))
     after = mdl.score(loaded, table).select(*WINDOW_KEYS, F.col("risk_prob").alias("prob_after"))
     return before.join(after, WINDOW_KEYS).withColumn("same_features", F.lit(same))

@@ -22,8 +22,9 @@ def stream_window_indicators(spark: SparkSession, data_dir: str,
     """Run the stream until the available track files are consumed (``availableNow``),
     keeping per-series window indicators current in the stored table, where each row carries
     ``closed``; each window is appended to the ``emitted`` log once, when it first closes
-    (and the rest when the stream has drained). The checkpoint makes a restarted query resume after the last
-    committed batch. Once the stream has drained every window is closed; returns them all."""
+    (and the rest when the stream has drained). The checkpoint makes a restarted query
+    resume after the last committed batch. Once the stream has drained every window is
+    closed; returns them all."""
     out = out_dir or job_dir(spark, data_dir, "stream_window_indicators")
     staging, table, log = f"{out}/staged", f"{out}/windows", f"{out}/emitted"
 
