@@ -28,7 +28,7 @@ TRAINING_DOCUMENTS = 400
 """Most documents that a model learns from, drawn at random from those of its language."""
 CALIBRATION_DOCUMENTS = 400
 """Most further documents that set the bits per character beyond which a text is rejected."""
-SLACK_BITS = 0.5
+SLACK_BITS = 1.0
 MIN_REJECTED_LETTERS = 100
 """Shorter texts vary too much to be rejected for their bits."""
 

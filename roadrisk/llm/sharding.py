@@ -18,7 +18,7 @@ from roadrisk.llm.staging import stage
 SHARDS = 24
 SEED = 42
 
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 20_000
 """About how many rows one task sorts."""
 
 
