@@ -65,16 +65,17 @@ def label_windows(windows: DataFrame, accidents: DataFrame,
         cols.append(n.alias(f"n_accidents_{h}"))
         cols.append((n > 0).cast("int").alias(f"label_{h}"))
     if with_next:
+        back = Window.partitionBy(*SERIES, "_chunk").orderBy(F.desc("t"))
         cols.append(F.min("accident_time_sec").over(
-            order.rangeBetween(0, Window.unboundedFollowing)).alias("_next_here"))
+            back.rangeBetween(Window.unboundedPreceding, 0)).alias("_next_here"))
     out = line.select(*cols).where("is_window")
     if with_next:
         firsts = pts.groupBy(*SERIES, chunk_of(F.col("accident_time_sec"), chunk_sec)
                              .alias("_chunk")).agg(F.min("accident_time_sec").alias("_first"))
         chunks = w.select(*SERIES, "_chunk").distinct().unionByName(
             firsts, allowMissingColumns=True)
-        after = Window.partitionBy(*SERIES).orderBy("_chunk").rangeBetween(
-            1, Window.unboundedFollowing)
+        after = Window.partitionBy(*SERIES).orderBy(F.desc("_chunk")).rangeBetween(
+            Window.unboundedPreceding, -1)
         later = chunks.select(*SERIES, "_chunk", F.min("_first").over(after)
                               .alias("_next_later")).distinct()
         out = out.join(later, [*SERIES, "_chunk"], "left").withColumn(

@@ -183,6 +183,32 @@ def hourly_flow_profile(windows: DataFrame, videos: DataFrame) -> DataFrame:
     )
 
 
+def speed_flow_curve(windows: DataFrame, width: int = 5) -> DataFrame:
+    """Per camera and range of ``width`` vehicles a window: windows, mean speed and occupancy. A
+    window without a count had no crossing and belongs to the first range."""
+    flow = F.coalesce(F.col("flow_count"), F.lit(0.0))
+    return windows.groupBy("camera_id", (F.floor(flow / width) * width).cast("long").alias("flow_from")).agg(
+        F.count("*").alias("windows"), F.avg("speed_mean_kmh").alias("mean_speed_kmh"),
+        F.avg("occupancy_mean").alias("mean_occupancy"))
+
+
+def risk_trend(scored: DataFrame, videos: DataFrame, high: float = 0.8) -> DataFrame:
+    """Per camera and day: windows, mean risk and windows rated High, the two counts also by hour
+    of day. Windows of unknown videos have no day and are dropped."""
+    wall = F.col("started_at") + F.make_dt_interval(secs=F.col("window_start_sec").cast("double"))
+    timed = scored.join(videos.select("video_path", "started_at"), "video_path").select(
+        "camera_id", F.to_date(wall).alias("day"), F.hour(wall).alias("hour"), "risk_prob",
+        (F.col("risk_prob") >= high).alias("is_high"))
+
+    def by_hour(condition) -> list:
+        return [F.count_if(condition & (F.col("hour") == h)) for h in range(24)]
+
+    return timed.groupBy("camera_id", "day").agg(
+        F.count("*").alias("windows"), F.avg("risk_prob").alias("mean_prob"),
+        F.count_if("is_high").alias("high_windows"), F.array(*by_hour(F.lit(True))).alias("windows_by_hour"),
+        F.array(*by_hour(F.col("is_high"))).alias("high_by_hour"))
+
+
 def accident_rate_by_camera(accidents: DataFrame, videos: DataFrame) -> DataFrame:
     """Per camera in the video register: recorded hours (videos with a known frame count),
     distinct accidents timed within their video's duration, and accidents per hour."""

@@ -50,7 +50,10 @@ def nearest_window(requests: DataFrame, windows: DataFrame, target: str = "targe
     line = w.unionByName(r, allowMissingColumns=True)
     order = Window.partitionBy(*SERIES, "_chunk").orderBy("_t", "_kind")
     before = F.last("_w", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first("_w", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    # Frames only grow from their start, read backwards for what follows: Spark then keeps one
+    # running value, where a frame that shrinks is gone through anew for every row.
+    back = Window.partitionBy(*SERIES, "_chunk").orderBy(F.desc("_t"), F.desc("_kind"))
+    after = F.last("_w", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0))
     local = line.select(*SERIES, "_chunk", "_kind", "_r", before.alias("_b"),
                         after.alias("_a")).where(F.col("_kind") == 1)
     ends = w.groupBy(*SERIES, "_chunk").agg(F.min_by("_w", "_t").alias("_first"),
@@ -62,8 +65,9 @@ def nearest_window(requests: DataFrame, windows: DataFrame, target: str = "targe
         *SERIES, "_chunk",
         F.last("_last", ignorenulls=True).over(
             by_chunk.rangeBetween(Window.unboundedPreceding, -1)).alias("_pb"),
-        F.first("_first", ignorenulls=True).over(
-            by_chunk.rangeBetween(1, Window.unboundedFollowing)).alias("_na"),
+        F.last("_first", ignorenulls=True).over(
+            Window.partitionBy(*SERIES).orderBy(F.desc("_chunk"))
+            .rangeBetween(Window.unboundedPreceding, -1)).alias("_na"),
     ).groupBy(*SERIES, "_chunk").agg(F.first("_pb", ignorenulls=True).alias("_pb"),
                                      F.first("_na", ignorenulls=True).alias("_na"))
     joined = local.join(near, [*SERIES, "_chunk"], "left").select(

@@ -1,14 +1,13 @@
 """Jobs that keep stored tables current as inputs arrive.
 
-State lives below the dataset's job folder. Window tables are partitioned by camera and
-video, so replacing one video rewrites only its own partition (dynamic partition
-overwrite). Progress is recorded in small append-only logs, one new file per commit, and
-readers only see videos that the log marks as done: a run stopped half-way leaves rows that
-no reader sees, and the next run recomputes and replaces them.
+State lives below the dataset's job folder. Every run writes the rows it makes to a folder of
+its own, and small append-only records then say which run's rows count for which series. A
+run stopped half-way leaves rows that no reader sees.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +23,8 @@ from roadrisk.operators.calibration import usable_calibration
 from roadrisk.plans.indicators import TIMESERIES_COLUMNS
 from roadrisk.session import job_dir, path_exists
 from roadrisk.sources.schemas import RISK_WINDOWS_SCHEMA, TIMESERIES
-from roadrisk.sources.tables import (VIDEO_KEY, read_by_camera, read_table, with_video_key,
-                                     write_by_camera)
+from roadrisk.sources.tables import (VIDEO_KEY, current_table, read_table, replace_table,
+                                     with_video_key, write_by_camera)
 
 UNIFIED = T.StructType(TIMESERIES.fields + [T.StructField("source", T.StringType())])
 
@@ -49,106 +48,123 @@ def unified_window_table(spark: SparkSession, data_dir: str,
     merged = both.groupBy(*SERIES, "window_start_sec").agg(
         F.max_by(F.struct(*measures, "source"), rank).alias("_m")).select(
         *SERIES, "window_start_sec", "_m.*")
-    write_by_camera(merged, out, per_video=True)
-    return read_by_camera(spark, out, UNIFIED, per_video=True)
+    replace_table(merged, out, per_video=True)
+    return current_table(spark, out, UNIFIED, per_video=True)
 
 
-def _pending_videos(spark: SparkSession, data_dir: str, done_path: str) -> DataFrame:
-    videos = read_table(spark, data_dir, "videos").select("video_path", "camera_id",
-                                                          "ingested_at")
-    seen = read_table(spark, data_dir, "tracks").select("video_path", "camera_id").distinct()
-    known = seen.join(videos.select("video_path", "ingested_at"), "video_path", "left")
-    todo = known
-    if path_exists(spark, done_path):
-        todo = known.join(spark.read.parquet(done_path).select("video_path"), "video_path",
-                          "left_anti")
-    return todo
+def _latest(spark: SparkSession, log: str, *keys: str) -> DataFrame:
+    """The last record of each key in an append-only log."""
+    rows = spark.read.parquet(log)
+    rest = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "at").alias("_r")).select(
+        *keys, "_r.*")
+
+
+def _stored(spark: SparkSession, table: str, log: str, schema: T.StructType) -> DataFrame:
+    """Rows of the runs that the log names for each series; all others are left-overs."""
+    fields = schema.fields + [T.StructField("run", T.StringType()),
+                              T.StructField(VIDEO_KEY, T.LongType())]
+    if not path_exists(spark, log):
+        return spark.createDataFrame([], schema)
+    valid = with_video_key(_latest(spark, log, *SERIES)).select("camera_id", VIDEO_KEY, "run")
+    return (spark.read.schema(T.StructType(fields)).parquet(table)
+            .join(valid, ["run", "camera_id", VIDEO_KEY], "left_semi")
+            .select(*schema.fieldNames()))
+
+
+def _commit(series: DataFrame, run: str, log: str) -> None:
+    """Make a run's rows the current ones of the given series."""
+    series.select("*", F.lit(run).alias("run"), F.lit(time.time_ns()).alias("at")).coalesce(
+        1).write.mode("append").parquet(log)
+
+
+def _pending_videos(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
+    """Videos never processed, and those delivered again since."""
+    videos = read_table(spark, data_dir, "videos").select(*SERIES, "ingested_at")
+    if not path_exists(spark, log):
+        return videos
+    seen = _latest(spark, log, *SERIES).select(*SERIES, F.col("ingested_at").alias("_seen"))
+    return videos.join(seen, list(SERIES), "left").where(
+        "_seen is null or ingested_at > _seen").drop("_seen")
 
 
 def incremental_timeseries_refresh(spark: SparkSession, data_dir: str,
                                    out_dir: str | None = None, batch_videos: int | None = None,
                                    max_batches: int | None = None,
                                    commit: bool = True) -> DataFrame:
-    """Process videos not yet done, in order of arrival, ``batch_videos`` at a time (all
-    pending videos when None): compute their windows, replace their partitions of the
-    stored window table, then append their ids to the done log. The track scan is joined
-    with the batch's video list, so a tracks table stored partitioned by video is pruned to
-    the batch's partitions. ``max_batches`` stops early (the next run resumes); ``commit=False``
-    stops after writing but before recording, as a crash would. Returns the committed
-    table, which always equals the full computation over the videos done so far."""
+    """Process videos that are new or were delivered again, in order of arrival,
+    ``batch_videos`` at a time (all of them when None). A batch's windows go to a folder of
+    their own; a record per video then makes them current, so a video's rows are replaced at
+    once and a run stopped half-way changes nothing. ``max_batches`` stops early (the next run
+    resumes); ``commit=False`` stops after writing but before recording, as a crash would.
+    Returns the committed table, which always equals the full computation over the videos
+    done so far."""
     out = out_dir or job_dir(spark, data_dir, "incremental_timeseries")
-    done_path, table_path = f"{out}/done", f"{out}/windows"
+    log, table = f"{out}/done", f"{out}/windows"
     calibration = usable_calibration(read_table(spark, data_dir, "cameras"))
     batches = 0
     while max_batches is None or batches < max_batches:
-        todo = _pending_videos(spark, data_dir, done_path)
-        batch = todo.orderBy(F.col("ingested_at").asc_nulls_last(), "video_path")
+        run = uuid.uuid4().hex
+        batch = _pending_videos(spark, data_dir, log).orderBy("ingested_at", "video_path")
         if batch_videos is not None:
             batch = batch.limit(batch_videos)
-        run_id = uuid.uuid4().hex
-        batch_path = f"{out}/batches/{run_id}"
-        batch.write.mode("overwrite").parquet(batch_path)
-        batch = spark.read.parquet(batch_path)
-        if batch.limit(1).count() == 0:
+        batch.write.parquet(f"{out}/batches/{run}")
+        batch = spark.read.parquet(f"{out}/batches/{run}")
+        if batch.isEmpty():
             break
         tracks = read_table(spark, data_dir, "tracks").join(
-            batch.select("video_path"), "video_path", "left_semi")
+            batch.select(*SERIES), list(SERIES), "left_semi")
         windows = win.timeseries(traj.rows_in_roi(tracks, calibration)).select(
             *TIMESERIES_COLUMNS)
-        write_by_camera(windows, table_path, per_video=True)
+        write_by_camera(windows, f"{table}/run={run}", per_video=True)
         if not commit:
             break
-        batch.select("video_path", "ingested_at", F.lit(run_id).alias("run_id")).write.mode(
-            "append").parquet(done_path)
+        _commit(batch, run, log)
         batches += 1
         if batch_videos is None:
             break
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], "camera_id string, video_path string, "
-                                     "window_start_sec bigint, flow_count bigint, "
-                                     "speed_mean_mps double, occupancy_mean double, "
-                                     "speed_mean_kmh double")
-    done = with_video_key(spark.read.parquet(done_path).select("video_path")).select(VIDEO_KEY)
-    stored = read_by_camera(spark, table_path, TIMESERIES, per_video=True).withColumn(
-        VIDEO_KEY, F.xxhash64("video_path"))
-    return stored.join(done, VIDEO_KEY, "left_semi").select(*TIMESERIES_COLUMNS)
+    return _stored(spark, table, log, TIMESERIES)
 
 
 def relabel_on_late_accidents(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               until=None) -> DataFrame:
-    """Merge accidents reported since the last run (``reported_at`` after the recorded
-    mark, up to ``until`` when given) into the stored labelled feature table. Only series
-    with a new accident are recomputed and only their partitions rewritten; a label only
-    ever changes from 0 to 1, so merging the same accidents twice changes nothing, and a
-    run stopped before it records its mark is simply merged again. The first run stores
-    the table with no accident merged. Returns the stored keys and labels."""
+    """Bring the stored labelled feature table up to the accidents reported ``until`` then (all
+    when None). A series is rebuilt from its exported windows and all accidents merged so far
+    when either has changed since it was stored; the others stay as they are. A rebuilt series
+    becomes current by a record, so a run stopped half-way changes nothing and the next one
+    repeats it. Returns the stored keys and labels."""
     out = out_dir or job_dir(spark, data_dir, "relabel")
-    table_path, mark_path = f"{out}/risk_windows", f"{out}/marks"
+    log, table = f"{out}/done", f"{out}/risk_windows"
     indicators = read_table(spark, data_dir, "window_indicators")
-    acc = read_table(spark, data_dir, "accidents")
-    if not path_exists(spark, table_path):
-        base = feat.risk_windows(indicators, acc.limit(0))
-        write_by_camera(base, table_path, per_video=True)
-    mark = None
-    if path_exists(spark, mark_path):
-        mark = spark.read.parquet(mark_path).agg(F.max("reported_at")).head()[0]
-    new = acc if mark is None else acc.where(F.col("reported_at") > F.lit(mark))
+    accidents = read_table(spark, data_dir, "accidents")
+    if until is not None:
+        merged = F.col("reported_at") <= F.lit(until)
+        if path_exists(spark, f"{out}/until"):
+            before = spark.read.parquet(f"{out}/until").agg(F.max("until")).head()[0]
+            merged = merged | (F.col("reported_at") <= F.lit(before))
+        accidents = accidents.where(merged)
+    # What a series is made of, as two numbers per table.
+    state = indicators.distinct().groupBy(*SERIES).agg(
+        F.count("*").alias("windows"), F.bit_xor(F.xxhash64(*indicators.columns)).alias("windows_hash")
+    ).join(lab.accident_points(accidents).groupBy(*SERIES).agg(
+        F.count("*").alias("accidents"), F.bit_xor(F.xxhash64("accident_id", "accident_time_sec"))
+        .alias("accidents_hash")), list(SERIES), "left")
+    known = ["windows", "windows_hash", "accidents", "accidents_hash"]
+    if path_exists(spark, log):
+        old = _latest(spark, log, *SERIES).select(*SERIES, F.struct(*known).alias("_old"))
+        state = state.join(old, list(SERIES), "left").where(
+            ~F.col("_old").eqNullSafe(F.struct(*known))).drop("_old")
+    run = uuid.uuid4().hex
+    state.write.parquet(f"{out}/batches/{run}")
+    state = spark.read.parquet(f"{out}/batches/{run}")
+    if not state.isEmpty():
+        keys = state.select(*SERIES)
+        fresh = feat.risk_windows(indicators.join(keys, list(SERIES), "left_semi"),
+                                  accidents.join(keys, list(SERIES), "left_semi"))
+        write_by_camera(fresh, f"{table}/run={run}", per_video=True)
+        _commit(state, run, log)
     if until is not None:
-        new = new.where(F.col("reported_at") <= F.lit(until))
-    affected = lab.accident_points(new).select(*SERIES).distinct()
-    if affected.limit(1).count() > 0:
-        stored = read_by_camera(spark, table_path, RISK_WINDOWS_SCHEMA, per_video=True).join(
-            affected, list(SERIES), "left_semi")
-        keys = stored.select(*SERIES, "window_start_sec")
-        fresh = lab.label_windows(keys, new).select(
-            *SERIES, "window_start_sec", F.col("label_300").alias("_new"))
-        merged = stored.join(fresh, [*SERIES, "window_start_sec"], "left").withColumn(
-            "risk_label", F.greatest("risk_label", F.coalesce("_new", F.lit(0))).cast("int"))
-        merged = merged.select(*feat.RISK_WINDOW_COLUMNS)
-        staged = f"{out}/staged/{uuid.uuid4().hex}"
-        merged.write.parquet(staged)
-        write_by_camera(spark.read.parquet(staged), table_path, per_video=True)
-        top = new.agg(F.max("reported_at").alias("reported_at"))
-        top.write.mode("append").parquet(mark_path)
-    return read_by_camera(spark, table_path, RISK_WINDOWS_SCHEMA, per_video=True).select(
+        spark.createDataFrame([(until,)], "until timestamp").coalesce(1).write.mode(
+            "append").parquet(f"{out}/until")
+    return _stored(spark, table, log, RISK_WINDOWS_SCHEMA).select(
         *SERIES, "window_start_sec", "risk_label")

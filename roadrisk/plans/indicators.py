@@ -10,7 +10,7 @@ from roadrisk.operators import trajectories as traj
 from roadrisk.operators import windows as win
 from roadrisk.session import job_dir
 from roadrisk.sources.schemas import TIMESERIES
-from roadrisk.sources.tables import read_by_camera, read_table, write_by_camera
+from roadrisk.sources.tables import current_table, read_table, replace_table
 
 TIMESERIES_COLUMNS = [f.name for f in TIMESERIES.fields]
 
@@ -77,5 +77,5 @@ def tracks_to_timeseries(spark: SparkSession, data_dir: str,
     out = out_dir or job_dir(spark, data_dir, "timeseries")
     rejected = cal.rejected_cameras(read_table(spark, data_dir, "cameras"))
     rejected.write.mode("overwrite").parquet(f"{out}/rejected_cameras")
-    write_by_camera(compute_timeseries(spark, data_dir), f"{out}/windows", per_video=True)
-    return read_by_camera(spark, f"{out}/windows", TIMESERIES, per_video=True)
+    replace_table(compute_timeseries(spark, data_dir), f"{out}/windows", per_video=True)
+    return current_table(spark, f"{out}/windows", TIMESERIES, per_video=True)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roadrisk import SERIES
 from roadrisk.operators import model as mdl
+from roadrisk.operators import reports
 from roadrisk.operators import selection as sel
 from roadrisk.plans import risk
 from roadrisk.session import job_dir
@@ -241,6 +242,11 @@ def risk_class_mix_per_camera(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("windows") / total).alias("share"), "mean_prob")
 
 
+def risk_trend_per_camera(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each camera's risk from day to day, and the hours at which High ratings fall."""
+    return reports.risk_trend(score_all_windows(spark, data_dir), read_table(spark, data_dir, "videos"))
+
+
 def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from the model in memory and from the model loaded back in a fresh session
     are identical, as are the feature lists."""

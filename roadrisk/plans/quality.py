@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadrisk.operators import stats
 from roadrisk.operators import tracks as trk
@@ -12,7 +13,7 @@ from roadrisk.operators.calibration import usable_calibration
 from roadrisk.plans.indicators import kept_rows
 from roadrisk.session import job_dir
 from roadrisk.sources import ingest
-from roadrisk.sources.tables import read_table
+from roadrisk.sources.tables import parse_calibration, read_table
 
 
 def ingest_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,6 +22,23 @@ def ingest_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return ingest.ingest_tracks(read_table(spark, data_dir, "tracks"), out)
 
 
+def ingest_calibration_files(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Load the cameras of all calibration texts. Stores them in the layout of the cameras table
+    and lists the texts that are not valid JSON; returns one row per camera described."""
+    out = out_dir or job_dir(spark, data_dir, "ingest_calibration_files")
+    found = parse_calibration(read_table(spark, data_dir, "calibration_files"))
+    found.write.mode("overwrite").parquet(f"{out}/parsed")
+    found = spark.read.schema(found.schema).parquet(f"{out}/parsed")
+    found.where("unreadable").select("file_path").write.mode("overwrite").parquet(f"{out}/unreadable")
+    cameras = found.where("not unreadable")
+    cameras.select("camera_id", "roi", "meters_per_pixel_y", "counting_line_y", "time_window_sec",
+                   F.lit(None).cast("timestamp_ntz").alias("calibrated_at")).write.mode(
+        "overwrite").parquet(f"{out}/cameras")
+    return cameras.select("file_path", "camera_id", "roi.*", "meters_per_pixel_y", "counting_line_y",
+                          "time_window_sec")
+
+
 def ingest_detections(spark: SparkSession, data_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Store well-formed detector boxes by camera, quarantine malformed ones."""

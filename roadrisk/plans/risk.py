@@ -19,7 +19,7 @@ from roadrisk.operators.model import feature_columns
 from roadrisk.plans import indicators as ind
 from roadrisk.session import job_dir
 from roadrisk.sources.schemas import RISK_WINDOWS_SCHEMA
-from roadrisk.sources.tables import (read_by_camera, read_csv, read_table, write_by_camera,
+from roadrisk.sources.tables import (current_table, read_csv, read_table, replace_table,
                                      write_csv)
 
 HORIZONS = (300, 600, 900)
@@ -62,8 +62,8 @@ def timeseries_to_risk_windows(spark: SparkSession, data_dir: str,
     """Label the exported windows, add rolling three-window features and store the table
     partitioned by camera and video. Returns the stored table."""
     out = out_dir or job_dir(spark, data_dir, "risk_windows")
-    write_by_camera(compute_risk_windows(spark, data_dir), out, per_video=True)
-    return read_by_camera(spark, out, RISK_WINDOWS_SCHEMA, per_video=True)
+    replace_table(compute_risk_windows(spark, data_dir), out, per_video=True)
+    return current_table(spark, out, RISK_WINDOWS_SCHEMA, per_video=True)
 
 
 def compute_track_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,8 @@ def tracks_to_risk_windows(spark: SparkSession, data_dir: str,
     out = out_dir or job_dir(spark, data_dir, "tracks_risk")
     ts = ind.tracks_to_timeseries(spark, data_dir, f"{out}/timeseries")
     table = feat.risk_windows(ts, accidents(spark, data_dir))
-    write_by_camera(table, f"{out}/risk_windows", per_video=True)
-    return read_by_camera(spark, f"{out}/risk_windows", RISK_WINDOWS_SCHEMA, per_video=True)
+    replace_table(table, f"{out}/risk_windows", per_video=True)
+    return current_table(spark, f"{out}/risk_windows", RISK_WINDOWS_SCHEMA, per_video=True)
 
 
 def rejected_camera_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +119,12 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     names = feature_columns(table)
     vec = VectorAssembler(inputCols=names, outputCol="_v").transform(table).select("_v")
     matrix = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
+    # MLlib gives 1 for a column with itself even where it is constant.
+    spread = table.agg(*[(F.min(n) < F.max(n)).alias(n) for n in names]).head()
     rows = []
     for i, a in enumerate(names):
         for j, b in enumerate(names):
-            v = float(matrix[i, j])
+            v = float(matrix[i, j]) if spread[i] and spread[j] else math.nan
             rows.append((a, b, None if math.isnan(v) else v))
     return spark.createDataFrame(rows, "feature_a string, feature_b string, pearson double")
 
@@ -170,6 +172,11 @@ def hourly_flow_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.hourly_flow_profile(windows(spark, data_dir), read_table(spark, data_dir, "videos"))
 
 
+def speed_flow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed and occupancy of each camera by flow, to set congestion thresholds by site."""
+    return rep.speed_flow_curve(read_table(spark, data_dir, "window_indicators").distinct())
+
+
 def accident_rate_by_camera(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per hour of recorded video, per camera."""
     return rep.accident_rate_by_camera(accidents(spark, data_dir),

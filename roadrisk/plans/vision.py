@@ -10,7 +10,7 @@ from roadrisk.operators import detection as det
 from roadrisk.operators.tracking import link_tracks as link
 from roadrisk.session import job_dir
 from roadrisk.sources.schemas import TRACKS
-from roadrisk.sources.tables import read_by_camera, read_table, write_by_camera
+from roadrisk.sources.tables import current_table, read_table, replace_table
 
 TRACK_COLUMNS = [f.name for f in TRACKS.fields]
 
@@ -54,8 +54,8 @@ def detections_to_tracks(spark: SparkSession, data_dir: str,
     """Keep vehicle classes of the stored detections, link them per video and store the
     standard tracks table partitioned by camera and video. Returns the stored table."""
     out = out_dir or job_dir(spark, data_dir, "tracks_from_detections")
-    write_by_camera(link_tracks(spark, data_dir), out, per_video=True, gathered=True)
-    return read_by_camera(spark, out, TRACKS, per_video=True)
+    replace_table(link_tracks(spark, data_dir), out, per_video=True, gathered=True)
+    return current_table(spark, out, TRACKS, per_video=True)
 
 
 def detect_vehicles(spark: SparkSession, data_dir: str,
@@ -73,5 +73,5 @@ def video_to_tracks(spark: SparkSession, data_dir: str,
     frames = read_table(spark, data_dir, "frames")
     boxes = det.vehicle_detections(det.detect(frames, make_detector))
     tracks = link(boxes, frames.select("camera_id", "video_path", "frame_idx", "fps"))
-    write_by_camera(tracks, out, per_video=True, gathered=True)
-    return read_by_camera(spark, out, TRACKS, per_video=True)
+    replace_table(tracks, out, per_video=True, gathered=True)
+    return current_table(spark, out, TRACKS, per_video=True)

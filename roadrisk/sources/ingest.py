@@ -21,7 +21,7 @@ APPEARANCE_LENGTH = 64
 
 def _split(df: DataFrame, usable: Column, out_dir: str):
     flagged = df.withColumn("_ok", F.coalesce(usable, F.lit(False)))
-    write_by_camera(flagged.where("_ok").drop("_ok"), f"{out_dir}/stored", per_video=True,
+    write_by_camera(flagged.where("_ok").drop("_ok"), f"{out_dir}/stored", per_video=True, whole=True,
                     order_by=["frame_idx"])
     flagged.where(~F.col("_ok")).drop("_ok").write.mode("overwrite").parquet(
         f"{out_dir}/quarantine")
@@ -74,7 +74,8 @@ def ingest_accident_log(accidents: DataFrame, out_dir: str) -> DataFrame:
     """Distinct accident reports with a usable time (present, not negative), severity
     trimmed and lower-cased; the others go to quarantine. The same event logged under two
     ids stays two rows."""
-    clean = accidents.withColumn("severity", F.lower(F.trim("severity"))).distinct()
+    clean = accidents.withColumn("severity", F.lower(
+        F.regexp_replace("severity", r"^\s+|\s+$", ""))).distinct()
     usable = F.col("accident_time_sec").isNotNull() & (F.col("accident_time_sec") >= 0)
     flagged = clean.withColumn("_ok", F.coalesce(usable, F.lit(False)))
     flagged.where("_ok").drop("_ok").write.mode("overwrite").parquet(f"{out_dir}/clean")

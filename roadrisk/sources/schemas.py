@@ -26,6 +26,14 @@ CAMERAS = T.StructType(
     ]
 )
 
+CALIBRATION_FILES = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("camera_id", T.StringType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
 VIDEOS = T.StructType(
     [
         T.StructField("video_path", T.StringType()),
@@ -113,6 +121,7 @@ RISK_REQUESTS = T.StructType(
 
 TABLES = {
     "cameras": CAMERAS,
+    "calibration_files": CALIBRATION_FILES,
     "videos": VIDEOS,
     "tracks": TRACKS,
     "frames": FRAMES,

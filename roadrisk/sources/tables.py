@@ -8,6 +8,9 @@ turn NaN into NULL.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,10 +54,46 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return nan_to_null(df)
 
 
-def read_calibration_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read camera calibration written as JSON (one object per camera, or a JSON array),
-    with the nested ``roi`` object, using the cameras schema."""
-    return spark.read.schema(TABLES["cameras"]).option("multiLine", True).json(path)
+def parse_calibration(files: DataFrame) -> DataFrame:
+    """Cameras described in JSON texts: one object over any number of lines, or one per line.
+
+    ``files`` has ``file_path``, ``content`` and ``camera_id``, for objects that name no camera. Returns
+    ``file_path`` and the columns of the cameras table, a row per object; keys that are missing
+    give null. A text that is not JSON throughout gives one row with ``unreadable`` true."""
+    lines = F.filter(F.split("content", r"[\r\n]+"), lambda x: F.trim(x) != "")
+
+    def objects(text):
+        found = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
+        return F.when(F.forall(found, lambda v: F.schema_of_variant(v).startswith("OBJECT")), found)
+
+    found = F.coalesce(objects(F.col("content")), objects(F.array_join(lines, ",")))
+    rows = files.select("file_path", F.col("camera_id").alias("_of"), found.alias("_all")).select(
+        "file_path", "_of", F.col("_all").isNull().alias("unreadable"), F.explode_outer("_all").alias("_one"))
+
+    def value(key: str, kind: str = "double"):
+        return F.try_variant_get("_one", f"$.{key}", kind)
+
+    sides = ["x_min", "x_max", "y_min", "y_max"]
+    roi = F.struct(*[value(f"roi.{side}").alias(side) for side in sides])
+    return rows.where("unreadable or _one is not null").select(
+        "file_path", F.coalesce(value("camera_id", "string"), "_of").alias("camera_id"),
+        F.when(F.try_variant_get("_one", "$.roi", "variant").try_cast("map<string,variant>").isNotNull(), roi)
+        .alias("roi"),
+        value("meters_per_pixel_y").alias("meters_per_pixel_y"),
+        value("counting_line_y").alias("counting_line_y"),
+        value("time_window_sec").cast("long").alias("time_window_sec"), "unreadable")
+
+
+def read_calibration_json(spark: SparkSession, path: str, camera_id: str | None = None) -> DataFrame:
+    """Read camera calibration kept as JSON files, in the layout of the cameras table.
+    ``camera_id`` names the camera of files that do not. Unreadable files are left out."""
+    files = spark.read.option("wholetext", True).text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"),
+        F.lit(camera_id).cast("string").alias("camera_id"))
+    found = parse_calibration(files).where("not unreadable")
+    return found.select(*[F.col(f.name) if f.name in found.columns
+                          else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in TABLES["cameras"].fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -67,7 +106,8 @@ def with_video_key(df: DataFrame) -> DataFrame:
 
 
 def write_by_camera(df: DataFrame, path: str, per_video: bool = False,
-                    order_by: list[str] | None = None, gathered: bool = False) -> None:
+                    order_by: list[str] | None = None, gathered: bool = False,
+                    whole: bool = False) -> None:
     """Write a table partitioned by camera, replacing only the partitions this output
     touches (dynamic overwrite); other cameras' files stay. With ``per_video`` the table is
     also partitioned by video, so rewriting one video leaves the camera's other videos, and
@@ -78,7 +118,7 @@ def write_by_camera(df: DataFrame, path: str, per_video: bool = False,
     one. ``gathered`` says each video's rows already sit in a single task (as the tracker's
     output does), so no shuffle is needed to write one file per video; sampling for range
     partitioning would also run the expensive upstream plan twice. Camera-only tables are
-    not shuffled at all."""
+    not shuffled at all. ``whole`` replaces the table altogether, other partitions included."""
     parts = ["camera_id"]
     if per_video:
         df = with_video_key(df)
@@ -92,7 +132,7 @@ def write_by_camera(df: DataFrame, path: str, per_video: bool = False,
             df = df.repartition(F.col("camera_id"), F.col(VIDEO_KEY))
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(*parts)
         .parquet(path)
     )
@@ -108,3 +148,22 @@ def read_by_camera(spark: SparkSession, path: str, schema: T.StructType,
         fields.append(T.StructField(VIDEO_KEY, T.LongType()))
     return spark.read.schema(T.StructType(fields)).parquet(path).select(
         *[f.name for f in schema.fields])
+
+
+def replace_table(df: DataFrame, path: str, **layout) -> None:
+    """Store ``df`` as the whole content of the table at ``path``, laid out like
+    ``write_by_camera``. The rows go to a folder of their own, and a small record then makes
+    that folder the current one: readers see the old table or the new one, never a mixture,
+    and nothing of an earlier run stays visible. Folders of earlier runs are kept; they can
+    be removed by hand once no reader uses them."""
+    run = uuid.uuid4().hex
+    write_by_camera(df, f"{path}/runs/{run}", **layout)
+    df.sparkSession.createDataFrame([(run, time.time_ns())], "run string, at long").coalesce(
+        1).write.mode("append").parquet(f"{path}/current")
+
+
+def current_table(spark: SparkSession, path: str, schema: T.StructType,
+                  per_video: bool = False) -> DataFrame:
+    """Read the rows that the last ``replace_table`` stored at ``path``."""
+    run = spark.read.parquet(f"{path}/current").agg(F.max_by("run", "at")).head()[0]
+    return read_by_camera(spark, f"{path}/runs/{run}", schema, per_video)

@@ -13,16 +13,25 @@ from roadrisk.operators.calibration import usable_calibration
 from roadrisk.plans.indicators import TIMESERIES_COLUMNS
 from roadrisk.session import bounded_broadcast, path_exists
 from roadrisk.sources.schemas import TRACKS
-from roadrisk.sources.tables import VIDEO_KEY, read_table, with_video_key, write_by_camera
+from roadrisk.sources.tables import (VIDEO_KEY, read_table, table_path, with_video_key,
+                                     write_by_camera)
 
 LATENESS_SEC = 120.0
 """How far behind a video's latest observed time a window must end to count as closed."""
 
 
-def track_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The stored tracks table read as a stream of files, with the tracks schema."""
-    return (spark.readStream.schema(TRACKS).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", "tracks*.parquet").parquet(data_dir))
+FILES_PER_BATCH = 16
+"""Most new files that one micro-batch takes."""
+
+
+def track_stream(spark: SparkSession, data_dir: str,
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The stored tracks table read as a stream of files, with the tracks schema. The table may
+    be one file or a folder, with partition folders or without. A pattern that only fits its
+    own name stands for the path, since a plain path must be a folder."""
+    path = table_path(data_dir, "tracks")
+    return (spark.readStream.schema(TRACKS).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 STAGED = T.StructType(TRACKS.fields + [T.StructField("batch", T.LongType()),
@@ -38,7 +47,7 @@ def stage(batch: DataFrame, batch_id: int, staging: str) -> DataFrame:
 
 
 def series_windows(spark: SparkSession, data_dir: str, staging: str,
-                   series: DataFrame) -> DataFrame:
+                   series: DataFrame, lateness_sec: float = LATENESS_SEC) -> DataFrame:
     """Window indicators of the given series over everything staged so far, with
     ``closed``. The staged rows are partitioned by camera and video, and the join with the
     touched series prunes the scan to their folders."""
@@ -53,7 +62,7 @@ def series_windows(spark: SparkSession, data_dir: str, staging: str,
     width = calibration.select("camera_id", "time_window_sec")
     return (windows.join(reach, list(SERIES)).join(bounded_broadcast(width), "camera_id")
             .withColumn("closed", (F.col("window_start_sec") + F.col("time_window_sec"))
-                        <= F.col("_latest") - F.lit(LATENESS_SEC))
+                        <= F.col("_latest") - F.lit(lateness_sec))
             .drop("_latest", "time_window_sec"))
 
 

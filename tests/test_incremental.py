@@ -2,6 +2,8 @@
 streaming jobs. After any sequence of runs, stops and restarts, the stored result equals
 the one-shot batch result."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def test_relabel_merges_in_steps(spark, odd_dir, out_dir):
 def test_stream_indicators_equal_batch_and_restart_cleanly(spark, odd_dir, out_dir):
     out = live_indicators.stream_window_indicators(spark, odd_dir, out_dir)
     assert_same(out, duck(odd_dir), reference_sql("stream_window_indicators"))
-    again = live_indicators.stream_window_indicators(spark, odd_dir, out_dir)
+    again = live_indicators.stream_window_indicators(spark, odd_dir, out_dir, ended=True)
     assert again.count() == out.count()
     emitted = spark.read.parquet(f"{out_dir}/emitted")
     keys = ["camera_id", "video_path", "window_start_sec"]
@@ -58,3 +60,63 @@ def test_stream_alerts_equal_batch_scores(spark, sf01, out_dir):
     b = sorted((r.video_path, r.window_start_sec, r.risk_prob) for r in batch.collect())
     assert a == b
     assert all(r.clock.count(":") == 1 for r in streamed.collect())
+
+
+def linked(data_dir, tmp_path, **tables):
+    """A folder with the stored tables of another, some of them replaced."""
+    for entry in os.scandir(data_dir):
+        if entry.name.removesuffix(".parquet") not in tables:
+            os.symlink(entry.path, tmp_path / entry.name)
+    for name, df in tables.items():
+        df.write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_stream_reads_a_folder_in_parts_and_emits_only_closed_windows(spark, sf01, tmp_path, out_dir):
+    tracks = spark.read.parquet(f"{sf01}/tracks.parquet")
+    late = F.pmod(F.xxhash64("track_id", "frame_idx"), F.lit(50)) == 0
+    early = (F.col("time_sec") < 200) & ~late
+    data = linked(sf01, tmp_path, tracks=tracks.where(early).repartition(2))
+    live_indicators.stream_window_indicators(spark, data, out_dir, files_per_batch=1,
+                                             lateness_sec=1e9)
+    assert not os.path.exists(f"{out_dir}/emitted") or spark.read.parquet(f"{out_dir}/emitted").isEmpty()
+    tracks.where(~early).coalesce(1).write.mode("append").parquet(f"{data}/tracks.parquet")
+    out = live_indicators.stream_window_indicators(spark, data, out_dir, lateness_sec=1e9, ended=True)
+    assert out.count() == indicators.compute_timeseries(spark, sf01).count() > 0
+    emitted = spark.read.parquet(f"{out_dir}/emitted").select(*out.columns)
+    keys = ["camera_id", "video_path", "window_start_sec", "flow_count"]
+    assert rows(emitted.select(*keys)) == rows(indicators.compute_timeseries(spark, sf01).select(*keys))
+
+
+def test_stored_windows_follow_their_input(spark, odd_dir, tmp_path, out_dir):
+    before = indicators.tracks_to_timeseries(spark, odd_dir, out_dir)
+    gone = before.first().camera_id
+    cameras = spark.read.parquet(f"{odd_dir}/cameras.parquet").where(F.col("camera_id") != gone)
+    data = linked(odd_dir, tmp_path, cameras=cameras)
+    after = indicators.tracks_to_timeseries(spark, data, out_dir)
+    assert after.where(F.col("camera_id") == gone).isEmpty()
+    assert rows(after) == rows(indicators.compute_timeseries(spark, data).select(*after.columns))
+
+
+def test_refresh_takes_a_video_delivered_again(spark, odd_dir, tmp_path, out_dir):
+    first = incremental.incremental_timeseries_refresh(spark, odd_dir, out_dir)
+    video = first.first().video_path
+    again = F.col("video_path") == video
+    videos = spark.read.parquet(f"{odd_dir}/videos.parquet").withColumn("ingested_at", F.when(
+        again, F.col("ingested_at") + F.expr("interval 9000 days")).otherwise(F.col("ingested_at")))
+    tracks = spark.read.parquet(f"{odd_dir}/tracks.parquet").where(~again)
+    data = linked(odd_dir, tmp_path, videos=videos, tracks=tracks)
+    second = incremental.incremental_timeseries_refresh(spark, data, out_dir)
+    assert rows(second) == rows(first.where(~again))
+
+
+def test_relabelling_takes_windows_added_later(spark, odd_dir, tmp_path, out_dir):
+    table = spark.read.parquet(f"{odd_dir}/window_indicators.parquet")
+    data = linked(odd_dir, tmp_path, window_indicators=table.where("window_start_sec < 600"))
+    incremental.relabel_on_late_accidents(spark, data, out_dir)
+    final = incremental.relabel_on_late_accidents(spark, odd_dir, out_dir)
+    assert_same(final, duck(odd_dir), reference_sql("relabel_on_late_accidents"))

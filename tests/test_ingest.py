@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from roadrisk.plans import indicators, quality
+from roadrisk.sources import ingest, tables
 from roadrisk.sources.schemas import TRACKS
 
 
@@ -57,3 +58,42 @@ def test_schema_of_stored_tracks(spark, sf01, out_dir):
 
     stored = vision.detections_to_tracks(spark, sf01, out_dir)
     assert stored.schema == TRACKS
+
+
+def test_severity_loses_all_white_space_around_it(spark, out_dir):
+    # Made-up reports.
+    reports = spark.createDataFrame([(1, "\t High \n", 5.0), (2, None, 6.0)],
+                                    "accident_id long, severity string, accident_time_sec double")
+    got = {r.accident_id: r.severity for r in ingest.ingest_accident_log(reports, out_dir).collect()}
+    assert got == {1: "high", 2: None}
+
+
+# Made-up calibration texts.
+FILES = {
+    "one": ('{"roi": {"x_min": 1, "x_max": 2.5,\n "y_min": 0, "y_max": 9}, "note": {"a": [1]},\n'
+            '"time_window_sec": 60.0}', [("given", (1.0, 2.5, 0.0, 9.0), 60)]),
+    "lines": ('{"camera_id": "a", "time_window_sec": 30}\r\n\n{"roi": null, "camera_id": "b"}\n',
+              [("a", None, 30), ("b", None, None)]),
+    "half": ('{"camera_id": "a"}\n{"camera_id": ', None),
+    "number": ("7", None),
+}
+
+
+def test_calibration_texts(spark, tmp_path):
+    rows = [(name, "given", text) for name, (text, _) in FILES.items()]
+    files = spark.createDataFrame(rows, "file_path string, camera_id string, content string")
+    got = tables.parse_calibration(files).collect()
+    assert {r.file_path for r in got if r.unreadable} == {"half", "number"}
+    for name, (text, expected) in FILES.items():
+        own = sorted((r.camera_id, r.roi and tuple(r.roi), r.time_window_sec)
+                     for r in got if r.file_path == name and not r.unreadable)
+        assert own == (expected or [])
+        (tmp_path / f"{name}.json").write_text(text)
+    assert tables.read_calibration_json(spark, str(tmp_path), "given").count() == 3
+
+
+def test_stored_calibration_files(spark, sf01, out_dir):
+    got = quality.ingest_calibration_files(spark, sf01, out_dir)
+    count = spark.read.parquet(f"{sf01}/calibration_files.parquet").count()
+    bad = spark.read.parquet(f"{out_dir}/unreadable").count()
+    assert got.select("file_path").distinct().count() == count - bad > 0

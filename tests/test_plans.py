@@ -41,6 +41,7 @@ def test_plan_shape(spark, sf01, name):
     for line in text.splitlines():
         if "Window [" in line:
             assert "windowspecdefinition(camera_id" in line, f"{name}: window without a series key"
+            assert "currentrow$(), unboundedfollowing" not in line, f"{name}: frame that shrinks"
 
 
 def test_scan_reads_only_needed_columns(spark, sf01):

@@ -20,7 +20,7 @@ JOBS = {
         "feature_summary", "label_risk_windows", "risk_labels_multi_horizon",
         "rolling_features_custom_frame", "latest_window_per_video", "nearest_window_lookup",
         "congestion_episodes", "accident_precursor_profile", "label_coverage_by_video",
-        "camera_traffic_summary", "hourly_flow_profile", "accident_rate_by_camera",
+        "camera_traffic_summary", "speed_flow_curve", "hourly_flow_profile", "accident_rate_by_camera",
         "unmatched_accidents", "risk_windows_csv_roundtrip", "risk_windows_preview"]},
     **{n: getattr(quality, n) for n in [
         "dedupe_tracks", "track_summary", "track_quality_report", "ingest_tracks",

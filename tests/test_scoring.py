@@ -1,6 +1,8 @@
 """Scoring jobs against brute-force versions built from other jobs: the latest window,
 request lookups, class mixes, the correlation matrix and stored tracks."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +82,25 @@ def test_tracks_to_latest_risk(spark, sf01):
     assert {(r.camera_id, r.video_path, r.window_start_sec) for r in rows} == \
         {(r.camera_id, r.video_path, r.w) for r in windows}
     assert all(0.0 <= r.risk_prob <= 1.0 for r in rows)
+
+
+def test_constant_columns_have_no_correlation(spark, sf01, tmp_path):
+    for entry in os.scandir(sf01):
+        if entry.name != "accidents.parquet":
+            os.symlink(entry.path, tmp_path / entry.name)
+    table = spark.read.parquet(f"{sf01}/window_indicators.parquet").withColumn("occupancy_mean", F.lit(0.5))
+    os.remove(tmp_path / "window_indicators.parquet")
+    table.write.parquet(str(tmp_path / "window_indicators.parquet"))
+    os.symlink(f"{sf01}/accidents.parquet", tmp_path / "accidents.parquet")
+    got = {(r.feature_a, r.feature_b): r.pearson
+           for r in risk.feature_correlation_matrix(spark, str(tmp_path)).collect()}
+    assert got["occ_t", "occ_t"] is None and got["occ_t", "speed_t"] is None
+    assert got["speed_t", "speed_t"] == 1
+
+
+def test_risk_trend_adds_up(spark, sf01):
+    days = modeling.risk_trend_per_camera(spark, sf01).collect()
+    assert days
+    for r in days:
+        assert sum(r.windows_by_hour) == r.windows and sum(r.high_by_hour) == r.high_windows
+        assert all(h <= w for h, w in zip(r.high_by_hour, r.windows_by_hour))
