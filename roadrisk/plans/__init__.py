@@ -40,6 +40,7 @@ REFERENCE_FRAGMENTS = {
     "label_coverage_by_video": ["_exported_windows", "_risk_windows", "_labelled_keys"],
     "camera_traffic_summary": ["_exported_windows", "_risk_windows", "_labelled_keys"],
     "hourly_flow_profile": ["_exported_windows"],
+    "speed_flow_curve": [],
     "accident_rate_by_camera": [],
     "unmatched_accidents": [PAIRS_PREFIX, "_all_windows"],
     "unified_window_table": [PAIRS_PREFIX, "_exported_windows"],
