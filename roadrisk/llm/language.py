@@ -199,7 +199,8 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
     likely = F.pmod("draw", F.lit(1_000_000)) < F.lit(2_000_000.0 * wanted) / F.col("n")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = stage(usable.join(counts, "lang").filter(likely).withColumn("rank", rank)
+    # One row per language is small; a shuffle by language would move every text.
+    drawn = stage(usable.join(F.broadcast(counts), "lang").filter(likely).withColumn("rank", rank)
                   .filter(F.col("rank") <= wanted).select("lang", "text", "rank"))
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
