@@ -119,7 +119,7 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
     total = F.aggregate(F.zip_with(p, q, lambda x, y: part(x, y) + part(y, x)), F.lit(0.0),
                         lambda s, x: s + x)
-    return F.sqrt(F.greatest(total, F.lit(0.0)) / 2)
+    return F.sqrt(F.abs(total) / 2)  # rounding may leave a tiny negative sum
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -142,18 +142,24 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     rows = rows.select(F.struct(*[c for c in docs.columns if c not in {*new, text_col}]).alias("row"),
                        F.col("_lang").alias("of"), F.col("_source_text").alias("text"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = stage(text_measures(rows, "text", common_words).withColumn("base_failed", failed))
-    shared = rows.select("*", _shares(F.col("classes")).alias("class_shares"),
-                         _shares(F.col("common")).alias("word_shares"))
-
-    def mean(name: str, bins: int) -> Column:
-        return F.array(*[F.avg(F.get(name, F.lit(k))) for k in range(bins)]).alias(f"usual_{name}")
-
-    means = [mean("class_shares", 6), mean("word_shares", len(common_words) + 1)]
-    usable = shared.filter("not base_failed")
-    usual = (usable.filter("of is not null").groupBy(F.col("of").alias("usual_of")).agg(*means)
-             .unionByName(usable.agg(*means).withColumn("usual_of", F.lit(None).cast("string"))))
-    judged = shared.join(usual, F.col("of").eqNullSafe(F.col("usual_of")), "left").select(
+    rows = stage(text_measures(rows, "text", common_words).select(
+        "*", failed.alias("base_failed"), _shares(F.col("classes")).alias("class_shares"),
+        _shares(F.col("common")).alias("word_shares")))
+
+    def summed(name: str, bins: int) -> Column:
+        return F.array(*[F.sum(F.get(name, F.lit(k))) for k in range(bins)]).alias(name)
+
+    def mean(name: str) -> Column:
+        return F.transform(name, lambda x: x / F.col("documents")).alias(f"usual_{name}")
+
+    sums = [summed("class_shares", 6), summed("word_shares", len(common_words) + 1)]
+    by_language = stage(rows.filter("not base_failed").groupBy("of")
+                        .agg(F.count("*").alias("documents"), *sums))
+    overall = by_language.agg(F.sum("documents").alias("documents"), *sums).select(
+        F.lit(None).cast(rows.schema["of"].dataType).alias("of"), "*")
+    usual = by_language.filter("of is not null").unionByName(overall).select(
+        F.col("of").alias("usual_of"), mean("class_shares"), mean("word_shares"))
+    judged = rows.join(usual, F.col("of").eqNullSafe(F.col("usual_of")), "left").select(
         "row.*", *new[:8],
         jensen_shannon(F.col("class_shares"), F.col("usual_class_shares")).alias("class_distance"),
         F.when(F.col("n_words") >= MIN_JUDGED_WORDS, jensen_shannon(
