@@ -8,19 +8,19 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadrisk import SERIES
 from roadrisk.operators import features as feat
 from roadrisk.operators import labels as lab
 from roadrisk.operators import reports as rep
 from roadrisk.operators import selection as sel
-from roadrisk.operators.calibration import rejected_cameras
 from roadrisk.operators.model import feature_columns
 from roadrisk.plans import indicators as ind
 from roadrisk.session import job_dir
-from roadrisk.sources.schemas import RISK_WINDOWS_SCHEMA
-from roadrisk.sources.tables import (current_table, read_csv, read_table, replace_table,
-                                     write_csv)
+from roadrisk.sources.schemas import RISK_WINDOWS_SCHEMA, WINDOW_INDICATORS
+from roadrisk.sources.tables import (current_table, parse_site_files, read_csv, read_table,
+                                     replace_table, write_csv)
 
 HORIZONS = (300, 600, 900)
 """Warning horizons, in seconds, compared by the multi-horizon labels."""
@@ -82,8 +82,27 @@ def tracks_to_risk_windows(spark: SparkSession, data_dir: str,
     return current_table(spark, f"{out}/risk_windows", RISK_WINDOWS_SCHEMA, per_video=True)
 
 
-def rejected_camera_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejected_cameras(read_table(spark, data_dir, "cameras"))
+def site_files_to_risk_windows(spark: SparkSession, data_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Bring over sites that keep CSV files of one camera each: the labelled feature table of
+    their time series and accident files, stored by camera and video. Files that lack a column
+    are listed under ``rejected`` with its name. Returns the stored table with each row's file."""
+    out = out_dir or job_dir(spark, data_dir, "site_files")
+    parsed = parse_site_files(read_table(spark, data_dir, "site_files"))
+    parsed.write.mode("overwrite").parquet(f"{out}/parsed")
+    parsed = spark.read.schema(parsed.schema).parquet(f"{out}/parsed")
+    parsed.where("missing is not null").select("file_path", "kind", "missing").write.mode(
+        "overwrite").parquet(f"{out}/rejected")
+    usable = parsed.where("missing is null")
+    series = usable.where("kind = 'timeseries'")
+    events = usable.where("kind = 'accidents'").withColumn(
+        "accident_id", F.xxhash64("file_path", "accident_time_sec"))
+    table = feat.risk_windows(
+        series.select(*[F.col(f.name).cast(f.dataType) for f in WINDOW_INDICATORS.fields]), events)
+    files = series.select("file_path", *SERIES).distinct()
+    replace_table(table.join(files, [*SERIES]), f"{out}/risk_windows", per_video=True)
+    schema = T.StructType([T.StructField("file_path", T.StringType()), *RISK_WINDOWS_SCHEMA.fields])
+    return current_table(spark, f"{out}/risk_windows", schema, per_video=True)
 
 
 def rolling_features_custom_frame(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -34,6 +34,16 @@ CALIBRATION_FILES = T.StructType(
     ]
 )
 
+SITE_FILES = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("camera_id", T.StringType()),
+        T.StructField("video_path", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
 VIDEOS = T.StructType(
     [
         T.StructField("video_path", T.StringType()),
@@ -122,6 +132,7 @@ RISK_REQUESTS = T.StructType(
 TABLES = {
     "cameras": CAMERAS,
     "calibration_files": CALIBRATION_FILES,
+    "site_files": SITE_FILES,
     "videos": VIDEOS,
     "tracks": TRACKS,
     "frames": FRAMES,

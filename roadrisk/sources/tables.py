@@ -8,9 +8,14 @@ turn NaN into NULL.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
 import time
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,6 +89,59 @@ def parse_calibration(files: DataFrame) -> DataFrame:
         value("time_window_sec").cast("long").alias("time_window_sec"), "unreadable")
 
 
+SITE_MEASURES = ["window_start_sec", "flow_count", "speed_mean_mps", "occupancy_mean",
+                 "speed_mean_kmh", "accident_time_sec"]
+
+SITE_FILE_NEEDS = {
+    "timeseries": [{"window_start_sec"}, {"flow_count"}, {"occupancy_mean"},
+                   {"speed_mean_mps", "speed_mean_kmh"}],
+    "accidents": [{"accident_time_sec"}],
+}
+"""Columns that a site's CSV file must have, by kind; of each set, one is enough."""
+
+
+def _site_rows(kind: str, content: str) -> Iterator[dict]:
+    """Measures of each line of a CSV text, or a single row that names what it lacks."""
+    csv.field_size_limit(sys.maxsize)  # descriptions may be long
+    lines = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
+    header = [name.strip() for name in next(lines, [])]
+    missing = [" or ".join(sorted(names)) for names in SITE_FILE_NEEDS[kind]
+               if names.isdisjoint(header)]
+    if missing:
+        yield {"missing": ", ".join(missing)}
+        return
+    for line in filter(None, lines):
+        row = {name: float(value) if value.strip() else None
+               for name, value in zip(header, line) if name in SITE_MEASURES}
+        if kind == "timeseries":
+            if "speed_mean_kmh" not in header and row.get("speed_mean_mps") is not None:
+                row["speed_mean_kmh"] = row["speed_mean_mps"] * 3.6
+            if "speed_mean_mps" not in header and row.get("speed_mean_kmh") is not None:
+                row["speed_mean_mps"] = row["speed_mean_kmh"] / 3.6
+        yield row
+
+
+def parse_site_files(files: DataFrame) -> DataFrame:
+    """Lines of the CSV files of single-camera sites, which name neither camera nor video.
+
+    ``files`` has the columns of the site files table. Returns its keys, ``kind``, the measures as
+    doubles and ``missing``. Columns are found by their header, in any order. A file that lacks a
+    needed column gives one row, with the column's name in ``missing``."""
+    keys = ["file_path", "camera_id", "video_path", "kind"]
+    columns = [*keys, "missing", *SITE_MEASURES]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for *key, content in batch.itertuples(index=False):
+                rows = pd.DataFrame([dict(zip(keys, key)) | row for row in _site_rows(key[-1], content)],
+                                    columns=columns, dtype=object)
+                yield rows.astype(dict.fromkeys(SITE_MEASURES, float))
+
+    known = files.where(F.col("kind").isin(*SITE_FILE_NEEDS) & F.col("content").isNotNull())
+    return nan_to_null(known.select(*keys, "content").mapInPandas(
+        run, ", ".join([f"{c} string" for c in columns[:5]] + [f"{c} double" for c in SITE_MEASURES])))
+
+
 def read_calibration_json(spark: SparkSession, path: str, camera_id: str | None = None) -> DataFrame:
     """Read camera calibration kept as JSON files, in the layout of the cameras table.
     ``camera_id`` names the camera of files that do not. Unreadable files are left out."""

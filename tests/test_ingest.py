@@ -4,9 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from roadrisk.plans import indicators, quality
+from roadrisk.plans import indicators, quality, risk
 from roadrisk.sources import ingest, tables
-from roadrisk.sources.schemas import TRACKS
+from roadrisk.sources.schemas import TABLES, TRACKS
 
 
 def test_tracks_stored_by_camera_and_quarantined(spark, odd_dir, out_dir):
@@ -97,3 +97,24 @@ def test_stored_calibration_files(spark, sf01, out_dir):
     count = spark.read.parquet(f"{sf01}/calibration_files.parquet").count()
     bad = spark.read.parquet(f"{out_dir}/unreadable").count()
     assert got.select("file_path").distinct().count() == count - bad > 0
+
+
+# Made-up site files: columns in another order, CRLF, a quoted line break, a repeated line.
+SITE_FILES = [
+    ("a.csv", "cam", "v1", "timeseries", "occupancy_mean,window_start_sec,extra,flow_count,speed_mean_mps\r\n"
+     "0.5,0,x,12,10\r\n0.5,0,x,12.0,10\r\n,600,\"a, \"\"b\"\"\nc\",,\r\n"),
+    ("a_log.csv", "cam", "v1", "accidents", "description,accident_time_sec\n\"one,\ntwo\",200\n,\n"),
+    ("b.csv", "cam", "v2", "timeseries", "window_start_sec,flow,occupancy_mean,speed_mean_kmh\n0,1,1,1\n"),
+    ("b_log.csv", "cam", "v2", "accidents", ""),
+    ("c.csv", "cam", "v3", "timeseries", "window_start_sec,flow_count,occupancy_mean,speed_mean_kmh\n0,1,1,36\n"),
+]
+
+
+def test_site_files_become_labelled_features(spark, tmp_path, out_dir):
+    spark.createDataFrame(SITE_FILES, TABLES["site_files"]).write.parquet(f"{tmp_path}/site_files.parquet")
+    got = risk.site_files_to_risk_windows(spark, str(tmp_path), out_dir).collect()
+    assert sorted((r.file_path, r.window_start_sec, r.flow_count, r.speed_mean_mps, r.speed_mean_kmh,
+                   r.risk_label) for r in got) == [
+        ("a.csv", 0, 12, 10.0, 36.0, 1), ("a.csv", 600, 0, 0.0, 0.0, 0), ("c.csv", 0, 1, 10.0, 36.0, 0)]
+    rejected = {r.file_path: r.missing for r in spark.read.parquet(f"{out_dir}/rejected").collect()}
+    assert rejected == {"b.csv": "flow_count", "b_log.csv": "accident_time_sec"}
