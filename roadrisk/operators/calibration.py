@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions import roi_area
-from roadrisk.session import bounded_broadcast
 
 CALIBRATION_COLUMNS = [
     "camera_id", "x_min", "x_max", "y_min", "y_max",
@@ -72,5 +71,5 @@ def rejected_cameras(cameras: DataFrame) -> DataFrame:
 
 def attach_calibration(df: DataFrame, calibration: DataFrame) -> DataFrame:
     """Inner-join rows to their camera's usable calibration. The calibration has one row per
-    camera and does not grow with footage; it is broadcast after a row-count check."""
-    return df.join(bounded_broadcast(calibration), "camera_id")
+    camera and does not grow with footage, so Spark sends it to every task."""
+    return df.join(calibration, "camera_id")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from roadrisk import SERIES
 from roadrisk.functions import frame_time
-from roadrisk.session import bounded_broadcast
 from roadrisk.sources.schemas import DETECTIONS
 
 VEHICLE_CLASSES = (2, 3, 5, 7)
@@ -84,7 +83,7 @@ def video_frame_inventory(frames: DataFrame, videos: DataFrame) -> DataFrame:
         F.max("frame_idx").alias("last_frame"),
         F.sum(F.col("image").isNull().cast("long")).alias("undecoded"),
     )
-    counts = bounded_broadcast(videos.select("video_path", F.col("frame_count").alias("expected")))
+    counts = videos.select("video_path", F.col("frame_count").alias("expected"))
     out = per.join(counts, "video_path", "left")
     complete = (F.col("expected").isNotNull() & (F.col("frames") == F.col("expected"))
                 & (F.col("undecoded") == 0))
@@ -94,9 +93,6 @@ def video_frame_inventory(frames: DataFrame, videos: DataFrame) -> DataFrame:
         "undecoded", "expected", complete.alias("complete"))
 
 
-DETECTION_SCHEMA = DETECTIONS
-
-
 def detect(frames: DataFrame, make_detector: Callable[[], Detector]) -> DataFrame:
     """Run a detector over every decoded frame: one output row per box, in the detections
     schema. ``make_detector`` is called once per task, so a model is loaded once per

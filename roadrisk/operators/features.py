@@ -96,9 +96,10 @@ def _halo(windows: DataFrame, n: int) -> DataFrame:
     ``n - 1`` rows before a chunk lie in the tails of the ``n - 1`` non-empty chunks before
     it, so one row per chunk and a few lags over the (much smaller) chunk table suffice."""
     k = n - 1
-    tails = windows.groupBy(*SERIES, "_chunk").agg(
-        F.reverse(F.slice(F.reverse(F.sort_array(F.collect_list(
-            F.struct(*_SIGNAL_COLUMNS)))), 1, k)).alias("_tail"))
+    latest = Window.partitionBy(*SERIES, "_chunk").orderBy(F.desc("t"))
+    tails = (windows.withColumn("_place", F.row_number().over(latest)).where(F.col("_place") <= k)
+             .groupBy(*SERIES, "_chunk")
+             .agg(F.sort_array(F.collect_list(F.struct(*_SIGNAL_COLUMNS))).alias("_tail")))
     order = Window.partitionBy(*SERIES).orderBy("_chunk")
     empty = F.array().cast(tails.schema["_tail"].dataType)
     before = F.flatten(F.array(*[F.coalesce(F.lag("_tail", i).over(order), empty)

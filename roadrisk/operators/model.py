@@ -14,8 +14,6 @@ random split puts overlapping neighbouring windows in both training and test row
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -26,7 +24,7 @@ from pyspark.sql import types as T
 
 from roadrisk import SERIES
 from roadrisk.functions import risk_class
-from roadrisk.session import bounded_broadcast, ensure_checkpoint_dir
+from roadrisk.session import ensure_checkpoint_dir
 
 LABEL = "risk_label"
 SEED = 42
@@ -35,7 +33,11 @@ NUM_TREES = 200
 MAX_DEPTH = 30
 """Deepest tree MLlib grows; trees stop earlier once their leaves are pure."""
 
-NOT_FEATURES = {LABEL, "window_start_sec", "weight", "is_test", "_u", "_pos", "_rank"}
+FIT_ROWS = 200_000
+"""About how many training rows of each label the forest is fitted on. The finished trees are held by
+the driver and sent to every task, so their size must not grow with the archive."""
+
+NOT_FEATURES = {LABEL, "window_start_sec", "weight", "is_test", "_u"}
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType, T.BooleanType)
 
@@ -50,50 +52,59 @@ def feature_columns(df: DataFrame) -> list[str]:
             and f.name not in SERIES]
 
 
-def stratified_split(df: DataFrame, keys: list[str], label: str = LABEL,
-                     test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``is_test``: for each label value with ``n`` rows, exactly ``ceil(test_share *
-    n)`` rows, chosen by a seeded hash of the row keys, so reruns give the same split. The
-    ranked rows are checkpointed to the shared folder so every later pass sees the same
-    partitions."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    u = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    order = [F.col(label), F.col("_u"), *[F.col(k) for k in keys]]
+def ranked_within(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add ``_rank``, each row's place from 0 within its ``group`` by ``order``, and ``_total``, the
+    rows of the group. The sorted rows are checkpointed to the shared folder so every later
+    pass sees the same partitions."""
+    ensure_checkpoint_dir(df.sparkSession)
     ranked = (
-        df.withColumn("_u", u)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(group, *order)
+        .sortWithinPartitions(group, *order)
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
     pid = F.shiftright(F.col("_pos"), 33)
-    counts = ranked.groupBy(pid.alias("_pid"), F.col(label)).agg(F.count("*").alias("_n"))
-    earlier = Window.partitionBy(label).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    smaller = Window.partitionBy("_pid").orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranked.groupBy(pid.alias("_pid"), F.col(group)).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    smaller = Window.partitionBy("_pid").orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_pid", label,
+        "_pid", group,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
         F.coalesce(F.sum("_n").over(smaller), F.lit(0)).alias("_skip"),
-        F.sum("_n").over(Window.partitionBy(label)).alias("_total"),
+        F.sum("_n").over(Window.partitionBy(group)).alias("_total"),
     )
     rank = F.col("_before") + F.col("_pos").bitwiseAND(F.lit(_LOW_BITS)) - F.col("_skip")
-    quota = F.ceil(F.col("_total") * F.lit(test_share))
-    out = ranked.withColumn("_pid", pid).join(bounded_broadcast(offsets), ["_pid", label])
-    return out.withColumn("is_test", rank < quota).drop("_pid", "_before", "_skip", "_total",
-                                                        "_u", "_pos")
+    return (ranked.withColumn("_pid", pid).join(offsets, ["_pid", group])
+            .withColumn("_rank", rank).drop("_pid", "_before", "_skip", "_pos"))
 
 
-def test_quota(n: int, test_share: float = TEST_SHARE) -> int:
-    """Test rows for a label with ``n`` rows."""
-    return math.ceil(test_share * n)
+def stratified_split(df: DataFrame, keys: list[str], label: str = LABEL,
+                     test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``is_test``: for each label value with ``n`` rows, exactly ``ceil(test_share *
+    n)`` rows, chosen by a seeded hash of the row keys, so reruns give the same split."""
+    drawn = df.withColumn("_u", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
+    quota = F.ceil(F.col("_total") * F.lit(test_share))
+    return (ranked_within(drawn, label, ["_u", *keys])
+            .withColumn("is_test", F.col("_rank") < quota).drop("_rank", "_total", "_u"))
 
 
 def class_weights(split: DataFrame, label: str = LABEL) -> DataFrame:
-    """Balanced weights from the training rows: ``n / (k * n_label)`` for ``k`` labels
-    present, so every label carries the same total weight. One row per label."""
+    """Balanced weights from the training rows, one row per label."""
     train = split.where(~F.col("is_test"))
-    per = train.groupBy(label).agg(F.count("*").alias("n_train"))
+    return balanced_weights(train.groupBy(label).agg(F.count("*").alias("n_train")), label)
+
+
+def class_weights_after_split(df: DataFrame, label: str = LABEL,
+                              test_share: float = TEST_SHARE) -> DataFrame:
+    """The weights that ``class_weights`` gives after ``stratified_split``, whose quotas are
+    exact, from the labels alone."""
+    n = F.count("*")
+    per = df.groupBy(label).agg((n - F.ceil(n * F.lit(test_share))).alias("n_train"))
+    return balanced_weights(per.where("n_train > 0"), label)
+
+
+def balanced_weights(per: DataFrame, label: str = LABEL) -> DataFrame:
+    """``n / (k * n_train)`` for ``k`` labels present, so every label carries the same total weight."""
     whole = Window.partitionBy()
     n = F.sum("n_train").over(whole)
     k = F.count("*").over(whole)
@@ -101,6 +112,19 @@ def class_weights(split: DataFrame, label: str = LABEL) -> DataFrame:
                       (n.cast("double") / (k * F.col("n_train"))).alias("weight"))
 
 
+def weighted_training_rows(split: DataFrame, keys: list[str], label: str = LABEL,
+                           fit_rows: int = FIT_ROWS, seed: int = SEED) -> DataFrame:
+    """Training rows with their balanced class weight. Of a label with more than ``fit_rows`` rows
+    about that many are drawn, by a seeded hash of the row keys, and stand for the others in
+    their weight. The weights have one row per label, so sending them to every task is safe."""
+    share = F.least(F.lit(1.0), F.lit(float(fit_rows)) / F.col("n_train"))
+    weights = class_weights(split, label).select(
+        label, (F.col("weight") / share).alias("weight"), share.alias("_share"))
+    draw = F.pmod(F.xxhash64(F.lit(seed + 1), *[F.col(k) for k in keys]), F.lit(1 << 30)) / (1 << 30)
+    return (split.where(~F.col("is_test")).join(F.broadcast(weights), label)
+            .where(draw < F.col("_share")).drop("_share"))
+
+
 def require_two_classes(split: DataFrame, label: str = LABEL) -> None:
     """Fail when a label has no rows: a one-class forest has no probability of risk."""
     present = split.select(label).distinct().limit(3).count()

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from roadrisk import SERIES
 from roadrisk.operators.chunks import CHUNK_SEC, chunk_of, spread
 from roadrisk.operators.labels import LEAD_TIME_SEC, accident_matches, accident_points
-from roadrisk.session import bounded_broadcast
 
 SLOW_KMH = 40.0
 """A window is slow, and part of a congestion episode, below this mean speed."""
@@ -170,7 +169,7 @@ def hourly_flow_profile(windows: DataFrame, videos: DataFrame) -> DataFrame:
     """Per camera and wall-clock hour: windows, vehicles, mean speed and occupancy. A
     window's wall-clock time is its video's start plus the window start; windows of
     unknown videos are dropped."""
-    starts = bounded_broadcast(videos.select("video_path", "started_at"))
+    starts = videos.select("video_path", "started_at")
     wall = F.col("started_at") + F.make_dt_interval(secs=F.col("window_start_sec").cast("double"))
     return (
         windows.join(starts, "video_path")
@@ -219,7 +218,7 @@ def accident_rate_by_camera(accidents: DataFrame, videos: DataFrame) -> DataFram
         F.coalesce(F.sum(F.col("duration_sec") / 3600.0), F.lit(0.0)).alias("video_hours"))
     acc = (
         accident_points(accidents).drop("camera_id")
-        .join(bounded_broadcast(dur), "video_path")
+        .join(dur, "video_path")
         .where(F.col("accident_time_sec").between(F.lit(0.0), F.col("duration_sec")))
         .groupBy("camera_id").agg(F.count_distinct("accident_id").alias("accidents"))
     )

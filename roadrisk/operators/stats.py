@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from roadrisk import SERIES
 from roadrisk.functions import mps_to_kmh
-from roadrisk.session import bounded_broadcast
 
 ACCURACY = 10_000
 """Quantile sketch accuracy: rank error at most 0.01% of the sample count."""
@@ -44,7 +43,7 @@ def vehicles_per_camera_day(tracks: DataFrame, videos: DataFrame) -> DataFrame:
     are dropped. Each track is first reduced to one row (its first time), so the daily
     count is exact, which is within any error bound an estimate would have."""
     firsts = tracks.groupBy(*SERIES, "track_id").agg(F.min("time_sec").alias("t0"))
-    starts = bounded_broadcast(videos.select("video_path", "started_at"))
+    starts = videos.select("video_path", "started_at")
     day = F.to_date(F.col("started_at") + F.make_dt_interval(secs=F.col("t0")))
     return (firsts.join(starts, "video_path").withColumn("day", day)
             .groupBy("camera_id", "day").agg(F.count("*").alias("vehicles_approx")))

@@ -8,9 +8,9 @@ start tentative tracks, a track is confirmed after ``n_init`` consecutive hits a
 after ``max_age`` frames without one. Every confirmed track is written for every frame it
 is alive, including frames where it was only predicted.
 
-Tracking is sequential within a video, so rows are shuffled by video and sorted by frame
-inside each partition; one pass over the sorted partition runs one tracker per video and
-holds only the live tracks in memory, never a whole video. Videos run in parallel.
+Once more than ``max_age`` frames in a row have no box, every track has ended. Videos are cut
+there into pieces, which are tracked apart with the same result. One pass over rows sorted by
+piece and frame runs one tracker per piece and holds only its live tracks in memory.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk import SERIES
@@ -30,10 +30,10 @@ N_INIT = 3
 MAX_AGE = 30
 MAX_IOU_DISTANCE = 0.7
 MAX_COSINE_DISTANCE = 0.3
-GALLERY = 30
+SECTION_FRAMES = 10_000
 """Tracker settings: hits to confirm, missed frames before a track is dropped, the largest
-overlap distance (1 - IoU) and appearance cosine distance of a match, and how many recent
-appearance vectors a track keeps."""
+overlap distance (1 - IoU) and appearance cosine distance of a match. Pieces of a video that begin
+within the same ``SECTION_FRAMES`` frames go to one task, and so to one stored file."""
 
 STD_POSITION = 1.0 / 20
 STD_VELOCITY = 1.0 / 160
@@ -85,8 +85,9 @@ def _update(mean: np.ndarray, cov: np.ndarray, z: np.ndarray):
 
 
 def hungarian(cost: np.ndarray) -> list[tuple[int, int]]:
-    """Minimum-cost assignment of rows to columns of a rectangular matrix (shortest
-    augmenting paths with potentials)."""
+    """Minimum-cost assignment of rows to columns of a rectangular matrix, by shortest
+    augmenting paths with potentials (Jonker and Volgenant, 1987), in the compact form that
+    the e-maxx algorithm collection made widely known."""
     n, m = cost.shape
     if n == 0 or m == 0:
         return []
@@ -242,7 +243,7 @@ class Tracker:
             self.confirmed[ti] |= self.hits[ti] >= self.n_init
             for a, b in matches:
                 if features[b] is not None:
-                    self.gallery[a] = (self.gallery[a] + [features[b]])[-GALLERY:]
+                    self.gallery[a].append(features[b])
         unmatched = np.zeros(n_t, dtype=bool)
         unmatched[free_t] = True
         keep = ~(unmatched & (~self.confirmed | (self.misses > self.max_age)))
@@ -281,68 +282,79 @@ def _unit(vec):
 
 
 def _run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    key = None
-    tracker = None
-    fps = None
-    frame = None
-    boxes: list = []
-    feats: list = []
-    out: list = []
-
-    def flush(upto_next: int | None):
-        """Step the pending frame, then every missing frame number before ``upto_next``."""
-        nonlocal frame, boxes, feats
-        if frame is None:
-            return
-        f = frame
-        arr = np.array(boxes, dtype=float).reshape(-1, 4)
-        pending = [(f, arr, feats)]
-        last = f if upto_next is None else upto_next - 1
-        pending += [(g, np.zeros((0, 4)), []) for g in range(f + 1, last + 1)]
-        for g, b, ft in pending:
-            for t in tracker.step(b, ft):
+    """Track each piece of a video. Rows are boxes, sorted by piece and frame."""
+    piece = tracker = frame = None
+    boxes, features, out = [], [], []
+
+    def advance(until: int) -> None:
+        """Step the frame at hand and the empty ones after it, ``until`` included."""
+        nonlocal frame, boxes, features
+        while frame <= until:
+            for t in tracker.step(np.array(boxes, dtype=float).reshape(-1, 4), features):
                 x1, y1, x2, y2 = t.box
-                out.append((key[0], key[1], g, (g / fps) if fps else None, t.track_id,
+                out.append((piece.camera_id, piece.video_path, frame,
+                            frame / piece.fps if piece.fps > 0 else None, piece.ids_before + t.track_id,
                             (x1 + x2) / 2, (y1 + y2) / 2, x2 - x1, y2 - y1))
-        frame, boxes, feats = None, [], []
-
-    for pdf in batches:
-        cols = [pdf[c] for c in ["camera_id", "video_path", "frame_idx", "fps", "_det",
-                                 "x1", "y1", "x2", "y2", "appearance"]]
-        for cam, vid, idx, rate, is_det, x1, y1, x2, y2, app in zip(*cols):
-            k = (cam, vid)
-            idx = int(idx)
-            if k != key:
-                flush(None)
-                key, tracker, fps, frame = k, Tracker(), None, None
-            if rate is not None and not pd.isna(rate) and rate > 0:
-                fps = float(rate)
-            if frame is not None and idx != frame:
-                flush(idx)
-            frame = idx
-            if is_det:
-                boxes.append((x1, y1, x2, y2))
-                feats.append(_unit(app) if app is not None else None)
+            frame, boxes, features = frame + 1, [], []
+
+    def finish() -> None:
+        if piece is not None:
+            advance(max(frame, min(piece.last_frame, frame + MAX_AGE)))
+
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            if piece is None or (row.video_path, row.camera_id, row.piece) != (
+                    piece.video_path, piece.camera_id, piece.piece):
+                finish()
+                piece, tracker, frame = row, Tracker(), row.frame_idx
+            advance(row.frame_idx - 1)
+            boxes.append((row.x1, row.y1, row.x2, row.y2))
+            features.append(_unit(row.appearance))
         yield pd.DataFrame(out, columns=TRACK_COLUMNS)
         out.clear()
-    flush(None)
+    finish()
     yield pd.DataFrame(out, columns=TRACK_COLUMNS)
 
 
+def video_pieces(boxes: DataFrame, max_age: int = MAX_AGE) -> DataFrame:
+    """For every frame with a box: ``piece``, the first frame of its piece, and ``ids_before``, the
+    boxes of the video before that piece. A piece begins where no track can have lasted."""
+    counted = boxes.groupBy(*SERIES, "frame_idx").agg(F.count("*").alias("n"))
+    order = Window.partitionBy(*SERIES).orderBy("frame_idx")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.col("frame_idx") - F.lag("frame_idx").over(order)
+    marked = counted.select(*SERIES, "frame_idx", (F.sum("n").over(so_far) - F.col("n")).alias("before"),
+                            F.coalesce(gap > max_age + 1, F.lit(True)).alias("begins"))
+    return marked.select(*SERIES, "frame_idx", *[
+        F.max(F.when(F.col("begins"), F.col(c))).over(so_far).alias(name)
+        for c, name in [("frame_idx", "piece"), ("before", "ids_before")]])
+
+
+def _clocks(detections: DataFrame, frames: DataFrame | None) -> DataFrame:
+    """Each video's last frame and ``fps``: that of its frames, else the rate of its last box."""
+    rate = F.try_divide(F.col("frame_idx").cast("double"), F.col("time_sec"))
+    known = detections.groupBy(*SERIES).agg(
+        F.max("frame_idx").alias("last_box"), F.max_by(rate, "time_sec").alias("rate"))
+    if frames is None:
+        return known.select(*SERIES, F.col("last_box").alias("last_frame"), F.col("rate").alias("fps"))
+    stated = frames.groupBy(*SERIES).agg(
+        F.max("frame_idx").alias("last"), F.max(F.when(F.col("fps") > 0, F.col("fps"))).alias("stated"))
+    return known.join(stated, list(SERIES), "left").select(
+        *SERIES, F.greatest("last_box", "last").alias("last_frame"), F.coalesce("stated", "rate").alias("fps"))
+
+
 def link_tracks(detections: DataFrame, frames: DataFrame | None = None) -> DataFrame:
-    """Confirmed track rows (the tracks schema) from vehicle detections. ``frames`` adds
-    frames without any box, so tracks age through them; missing frame numbers between two
-    known frames are stepped as empty frames. A video's clock comes from the frames' fps,
-    else from ``frame_idx / time_sec`` of its detections."""
-    d = detections.select(
-        *SERIES, "frame_idx",
-        F.try_divide(F.col("frame_idx").cast("double"), F.col("time_sec")).alias("fps"),
-        F.lit(True).alias("_det"), "x1", "y1", "x2", "y2",
-        (F.col("appearance") if "appearance" in detections.columns
-         else F.lit(None).cast("array<float>")).alias("appearance"))
-    events = d
-    if frames is not None:
-        marks = frames.select(*SERIES, "frame_idx", "fps", F.lit(False).alias("_det"))
-        events = d.unionByName(marks, allowMissingColumns=True)
-    ordered = events.repartition(*SERIES).sortWithinPartitions(*SERIES, "frame_idx", "_det")
+    """Confirmed track rows (the tracks schema) from vehicle detections. Frames without a row count
+    as empty. ``frames`` tells how far each video goes on after its last box, and its ``fps``;
+    without it the clock comes from ``frame_idx / time_sec`` of the detections."""
+    spark = detections.sparkSession
+    appearance = (F.col("appearance") if "appearance" in detections.columns
+                  else F.lit(None).cast("array<float>"))
+    pieces = video_pieces(detections).join(_clocks(detections, frames), list(SERIES))
+    boxes = detections.select(*SERIES, "frame_idx", "x1", "y1", "x2", "y2",
+                              appearance.alias("appearance")).join(pieces, [*SERIES, "frame_idx"])
+    # Tracking takes long for its few bytes, so tasks are not merged by size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = boxes.repartition(tasks, *SERIES, F.floor(F.col("piece") / SECTION_FRAMES))
+    ordered = placed.sortWithinPartitions(*SERIES, "piece", "frame_idx", "x1", "y1", "x2", "y2")
     return ordered.mapInPandas(_run, TRACKS)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from roadrisk import SERIES
 from roadrisk.functions import in_roi
-from roadrisk.session import bounded_broadcast
 from roadrisk.operators.trajectories import TRACK_COLUMNS, pair_events
 
 FRAME_KEY = [*SERIES, "frame_idx", "track_id"]
@@ -30,7 +29,7 @@ def track_summary(tracks: DataFrame, calibration: DataFrame, kept: DataFrame) ->
     """Per track of a usable camera, over all its rows: row count, first and last time and
     frame, vertical displacement between the first and last observation, whether it
     crossed the counting line and its mean valid speed (the last two from rows in ROI)."""
-    usable = tracks.join(bounded_broadcast(calibration.select("camera_id")), "camera_id",
+    usable = tracks.join(calibration.select("camera_id"), "camera_id",
                          "left_semi")
     order_key = F.struct(F.col("time_sec"), F.col("frame_idx"))
     base = usable.groupBy(*SERIES, "track_id").agg(
@@ -56,7 +55,7 @@ def track_quality_report(tracks: DataFrame, cameras: DataFrame) -> DataFrame:
     has no ROI), frames whose time repeats an earlier frame of the track, and frame gaps.
     A track's frames that share one time contribute all but one to the repeats, so the
     repeats of a track are its distinct frames minus its distinct times."""
-    roi = bounded_broadcast(cameras.select("camera_id", "roi"))
+    roi = cameras.select("camera_id", "roi")
     raw = tracks.join(roi, "camera_id", "left")
     inside = in_roi("x_center", "y_center", F.col("roi.x_min"), F.col("roi.x_max"),
                     F.col("roi.y_min"), F.col("roi.y_max"))

@@ -64,9 +64,15 @@ def stopped_vehicle_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return win.stopped_vehicle_windows(traj.stopped_pairs(kept_rows(spark, data_dir)))
 
 
+def window_indicators(tracks: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Flow, speed and occupancy per window of the given track rows."""
+    kept = traj.rows_in_roi(tracks, cal.usable_calibration(cameras))
+    return win.timeseries(kept).select(*TIMESERIES_COLUMNS)
+
+
 def compute_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window indicators of every video, not yet stored."""
-    return win.timeseries(kept_rows(spark, data_dir)).select(*TIMESERIES_COLUMNS)
+    return window_indicators(read_table(spark, data_dir, "tracks"), read_table(spark, data_dir, "cameras"))
 
 
 def tracks_to_timeseries(spark: SparkSession, data_dir: str,

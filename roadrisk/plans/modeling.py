@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadrisk import SERIES
+from roadrisk.operators import backtest, reports
+from roadrisk.operators import features as feat
 from roadrisk.operators import model as mdl
-from roadrisk.operators import reports
 from roadrisk.operators import selection as sel
-from roadrisk.plans import risk
+from roadrisk.plans import indicators, risk, vision
 from roadrisk.session import job_dir
 from roadrisk.sources.tables import read_table, table_path
 
@@ -31,13 +32,6 @@ def split_windows(table: DataFrame) -> DataFrame:
     return mdl.stratified_split(table, WINDOW_KEYS)
 
 
-def weighted_training_rows(split: DataFrame) -> DataFrame:
-    """Training rows with their balanced class weight. The weight table has one row per
-    label value, so broadcasting it is bounded by the number of classes."""
-    weights = mdl.class_weights(split).select(mdl.LABEL, "weight")
-    return split.where(~F.col("is_test")).join(F.broadcast(weights), mdl.LABEL)
-
-
 def fit_and_report(spark: SparkSession, table: DataFrame, model_dir: str,
                    num_trees: int = mdl.NUM_TREES):
     """Split, weight, fit, save the model and its importances, and report hold-out quality.
@@ -46,7 +40,7 @@ def fit_and_report(spark: SparkSession, table: DataFrame, model_dir: str,
     split = split_windows(table)
     mdl.require_two_classes(split)
     features = mdl.feature_columns(table)
-    model = mdl.fit_forest(weighted_training_rows(split), features, num_trees=num_trees)
+    model = mdl.fit_forest(mdl.weighted_training_rows(split, WINDOW_KEYS), features, num_trees=num_trees)
     model.write().overwrite().save(f"{model_dir}/model")
     saved = f"{model_dir}/model"
     _LOADED[(spark.sparkContext.applicationId, saved, _saved_at(spark, saved))] = model
@@ -157,7 +151,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights of the training rows."""
-    return mdl.class_weights(split_windows(risk.compute_risk_windows(spark, data_dir)))
+    return mdl.class_weights_after_split(risk.compute_risk_windows(spark, data_dir))
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +252,34 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = spark.newSession()
     loaded = PipelineModel.read().session(fresh).load(path)
     same = mdl.model_features(loaded) == mdl.model_features(in_memory)
-    before = mdl.score(in_memory, table).select(*WINDOW_KEYS,
-                                                F.col("risk_prob").alias("prob_before"))
-    after = mdl.score(loaded, table).select(*WINDOW_KEYS, F.col("risk_prob").alias("prob_after"))
-    return before.join(after, WINDOW_KEYS).withColumn("same_features", F.lit(same))
+    before = (mdl.score(in_memory, table).withColumnRenamed("risk_prob", "prob_before")
+              .drop("prediction", "risk_class"))
+    return mdl.score(loaded, before).select(
+        *WINDOW_KEYS, "prob_before", F.col("risk_prob").alias("prob_after"), F.lit(same).alias("same_features"))
+
+
+def detections_to_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From stored detector boxes to the risk of every video's latest window, by the forest trained
+    on the exported windows. The linked tracks are stored first, as several steps read them."""
+    tracks = vision.detections_to_tracks(
+        spark, data_dir, job_dir(spark, data_dir, "latest_risk_from_detections"))
+    series = indicators.window_indicators(tracks, read_table(spark, data_dir, "cameras"))
+    table = feat.risk_windows(series, read_table(spark, data_dir, "accidents"))
+    return _latest_scored(saved_model(spark, data_dir), table)
+
+
+def backtest_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on earlier videos, warn on later ones, and report per warning level how many accidents
+    were warned of in time and how many warnings were false."""
+    table = risk.compute_risk_windows(spark, data_dir)
+    features = mdl.feature_columns(table)
+    split = backtest.split_by_start(table, read_table(spark, data_dir, "videos")).checkpoint()
+    test = split.where("is_test")
+    labels = split.where("not is_test").select(mdl.LABEL).distinct().head(2)
+    if len(labels) == 2:
+        model = mdl.fit_forest(mdl.weighted_training_rows(split, WINDOW_KEYS), features)
+        scored = mdl.score(model, test)
+    else:
+        scored = test.withColumn("risk_prob", F.lit(float(labels[0][0]) if labels else 0.0))
+    return backtest.warning_report(scored, read_table(spark, data_dir, "accidents"),
+                                   read_table(spark, data_dir, "cameras"))

@@ -207,9 +207,13 @@ def unmatched_accidents(spark: SparkSession, data_dir: str,
     """Accident reports that label no window (exported or computed from tracks), with the
     reason; the quarantined rows are stored apart from the log."""
     out = out_dir or job_dir(spark, data_dir, "unmatched_accidents")
+    reports = accidents(spark, data_dir)
+    tracks = read_table(spark, data_dir, "tracks").join(
+        reports.select(*SERIES).distinct(), list(SERIES), "left_semi")
+    built = ind.window_indicators(tracks, read_table(spark, data_dir, "cameras"))
     keys = windows(spark, data_dir).select(*SERIES, "window_start_sec").unionByName(
-        ind.compute_timeseries(spark, data_dir).select(*SERIES, "window_start_sec"))
-    result = rep.unmatched_accidents(keys, accidents(spark, data_dir))
+        built.select(*SERIES, "window_start_sec"))
+    result = rep.unmatched_accidents(keys, reports)
     result.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("accident_id", *SERIES, "accident_time_sec", "reason")
 

@@ -1,19 +1,15 @@
-"""Session-level helpers: where jobs keep their tables, and size-checked broadcasts."""
+"""Session-level helpers: where jobs keep their tables."""
 
 from __future__ import annotations
 
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 SHARED_DIR_CONF = "spark.checkpoint.dir"
 """The shared folder the cluster names for checkpoints; job outputs and state live below it."""
 
-BROADCAST_MAX_BYTES = 32 * 1024 * 1024
-"""Largest estimated size of a join side that is broadcast; anything larger is shuffled."""
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session. Jobs that write
@@ -35,18 +31,6 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "roadrisk", digest, *parts])
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (from file sizes and the plan above
-    them), the same statistic Spark's own broadcast decision uses. No job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Return ``df`` marked for broadcast when its estimated size is at most ``max_bytes``,
-    else unchanged so the join falls back to a shuffle."""
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder when the context has none yet."""
     sc = spark.sparkContext

@@ -173,8 +173,8 @@ def write_by_camera(df: DataFrame, path: str, per_video: bool = False,
     file per task. Row-level tables pass ``order_by`` (e.g. the frame number): rows are then
     range-partitioned on ``(camera, video, order_by)``, so a video holding a large share of
     the rows is split over several writer tasks on contiguous ranges instead of landing in
-    one. ``gathered`` says each video's rows already sit in a single task (as the tracker's
-    output does), so no shuffle is needed to write one file per video; sampling for range
+    one. ``gathered`` says each video's rows already sit in one or a few tasks (as the tracker's
+    output does), so no shuffle is needed to write few files per video; sampling for range
     partitioning would also run the expensive upstream plan twice. Camera-only tables are
     not shuffled at all. ``whole`` replaces the table altogether, other partitions included."""
     parts = ["camera_id"]

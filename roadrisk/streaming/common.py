@@ -11,7 +11,7 @@ from roadrisk.operators import trajectories as traj
 from roadrisk.operators import windows as win
 from roadrisk.operators.calibration import usable_calibration
 from roadrisk.plans.indicators import TIMESERIES_COLUMNS
-from roadrisk.session import bounded_broadcast, path_exists
+from roadrisk.session import path_exists
 from roadrisk.sources.schemas import TRACKS
 from roadrisk.sources.tables import (VIDEO_KEY, read_table, table_path, with_video_key,
                                      write_by_camera)
@@ -53,14 +53,14 @@ def series_windows(spark: SparkSession, data_dir: str, staging: str,
     touched series prunes the scan to their folders."""
     keys = with_video_key(series).select("camera_id", VIDEO_KEY)
     staged = (spark.read.schema(STAGED).parquet(staging)
-              .join(bounded_broadcast(keys), ["camera_id", VIDEO_KEY], "left_semi")
+              .join(keys, ["camera_id", VIDEO_KEY], "left_semi")
               .select(*[f.name for f in TRACKS.fields]))
     calibration = usable_calibration(read_table(spark, data_dir, "cameras"))
     kept = traj.rows_in_roi(staged, calibration)
     windows = win.timeseries(kept).select(*TIMESERIES_COLUMNS)
     reach = staged.groupBy(*SERIES).agg(F.max("time_sec").alias("_latest"))
     width = calibration.select("camera_id", "time_window_sec")
-    return (windows.join(reach, list(SERIES)).join(bounded_broadcast(width), "camera_id")
+    return (windows.join(reach, list(SERIES)).join(width, "camera_id")
             .withColumn("closed", (F.col("window_start_sec") + F.col("time_window_sec"))
                         <= F.col("_latest") - F.lit(lateness_sec))
             .drop("_latest", "time_window_sec"))

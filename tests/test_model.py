@@ -94,3 +94,29 @@ def test_one_class_input_is_rejected(spark):
     df = spark.createDataFrame([(0, 1.0)] * 5, "risk_label int, x double")
     with pytest.raises(ValueError):
         mdl.require_two_classes(df)
+
+
+def test_large_labels_are_drawn_and_weighted_up(spark):
+    split = spark.range(5000).selectExpr("id", "int(id % 10 = 0) as risk_label", "id % 5 = 1 as is_test")
+    whole = mdl.weighted_training_rows(split, ["id"]).groupBy("risk_label").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("w"))
+    drawn = mdl.weighted_training_rows(split, ["id"], fit_rows=1000).groupBy("risk_label").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("w"))
+    assert {r.risk_label: r.n for r in whole.collect()} == {0: 3500, 1: 500}
+    got = {r.risk_label: r for r in drawn.collect()}
+    assert got[1].n == 500 and 850 < got[0].n < 1150
+    assert got[0].w == pytest.approx(got[1].w, rel=0.15)
+
+
+def test_weights_follow_from_the_labels(spark, sf01):
+    table = risk.compute_risk_windows(spark, sf01)
+    expected = mdl.class_weights(modeling.split_windows(table)).collect()
+    assert sorted(mdl.class_weights_after_split(table).collect()) == sorted(expected)
+
+
+def test_report_of_the_forest_trained_on_tracks(spark, sf1):
+    report = {r.class_name: r for r in modeling.train_risk_model_from_tracks(spark, sf1).collect()}
+    labels = {r.risk_label: r["count"] for r in risk.compute_track_risk_windows(
+        spark, sf1).groupBy("risk_label").count().collect()}
+    assert [report[str(k)].support for k in (0, 1)] == [math.ceil(0.3 * labels[k]) for k in (0, 1)]
+    assert 0 <= report["accuracy"].precision <= 1
