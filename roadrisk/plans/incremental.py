@@ -52,9 +52,10 @@ def unified_window_table(spark: SparkSession, data_dir: str,
     return current_table(spark, out, UNIFIED, per_video=True)
 
 
-def _latest(spark: SparkSession, log: str, *keys: str) -> DataFrame:
+def _latest(spark: SparkSession, log: str, *keys: str,
+            schema: T.StructType | None = None) -> DataFrame:
     """The last record of each key in an append-only log."""
-    rows = spark.read.parquet(log)
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(log)
     rest = [c for c in rows.columns if c not in keys]
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "at").alias("_r")).select(
         *keys, "_r.*")
@@ -79,20 +80,33 @@ def _commit(series: DataFrame, run: str, log: str) -> None:
 
 
 def _pending_videos(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
-    """Videos never processed, and those delivered again since."""
-    videos = read_table(spark, data_dir, "videos").select(*SERIES, "ingested_at")
+    """Videos whose number of track rows is not the one recorded, and those delivered again since.
+    Tracks count whether or not the videos table knows their video yet."""
+    videos = read_table(spark, data_dir, "videos").groupBy(*SERIES).agg(
+        F.max("ingested_at").alias("ingested_at"))
+    tracks = read_table(spark, data_dir, "tracks").dropna(subset=list(SERIES)).groupBy(*SERIES).agg(
+        F.count("*").alias("track_rows"))
     if not path_exists(spark, log):
-        return videos
-    seen = _latest(spark, log, *SERIES).select(*SERIES, F.col("ingested_at").alias("_seen"))
-    return videos.join(seen, list(SERIES), "left").where(
-        "_seen is null or ingested_at > _seen").drop("_seen")
+        return tracks.join(videos, list(SERIES), "left").select(*SERIES, "ingested_at", "track_rows")
+    now = videos.join(tracks, list(SERIES), "full").select(
+        *SERIES, "ingested_at", F.coalesce("track_rows", F.lit(0)).cast("long").alias("track_rows"))
+    # Records made before track rows were counted have none, so their videos are taken once more.
+    seen = _latest(spark, log, *SERIES, schema=T.StructType(
+        now.schema.fields + [T.StructField("at", T.LongType())])).select(
+        *SERIES, F.struct("ingested_at", "track_rows").alias("_seen"))
+    newer = F.col("ingested_at") > F.col("_seen.ingested_at")
+    appeared = F.col("ingested_at").isNotNull() & F.col("_seen.ingested_at").isNull()
+    changed = ~F.col("track_rows").eqNullSafe(F.col("_seen.track_rows"))
+    return now.join(seen, list(SERIES), "left").where(
+        F.when(F.col("_seen").isNull(), F.col("track_rows") > 0).otherwise(
+            F.coalesce(newer, F.lit(False)) | appeared | changed)).drop("_seen")
 
 
 def incremental_timeseries_refresh(spark: SparkSession, data_dir: str,
                                    out_dir: str | None = None, batch_videos: int | None = None,
                                    max_batches: int | None = None,
                                    commit: bool = True) -> DataFrame:
-    """Process videos that are new or were delivered again, in order of arrival,
+    """Process videos whose tracks are new or changed or that were delivered again, in order of arrival,
     ``batch_videos`` at a time (all of them when None). A batch's windows go to a folder of
     their own; a record per video then makes them current, so a video's rows are replaced at
     once and a run stopped half-way changes nothing. ``max_batches`` stops early (the next run

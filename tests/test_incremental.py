@@ -114,6 +114,20 @@ def test_refresh_takes_a_video_delivered_again(spark, odd_dir, tmp_path, out_dir
     assert rows(second) == rows(first.where(~again))
 
 
+def test_refresh_takes_tracks_stored_after_their_video(spark, odd_dir, tmp_path, out_dir):
+    full = indicators.compute_timeseries(spark, odd_dir)
+    late, unknown = [r.video_path for r in full.select("video_path").distinct().orderBy("video_path").take(2)]
+    tracks = spark.read.parquet(f"{odd_dir}/tracks.parquet").where(F.col("video_path") != late)
+    videos = spark.read.parquet(f"{odd_dir}/videos.parquet").where(F.col("video_path") != unknown)
+    (tmp_path / "before").mkdir(), (tmp_path / "after").mkdir()
+    before = linked(odd_dir, tmp_path / "before", tracks=tracks, videos=videos)
+    first = incremental.incremental_timeseries_refresh(spark, before, out_dir)
+    assert rows(first) == rows(full.where(F.col("video_path") != late).select(*first.columns))
+    after = linked(odd_dir, tmp_path / "after", videos=videos)
+    second = incremental.incremental_timeseries_refresh(spark, after, out_dir, batch_videos=3)
+    assert rows(second) == rows(full.select(*second.columns))
+
+
 def test_relabelling_takes_windows_added_later(spark, odd_dir, tmp_path, out_dir):
     table = spark.read.parquet(f"{odd_dir}/window_indicators.parquet")
     data = linked(odd_dir, tmp_path, window_indicators=table.where("window_start_sec < 600"))
