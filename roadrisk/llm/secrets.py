@@ -34,6 +34,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_RANDOM_CHARS)
 
+_PIECE = re.compile(r"[/=_-]+|[^/=_-]+")
+
 # Digests (MD5, SHA-1 and SHA-2 in hex), UUIDs and plain numbers are random but no secrets.
 _HARMLESS = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
@@ -58,6 +60,43 @@ def _random(value: str, encoding, max_ratio: float) -> bool:
     return kinds > 1 and len(value) / len(encoding.encode_ordinary(value)) < max_ratio
 
 
+def _random_parts(value: str, encoding, max_ratio: float) -> list[tuple[int, int]]:
+    """Places of random strings in a run of letters, digits and ``+/_=-``.
+
+    Words joined to a random string hide it, so runs of neighbouring parts between ``/``, ``=``, ``_``
+    and ``-`` count on their own. Each part weighs as many characters as its tokens would allow, less
+    those it has: the heaviest run of enough characters is taken, then those on either side of it.
+    Numbers and separators are in all kinds of paths and dates and weigh nothing.
+    """
+    if _HARMLESS.fullmatch(value):
+        return []
+    starts, total, sums = [], 0.0, [0.0]
+    for m in _PIECE.finditer(value):
+        starts.append(m.start())
+        if not m[0].isdigit() and m[0][0] not in "/=_-":
+            total += max_ratio * len(encoding.encode_ordinary(m[0])) - len(m[0])
+        sums.append(total)
+    starts.append(len(value))
+    found, todo = [], [(0, len(starts) - 1)]
+    while todo:
+        first, last = todo.pop()
+        best, low, behind = (0.0, 0, 0), first, first
+        for end in range(first + 1, last + 1):
+            while behind < end and starts[end] - starts[behind] >= MIN_RANDOM_CHARS:
+                # Of equal sums the later start is taken, which leaves separators out.
+                low, behind = (behind if sums[behind] <= sums[low] else low), behind + 1
+            if behind > first and sums[end] - sums[low] > best[0]:
+                best = sums[end] - sums[low], low, end
+        if best[0]:
+            _, low, end = best
+            if _random(value[starts[low]:starts[end]], encoding, max_ratio):
+                found.append((starts[low], starts[end]))
+            todo += [(first, low), (end, last)]
+    if not found and _random(value, encoding, max_ratio):
+        return [(0, len(value))]
+    return sorted(found)
+
+
 def find_secrets(text: str, encoding, max_ratio: float = MAX_CHARS_PER_TOKEN
                  ) -> list[tuple[int, int, int]]:
     """All spans of a text as ``(start, kind, end)`` in order, ``kind`` an index of ``KINDS``.
@@ -73,8 +112,9 @@ def find_secrets(text: str, encoding, max_ratio: float = MAX_CHARS_PER_TOKEN
         while at < base and found[at][0] < m.end():
             covered = max(covered, found[at][2])
             at += 1
-        if covered <= m.start() and _random(m[0], encoding, max_ratio):
-            found.append((m.start(), 3, m.end()))
+        if covered <= m.start():
+            found += [(m.start() + start, 3, m.start() + end)
+                      for start, end in _random_parts(m[0], encoding, max_ratio)]
     return sorted(found)
 
 
