@@ -28,7 +28,9 @@ TRAINING_DOCUMENTS = 400
 """Most documents that a model learns from, drawn at random from those of its language."""
 CALIBRATION_DOCUMENTS = 400
 """Most further documents that set the bits per character beyond which a text is rejected."""
-SLACK_BITS = 1.0
+LIMIT_QUANTILE = 0.99
+SLACK_BITS = 0.5
+"""A text is rejected when it needs this much more than nearly all calibration texts of its language."""
 MIN_REJECTED_LETTERS = 100
 """Shorter texts vary too much to be rejected for their bits."""
 
@@ -188,8 +190,9 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """Models of all languages that label a text with a letter, and each one's rejection limit.
 
     Up to ``TRAINING_DOCUMENTS`` and ``CALIBRATION_DOCUMENTS`` whole texts per language are drawn by a
-    hash of ``key_col``. The limit is the most bits per character that a calibration text needs,
-    plus ``SLACK_BITS``; with nothing to calibrate on, nothing is rejected.
+    hash of ``key_col``. The limit is the ``LIMIT_QUANTILE`` of the bits per character that calibration
+    texts need, plus ``SLACK_BITS``. Texts that another language's model fits better do not count, as
+    their label is likely wrong. With nothing to calibrate on, nothing is rejected.
     """
     usable = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                          F.xxhash64(key_col).alias("draw")).filter(
@@ -203,28 +206,50 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     drawn = stage(usable.join(F.broadcast(counts), "lang").filter(likely).withColumn("rank", rank)
                   .filter(F.col("rank") <= wanted).select("lang", "text", "rank"))
 
+    every = wanted // CALIBRATION_DOCUMENTS
+
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("rank")
-        held = rows["rank"] % (wanted // CALIBRATION_DOCUMENTS) == 0
+        held = rows["rank"] % every == 0
         words = [run.lower() for text in rows["text"][~held] for run in _LETTERS.findall(text)]
-        if not words:
-            held[:] = False
+        apart = bool(words)
+        if not apart:
             words = [run.lower() for text in rows["text"] for run in _LETTERS.findall(text)]
         model = CharacterModel.learn(words)
-        bits, letters = Identifier({"": model}).measure(rows["text"][held].tolist())
-        long = bits[letters >= MIN_REJECTED_LETTERS, 0]
         return pd.DataFrame([{
-            "lang": rows["lang"].iloc[0], "limit": float(long.max() + SLACK_BITS) if len(long) else np.inf,
+            "lang": rows["lang"].iloc[0], "apart": apart,
             "grams": model.grams.tobytes(), "logs": model.logs.tobytes(),
             "contexts": model.contexts.tobytes(), "weights": model.weights.tobytes()}])
 
     rows = drawn.groupBy("lang").applyInPandas(
-        learn, "lang string, limit double, grams binary, logs binary, contexts binary, weights binary"
+        learn, "lang string, apart boolean, grams binary, logs binary, contexts binary, weights binary"
     ).collect()
-    return ({r["lang"]: CharacterModel(np.frombuffer(r["grams"], np.uint64), np.frombuffer(r["logs"], np.float32),
-                                       np.frombuffer(r["contexts"], np.uint64),
-                                       np.frombuffer(r["weights"], np.float32)) for r in rows},
-            {r["lang"]: r["limit"] for r in rows})
+    models = {r["lang"]: CharacterModel(
+        np.frombuffer(r["grams"], np.uint64), np.frombuffer(r["logs"], np.float32),
+        np.frombuffer(r["contexts"], np.uint64), np.frombuffer(r["weights"], np.float32)) for r in rows}
+    limits = dict.fromkeys(models, np.inf)
+    if models:
+        held = drawn.filter(F.col("rank") % every == 0).select("lang", "text")
+        limits |= _limits(held, Identifier(models))
+    return models, {r["lang"]: limits[r["lang"]] if r["apart"] else np.inf for r in rows}
+
+
+def _limits(held: DataFrame, identifier: Identifier) -> dict[str, float]:
+    """Rejection limits by calibration texts that the model of their label fits best."""
+    shared = held.sparkSession.sparkContext.broadcast(identifier)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch.column(0).to_pylist()
+            bits, letters = shared.value.measure(batch.column(1).to_pylist())
+            own = [(lang, float(row.min())) for lang, row, n in zip(langs, bits, letters)
+                   if n >= MIN_REJECTED_LETTERS and shared.value.languages[int(row.argmin())] == lang]
+            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in own], pa.string()),
+                                              pa.array([x for _, x in own], pa.float64())], ["lang", "bits"])
+
+    rows = held.mapInArrow(measure, "lang string, bits double").groupBy("lang").agg(
+        F.percentile("bits", F.lit(LIMIT_QUANTILE)).alias("bits")).collect()
+    return {r["lang"]: r["bits"] + SLACK_BITS for r in rows}
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, text_col: str = "text",

@@ -26,6 +26,19 @@ def test_languages_are_told_apart_and_strangers_rejected(documents):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_odd_labelled_texts_do_not_switch_rejection_off(documents):
+    rng = random.Random(5)
+    # Three languages in the same letters, made up for the test; the third is never taught.
+    three = ["kal", "omi", "tul", "ami"]
+    texts = [speech(rng, (ONE, TWO)[k % 2], 80) for k in range(400)]
+    langs = ["one", "two"] * 200
+    odd = [speech(rng, TWO, 80), "".join(rng.choices("kalomitu ", k=600))]
+    taught = documents(texts + odd, langs + ["one", "one"])
+    docs = documents([speech(rng, three, 80) for _ in range(20)] + [speech(rng, ONE, 80) for _ in range(20)])
+    got = {r.doc_id: r.lang_rejected for r in language.identify_languages(docs, taught).collect()}
+    assert all(got[k] for k in range(20)) and not any(got[k] for k in range(20, 40))
+
+
 def test_nothing_to_learn_from(documents):
     docs = documents(["some text", None])
     got = sorted(language.identify_languages(docs, docs).collect())
