@@ -131,8 +131,8 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     Adds to the rows of ``docs`` (without the text) the measures of ``text_measures``,
     ``base_failed`` (under ten words, or over a fifth of the words in repeated stretches),
     ``class_distance``, ``word_distance`` and ``kept``. A language's histograms are the mean over all
-    its documents that pass the base rules; documents without a language are compared with
-    the mean over all languages. A distance is null when there is nothing to compare with, or,
+    its documents that pass the base rules. Documents without a language are compared with every
+    language and judged by the nearest; if no document has one, by the mean over all. A distance is null when there is nothing to compare with, or,
     for words, when the text has fewer than 50; such a distance never drops a document.
     An empty table gives an empty table. Columns of ``docs`` named like a new one are replaced.
     """
@@ -155,15 +155,29 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     sums = [summed("class_shares", 6), summed("word_shares", len(common_words) + 1)]
     by_language = stage(rows.filter("not base_failed").groupBy("of")
                         .agg(F.count("*").alias("documents"), *sums))
-    overall = by_language.agg(F.sum("documents").alias("documents"), *sums).select(
-        F.lit(None).cast(rows.schema["of"].dataType).alias("of"), "*")
-    usual = by_language.filter("of is not null").unionByName(overall).select(
+    usual = by_language.filter("of is not null").select(
         F.col("of").alias("usual_of"), mean("class_shares"), mean("word_shares"))
-    judged = rows.join(usual, F.col("of").eqNullSafe(F.col("usual_of")), "left").select(
-        "row.*", *new[:8],
-        jensen_shannon(F.col("class_shares"), F.col("usual_class_shares")).alias("class_distance"),
-        F.when(F.col("n_words") >= MIN_JUDGED_WORDS, jensen_shannon(
-            F.col("word_shares"), F.col("usual_word_shares"))).alias("word_distance"))
+    overall = by_language.agg(F.sum("documents").alias("documents"), *sums).select(
+        F.struct(mean("class_shares"), mean("word_shares")).alias("overall"))
+    # One row with a few numbers for each language.
+    every = usual.agg(F.collect_list(F.struct("usual_class_shares", "usual_word_shares")).alias("every")
+                      ).crossJoin(overall).select(
+        F.when(F.size("every") > 0, F.col("every")).otherwise(F.array("overall")).alias("every"))
+
+    def distances(usual_classes: Column, usual_words: Column) -> Column:
+        classes = jensen_shannon(F.col("class_shares"), usual_classes).alias("classes")
+        return F.struct(classes, F.when(F.col("n_words") >= MIN_JUDGED_WORDS, jensen_shannon(
+            F.col("word_shares"), usual_words)).alias("words"))
+
+    nearest = F.array_min(F.transform(
+        F.transform("every", lambda u: distances(u["usual_class_shares"], u["usual_word_shares"])),
+        lambda d: F.struct((d["classes"] + F.coalesce(d["words"], F.lit(0.0))).alias("sum"), d.alias("d"))))["d"]
+    labelled = rows.filter("of is not null").join(usual, F.col("of") == F.col("usual_of"), "left").withColumn(
+        "distances", distances(F.col("usual_class_shares"), F.col("usual_word_shares")))
+    others = rows.filter("of is null").crossJoin(F.broadcast(every)).withColumn("distances", nearest)
+    judged = reduce(DataFrame.unionAll, [x.select(
+        "row.*", *new[:8], F.col("distances.classes").alias("class_distance"),
+        F.col("distances.words").alias("word_distance")) for x in (labelled, others)])
 
     def near(distance: str, limit: tuple[float, float]) -> Column:
         most = limit[0] + limit[1] / F.sqrt(F.greatest("n_words", F.lit(1)))

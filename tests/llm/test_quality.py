@@ -51,3 +51,15 @@ def test_noise_is_dropped_and_running_text_kept(documents):
            quality.judge_quality(documents(good + noise, ["en"] * 42 + [None])).collect()}
     assert all(got[k] for k in range(40)) and not any(got[k] for k in range(40, 43))
     assert not quality.judge_quality(documents([])).collect()
+
+
+def test_documents_without_a_language_are_judged_by_the_nearest(documents):
+    rng = random.Random(6)
+    speech = {"en": "the of and to in house river walks green letter never morning".split(),
+              "de": "der und nicht ein mit Haus Fluss geht Wald Brief niemals Morgen".split(),
+              "es": "el los por con una casa lago camina verde carta nunca tarde".split()}
+    texts = [" ".join(rng.choices(words, k=300)) for words in speech.values() for _ in range(21)]
+    langs = [lang if k else None for lang in speech for k in range(21)]
+    noise = "## ".join(rng.choices(speech["en"], k=300))
+    got = {r.doc_id: r.kept for r in quality.judge_quality(documents([*texts, noise], [*langs, None])).collect()}
+    assert all(got[k] for k in range(63)) and not got[63]
