@@ -13,6 +13,9 @@ the job that applies it to the stored tables of a folder:
 - ``quality``        documents that do not look like their language
 - ``secrets``        credentials and random strings
 - ``language``       language identification by character models
+- ``middles``        documents rearranged for filling in a missing middle
+- ``open_windows``   documents packed as they are read
+- ``repeats``        documents that repeat themselves
 
 ``staging`` and ``components`` are shared by them.
 """
