@@ -12,12 +12,16 @@ one task packs alone.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +38,25 @@ size, so large groups waste less."""
 CACHED_WORDS = 1_000_000
 """Words whose ids a worker keeps, about 150 MB; beyond that it starts anew."""
 
-_MARK = "\x00"
+_PLAIN = re.compile(r"[\t\n\r\x20-\x7E\u00C0-\u024F]*")
+"""Texts of these characters are in normal form, so lower case is all that the vocabulary asks for."""
+
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_WORD_END = "</w>"
+_END = b"\xff"
+"""Stands for the end of a word; this byte is in no UTF-8 text."""
+
+
+def _word_ranks(path: str) -> dict[bytes, int]:
+    """Tokens of a vocabulary file as bytes, with their ids, which tell which pair is joined first.
+    The file writes bytes that are no visible Latin-1 character as those from number 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    return {bytes(map(byte.__getitem__, token.removesuffix(_WORD_END))) + _END * token.endswith(_WORD_END): number
+            for token, number in vocabulary.items()}
 
 
 class WordTokenizer:
@@ -45,30 +67,26 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._mark = self._ids([_MARK])[0][0]
+        # Joins the bytes of one word much faster; it knows neither normal forms nor where words end.
+        self._joined = tiktoken.Encoding(os.path.basename(path), pat_str=".", mergeable_ranks=_word_ranks(path),
+                                         special_tokens={})._core_bpe.encode_single_piece
         self._limit = cached_words
         self._known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [x.ids for x in found]
-
     def _learn(self, words: list[str]) -> None:
-        """Tokenise new words, many in one text with marks between them."""
-        odd = [w for w in words if _MARK in w]
-        for word, ids in zip(odd, self._ids(odd)):
-            self._known[word] = np.array(ids, "<u4").tobytes()
-        plain = [w for w in words if _MARK not in w]
-        for k in range(0, len(plain), 1000):
-            some = plain[k:k + 1000]
-            ids = np.array(self._ids([f" {_MARK} ".join(some)])[0], "<u4")
-            data, start = ids.tobytes(), 0
-            for word, end in zip(some, [*np.flatnonzero(ids == self._mark).tolist(), len(ids)]):
-                self._known[word] = data[4 * start:4 * end]
-                start = end + 1
+        odd = []
+        for word in words:
+            if _PLAIN.fullmatch(word) and "<|" not in word:
+                self._known[word] = array("I", [number for part in _PARTS.findall(word.lower())
+                                                for number in self._joined(part.encode() + _END)]).tobytes()
+            else:
+                odd.append(word)
+        for word, found in zip(odd, self._tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
+            self._known[word] = array("I", found.ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""

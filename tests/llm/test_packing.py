@@ -27,6 +27,17 @@ def test_ids_equal_those_of_whole_texts(vocabulary):
                     == whole.encode(text, add_special_tokens=False).ids)
 
 
+def test_ids_of_random_words(vocabulary):
+    rng = random.Random(6)
+    letters = ["abcdefghijklmnopqrstuvwxyz", "etaoinshrdlu" * 3 + "ETAOIN", "aeiouéèüößñÇĞİſǅ", "'srtvemld .,!?$<|>\n",
+               "".join(map(chr, range(1, 0x260)))]
+    words = ["".join(rng.choices(rng.choice(letters), k=rng.randrange(1, 20))) for _ in range(60_000)]
+    words += list(map(chr, range(1, 0x400))) + ["<|endoftext|>", "a<|startoftext|>b"]
+    whole, own = Tokenizer.from_file(vocabulary), packing.WordTokenizer(vocabulary)
+    for word, found in zip(words, whole.encode_batch_fast(words, add_special_tokens=False)):
+        assert np.frombuffer(own.encode(word), "<u4").tolist() == found.ids, word
+
+
 @pytest.mark.parametrize("group_pieces", [4, 50_000])
 def test_sequences_give_back_every_document(documents, vocabulary, group_pieces):
     docs = documents(ODD + ["same text"] * 5).selectExpr("*", "1 as piece", "2 as sequence_id")
