@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: the track stream, staging and window closing."""
+"""Shared pieces of the streaming jobs: the track stream, its state and window closing."""
 
 from __future__ import annotations
 
@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadrisk import SERIES
-from roadrisk.operators import trajectories as traj
-from roadrisk.operators import windows as win
 from roadrisk.operators.calibration import usable_calibration
+from roadrisk.operators.partial import PARTS, chunk_parts, merge_parts, with_chunk
 from roadrisk.plans.indicators import TIMESERIES_COLUMNS
-from roadrisk.session import path_exists
+from roadrisk.session import is_folder, path_exists
 from roadrisk.sources.schemas import TRACKS
 from roadrisk.sources.tables import (VIDEO_KEY, read_table, table_path, with_video_key,
                                      write_by_camera)
@@ -19,7 +18,6 @@ from roadrisk.sources.tables import (VIDEO_KEY, read_table, table_path, with_vid
 LATENESS_SEC = 120.0
 """How far behind a video's latest observed time a window must end to count as closed."""
 
-
 FILES_PER_BATCH = 16
 """Most new files that one micro-batch takes."""
 
@@ -28,37 +26,45 @@ def track_stream(spark: SparkSession, data_dir: str,
                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The stored tracks table read as a stream of files, with the tracks schema. The table may
     be one file or a folder, with partition folders or without. A pattern that only fits its
-    own name stands for the path, since a plain path must be a folder."""
+    own name stands for the path of a file, since a plain path must be a folder."""
     path = table_path(data_dir, "tracks")
-    return (spark.readStream.schema(TRACKS).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{path[:-1]}[{path[-1]}]"))
+    stream = spark.readStream.schema(TRACKS).option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
+
 
+STAGED = T.StructType([*TRACKS.fields, T.StructField("batch", T.LongType()), T.StructField(VIDEO_KEY, T.LongType()),
+                       T.StructField("chunk", T.LongType())])
+CHUNK_KEY = ["camera_id", VIDEO_KEY, "chunk"]
 
-STAGED = T.StructType(TRACKS.fields + [T.StructField("batch", T.LongType()),
-                                        T.StructField(VIDEO_KEY, T.LongType())])
 
+def _write_chunks(df: DataFrame, path: str) -> None:
+    """Write rows by camera, video and chunk, replacing the chunks that ``df`` holds and no others."""
+    (with_video_key(df).repartition(*CHUNK_KEY).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*CHUNK_KEY).parquet(path))
 
-def stage(batch: DataFrame, batch_id: int, staging: str) -> DataFrame:
-    """Write one micro-batch under its id, partitioned by camera and video (a replayed batch
-    overwrites its own folder), and return the series it touches."""
-    (with_video_key(batch).repartition("camera_id", VIDEO_KEY).write.mode("overwrite")
-     .partitionBy("camera_id", VIDEO_KEY).parquet(f"{staging}/batch={batch_id}"))
+
+def take_batch(spark: SparkSession, data_dir: str, batch: DataFrame, batch_id: int, state: str) -> DataFrame:
+    """Store the rows of a micro-batch and sum up the chunks that they touch anew. Chunks are
+    computed from stored rows, so a batch that is replayed changes nothing. Returns the series touched."""
+    tracks = with_chunk(batch)
+    _write_chunks(tracks, f"{state}/rows/batch={batch_id}")
+    touched = with_video_key(tracks).select(*CHUNK_KEY).distinct()
+    rows = spark.read.schema(STAGED).parquet(f"{state}/rows").join(touched, CHUNK_KEY, "left_semi")
+    calibration = usable_calibration(read_table(spark, data_dir, "cameras"))
+    _write_chunks(chunk_parts(rows.drop(VIDEO_KEY, "batch"), calibration), f"{state}/parts")
     return batch.select(*SERIES).distinct()
 
 
-def series_windows(spark: SparkSession, data_dir: str, staging: str,
-                   series: DataFrame, lateness_sec: float = LATENESS_SEC) -> DataFrame:
-    """Window indicators of the given series over everything staged so far, with
-    ``closed``. The staged rows are partitioned by camera and video, and the join with the
-    touched series prunes the scan to their folders."""
+def series_windows(spark: SparkSession, data_dir: str, state: str, series: DataFrame,
+                   lateness_sec: float = LATENESS_SEC) -> DataFrame:
+    """Window indicators of the given series over everything taken so far, with ``closed``. Only the
+    sums of their chunks are read, which are stored by camera and video."""
     keys = with_video_key(series).select("camera_id", VIDEO_KEY)
-    staged = (spark.read.schema(STAGED).parquet(staging)
-              .join(keys, ["camera_id", VIDEO_KEY], "left_semi")
-              .select(*[f.name for f in TRACKS.fields]))
+    parts = (spark.read.schema(T.StructType([*PARTS.fields, T.StructField(VIDEO_KEY, T.LongType())]))
+             .parquet(f"{state}/parts").join(keys, ["camera_id", VIDEO_KEY], "left_semi"))
     calibration = usable_calibration(read_table(spark, data_dir, "cameras"))
-    kept = traj.rows_in_roi(staged, calibration)
-    windows = win.timeseries(kept).select(*TIMESERIES_COLUMNS)
-    reach = staged.groupBy(*SERIES).agg(F.max("time_sec").alias("_latest"))
+    windows = merge_parts(parts, calibration).select(*TIMESERIES_COLUMNS)
+    reach = parts.groupBy(*SERIES).agg(F.max("latest_sec").alias("_latest"))
     width = calibration.select("camera_id", "time_window_sec")
     return (windows.join(reach, list(SERIES)).join(width, "camera_id")
             .withColumn("closed", (F.col("window_start_sec") + F.col("time_window_sec"))
@@ -68,7 +74,7 @@ def series_windows(spark: SparkSession, data_dir: str, staging: str,
 
 def replace_series(df: DataFrame, path: str) -> None:
     """Replace the touched series' partitions of a stored table. The rows are computed from
-    the staged input, never from the table being replaced, so they are written directly."""
+    stored sums, never from the table being replaced, so they are written directly."""
     write_by_camera(df, path, per_video=True)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from roadrisk.plans.indicators import TIMESERIES_COLUMNS
 from roadrisk.session import job_dir, path_exists
 from roadrisk.sources.schemas import TIMESERIES
-from roadrisk.streaming.common import (FILES_PER_BATCH, LATENESS_SEC, emit_closed, replace_series, series_windows, stage,
-                                       track_stream)
+from roadrisk.streaming.common import (FILES_PER_BATCH, LATENESS_SEC, emit_closed, replace_series, series_windows,
+                                       take_batch, track_stream)
 
 STORED = T.StructType(TIMESERIES.fields + [T.StructField("closed", T.BooleanType()),
                                            T.StructField("video_key", T.LongType())])
@@ -29,11 +29,11 @@ def stream_window_indicators(spark: SparkSession, data_dir: str,
     makes a restarted query resume after the last committed batch. Returns all windows as
     they stand."""
     out = out_dir or job_dir(spark, data_dir, "stream_window_indicators")
-    staging, table, log = f"{out}/staged", f"{out}/windows", f"{out}/emitted"
+    state, table, log = f"{out}/state", f"{out}/windows", f"{out}/emitted"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        touched = stage(batch, batch_id, staging)
-        replace_series(series_windows(spark, data_dir, staging, touched, lateness_sec), table)
+        touched = take_batch(spark, data_dir, batch, batch_id, state)
+        replace_series(series_windows(spark, data_dir, state, touched, lateness_sec), table)
         emit_closed(spark, table, log, STORED, KEYS, touched)
 
     query = (track_stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(each)
