@@ -64,6 +64,12 @@ def usable_calibration(cameras: DataFrame) -> DataFrame:
     return flat.where(ok).select(*CALIBRATION_COLUMNS)
 
 
+def latest_cameras(cameras: DataFrame) -> DataFrame:
+    """The last calibrated row of each camera; a row without a date counts as the earliest."""
+    date = F.struct(F.col("calibrated_at").isNotNull(), "calibrated_at")
+    return cameras.groupBy("camera_id").agg(F.max_by(F.struct(*cameras.columns), date).alias("_c")).select("_c.*")
+
+
 def rejected_cameras(cameras: DataFrame) -> DataFrame:
     """Cameras that cannot be used, with the reason."""
     return validate_cameras(cameras).where(~F.col("valid")).select("camera_id", "reason")

@@ -20,6 +20,8 @@ REFERENCE_FRAGMENTS = {
     "stopped_vehicle_windows": [PAIRS_PREFIX],
     "incremental_timeseries_refresh": [PAIRS_PREFIX],
     "stream_window_indicators": [PAIRS_PREFIX],
+    "window_snapshots": [PAIRS_PREFIX],
+    "reprocess_late_calibration": [PAIRS_PREFIX, "_track_windows", "_risk_windows"],
     "track_summary": [PAIRS_PREFIX],
     "validate_camera_config": [],
     "timeseries_to_risk_windows": ["_exported_windows", "_risk_windows"],

@@ -49,3 +49,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadrisk import SERIES
+from roadrisk.session import delete_folder, path_exists
 from roadrisk.sources.schemas import TABLES
 
 VIDEO_KEY = "video_key"
@@ -208,16 +210,28 @@ def read_by_camera(spark: SparkSession, path: str, schema: T.StructType,
         *[f.name for f in schema.fields])
 
 
+KEPT_RUNS = 2
+"""Stored versions of a table that stay: the current one, and the one that running readers may use."""
+
+_WRITTEN: dict[str, list[str]] = {}
+"""Versions that this process wrote and still keeps, by table."""
+
+
 def replace_table(df: DataFrame, path: str, **layout) -> None:
     """Store ``df`` as the whole content of the table at ``path``, laid out like
     ``write_by_camera``. The rows go to a folder of their own, and a small record then makes
     that folder the current one: readers see the old table or the new one, never a mixture,
-    and nothing of an earlier run stays visible. Folders of earlier runs are kept; they can
-    be removed by hand once no reader uses them."""
-    run = uuid.uuid4().hex
+    and nothing of an earlier run stays visible. The version before stays for those who still
+    read it. Older ones that this process wrote are deleted, so reruns don't fill the disk; those
+    of other processes can be removed by hand."""
+    spark, run = df.sparkSession, uuid.uuid4().hex
     write_by_camera(df, f"{path}/runs/{run}", **layout)
-    df.sparkSession.createDataFrame([(run, time.time_ns())], "run string, at long").coalesce(
+    spark.createDataFrame([(run, time.time_ns())], "run string, at long").coalesce(
         1).write.mode("append").parquet(f"{path}/current")
+    written = _WRITTEN.setdefault(path, [])
+    written.append(run)
+    while len(written) > KEPT_RUNS:
+        delete_folder(spark, f"{path}/runs/{written.pop(0)}")
 
 
 def current_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -225,3 +239,32 @@ def current_table(spark: SparkSession, path: str, schema: T.StructType,
     """Read the rows that the last ``replace_table`` stored at ``path``."""
     run = spark.read.parquet(f"{path}/current").agg(F.max_by("run", "at")).head()[0]
     return read_by_camera(spark, f"{path}/runs/{run}", schema, per_video)
+
+
+def store_tracks(tracks: DataFrame, data_dir: str) -> None:
+    """Store the tracks of whole videos in the tracks table of ``data_dir``, replacing what it holds of
+    them. The table is laid out by camera and video, and a list beside it tells how many rows each video
+    has, so jobs find new and changed videos without reading tracks."""
+    write_by_camera(tracks, table_path(data_dir, "tracks"), per_video=True, order_by=["frame_idx"])
+    tracks.groupBy(*SERIES).agg(F.count("*").alias("track_rows")).withColumn(
+        "at", F.lit(time.time_ns())).write.mode("append").parquet(table_path(data_dir, "track_rows"))
+
+
+def track_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``track_rows``, the number of stored track rows, per series: from the list that ``store_tracks``
+    keeps, else counted."""
+    listed = table_path(data_dir, "track_rows")
+    if path_exists(spark, listed):
+        return spark.read.parquet(listed).groupBy(*SERIES).agg(F.max_by("track_rows", "at").alias("track_rows"))
+    return read_table(spark, data_dir, "tracks").dropna(subset=list(SERIES)).groupBy(*SERIES).agg(
+        F.count("*").alias("track_rows"))
+
+
+def tracks_of(spark: SparkSession, data_dir: str, series: DataFrame) -> DataFrame:
+    """Track rows of the given series. Of a table that ``store_tracks`` wrote, only their folders are read."""
+    if not path_exists(spark, table_path(data_dir, "track_rows")):
+        return read_table(spark, data_dir, "tracks").join(series.select(*SERIES), list(SERIES), "left_semi")
+    schema = T.StructType([*TABLES["tracks"].fields, T.StructField(VIDEO_KEY, T.LongType())])
+    folders = with_video_key(series).select("camera_id", VIDEO_KEY)
+    return (spark.read.schema(schema).parquet(table_path(data_dir, "tracks"))
+            .join(folders, ["camera_id", VIDEO_KEY], "left_semi").drop(VIDEO_KEY))

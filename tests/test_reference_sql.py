@@ -32,6 +32,8 @@ JOBS = {
     "unified_window_table": incremental.unified_window_table,
     "incremental_timeseries_refresh": incremental.incremental_timeseries_refresh,
     "relabel_on_late_accidents": incremental.relabel_on_late_accidents,
+    "reprocess_late_calibration": incremental.reprocess_late_calibration,
+    "window_snapshots": incremental.window_snapshots,
     "stream_window_indicators": live_indicators.stream_window_indicators,
 }
 
