@@ -21,6 +21,10 @@ REFERENCE_FRAGMENTS = {
     "incremental_timeseries_refresh": [PAIRS_PREFIX],
     "stream_window_indicators": [PAIRS_PREFIX],
     "window_snapshots": [PAIRS_PREFIX],
+    "frame_road_coverage": [PAIRS_PREFIX],
+    "near_misses": [PAIRS_PREFIX],
+    "join_split_tracks": [],
+    "merge_accident_reports": [],
     "reprocess_late_calibration": [PAIRS_PREFIX, "_track_windows", "_risk_windows"],
     "track_summary": [PAIRS_PREFIX],
     "validate_camera_config": [],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk import SERIES
 from roadrisk.operators import calibration as cal
+from roadrisk.operators import conflicts
 from roadrisk.operators import trajectories as traj
 from roadrisk.operators import windows as win
 from roadrisk.session import job_dir
@@ -47,6 +48,16 @@ def frame_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return win.frame_occupancy(kept_rows(spark, data_dir)).drop("time_window_sec")
 
 
+def frame_road_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the road that vehicles really cover, per frame: overlaps once, nothing outside the ROI."""
+    return conflicts.road_coverage(kept_rows(spark, data_dir))
+
+
+def near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of vehicles that came within 1.5 seconds of colliding."""
+    return conflicts.near_misses(kept_rows(spark, data_dir))
+
+
 def wrong_way_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks crossing the counting line against the counted direction."""
     return traj.wrong_way_tracks(kept_rows(spark, data_dir))

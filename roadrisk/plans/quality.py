@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.operators import stats
+from roadrisk import SERIES
+from roadrisk.operators import joining, stats
 from roadrisk.operators import tracks as trk
 from roadrisk.operators import windows as win
 from roadrisk.operators import trajectories as traj
@@ -13,7 +14,7 @@ from roadrisk.operators.calibration import usable_calibration
 from roadrisk.plans.indicators import kept_rows
 from roadrisk.session import job_dir
 from roadrisk.sources import ingest
-from roadrisk.sources.tables import parse_calibration, read_table
+from roadrisk.sources.tables import parse_calibration, read_table, replace_table
 
 
 def ingest_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,3 +86,22 @@ def distinct_vehicles_per_camera_day(spark: SparkSession, data_dir: str) -> Data
     """Distinct vehicles per camera and calendar day."""
     return stats.vehicles_per_camera_day(read_table(spark, data_dir, "tracks"),
                                          read_table(spark, data_dir, "videos"))
+
+
+def join_split_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Join the tracks of vehicles whose id changed on the way. Stores the tracks table anew, in its own
+    layout, with the vehicle's id as track id. Returns the vehicle and place in its chain of every track."""
+    out = out_dir or job_dir(spark, data_dir, "join_split_tracks")
+    tracks = read_table(spark, data_dir, "tracks").distinct()
+    joining.joined_tracks(tracks).write.mode("overwrite").parquet(f"{out}/vehicles")
+    vehicles = spark.read.parquet(f"{out}/vehicles")
+    keys = [*SERIES, "track_id"]
+    renamed = tracks.join(vehicles.select(*keys, "vehicle_id"), keys).withColumn(
+        "track_id", F.col("vehicle_id")).select(*tracks.columns)
+    replace_table(renamed, f"{out}/tracks", per_video=True, order_by=["frame_idx"])
+    return vehicles
+
+
+def merge_accident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents, each once, from a log that may hold several reports of one."""
+    return joining.merged_accidents(read_table(spark, data_dir, "accidents"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadrisk import SERIES
+from roadrisk.operators import changes
 from roadrisk.operators import features as feat
 from roadrisk.operators import labels as lab
 from roadrisk.operators import reports as rep
@@ -116,6 +117,11 @@ def sharp_change_windows(spark: SparkSession, data_dir: str, speed_kmh: float =
     return feat.sharp_changes(compute_risk_windows(spark, data_dir), speed_kmh, flow)
 
 
+def lasting_speed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When traffic of a video became slower or faster for good, not just for one window."""
+    return changes.lasting_speed_changes(windows(spark, data_dir))
+
+
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, feature count and names, and positive rows of the training table."""
     table = compute_risk_windows(spark, data_dir)

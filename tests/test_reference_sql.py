@@ -13,7 +13,7 @@ from tests.compare import assert_same, duck
 JOBS = {
     **{n: getattr(indicators, n) for n in [
         "tracks_to_timeseries", "validate_camera_config", "tracks_in_roi", "line_crossings",
-        "instant_speeds", "frame_occupancy", "wrong_way_tracks",
+        "instant_speeds", "frame_occupancy", "wrong_way_tracks", "frame_road_coverage", "near_misses",
         "window_flow_speed_occupancy_parts", "stopped_vehicle_windows"]},
     **{n: getattr(risk, n) for n in [
         "timeseries_to_risk_windows", "tracks_to_risk_windows", "sharp_change_windows",
@@ -24,7 +24,8 @@ JOBS = {
         "unmatched_accidents", "risk_windows_csv_roundtrip", "risk_windows_preview"]},
     **{n: getattr(quality, n) for n in [
         "dedupe_tracks", "track_summary", "track_quality_report", "ingest_tracks",
-        "ingest_detections", "ingest_accident_log", "distinct_vehicles_per_camera_day"]},
+        "ingest_detections", "ingest_accident_log", "distinct_vehicles_per_camera_day",
+        "join_split_tracks", "merge_accident_reports"]},
     **{n: getattr(vision, n) for n in [
         "vehicle_detections", "detection_boxes", "frame_clock", "frame_detection_counts",
         "video_frame_inventory"]},
