@@ -13,15 +13,20 @@ LEVELS = {"Medium": 0.4, "High": 0.8}
 """Warning levels and the risk probability from which each one warns."""
 
 
+def videos_by_start(table: DataFrame, videos: DataFrame) -> DataFrame:
+    """The videos of ``table`` that ``videos`` lists, with ``_rank``, their place by start and then path, and
+    ``_total``, their number."""
+    known = videos.select("video_path", "started_at").distinct().join(
+        table.select("video_path").distinct(), "video_path", "left_semi")
+    return ranked_within(known.withColumn("_all", F.lit(0)), "_all", ["started_at", "video_path"])
+
+
 def split_by_start(table: DataFrame, videos: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     """Add ``is_test``, true for the windows of the ``ceil(test_share * n)`` videos that began last.
 
     Videos that began together go by path. Windows of videos missing from ``videos`` are left out."""
-    known = videos.select("video_path", "started_at").distinct().join(
-        table.select("video_path").distinct(), "video_path", "left_semi")
-    ranked = ranked_within(known.withColumn("_all", F.lit(0)), "_all", ["started_at", "video_path"])
     n_test = F.ceil(F.col("_total") * F.lit(test_share))
-    return table.join(ranked.select(
+    return table.join(videos_by_start(table, videos).select(
         "video_path", (F.col("_rank") >= F.col("_total") - n_test).alias("is_test")), "video_path")
 
 

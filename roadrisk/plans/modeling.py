@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadrisk import SERIES
-from roadrisk.operators import backtest, reports
+from roadrisk.functions import risk_class
+from roadrisk.functions.columns import MEDIUM_RISK
+from roadrisk.operators import backtest, reports, signals, validation
 from roadrisk.operators import features as feat
 from roadrisk.operators import model as mdl
 from roadrisk.operators import selection as sel
@@ -283,3 +285,58 @@ def backtest_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = test.withColumn("risk_prob", F.lit(float(labels[0][0]) if labels else 0.0))
     return backtest.warning_report(scored, read_table(spark, data_dir, "accidents"),
                                    read_table(spark, data_dir, "cameras"))
+
+
+def calibrate_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the forest's scores into accident probabilities. The forest is fitted on the earliest videos, the
+    scale on later ones, and the latest are for testing. Saves both below ``out_dir`` and, as ``reliability``,
+    predicted and observed risk on the test windows. Returns all windows that were not trained on."""
+    out = out_dir or job_dir(spark, data_dir, "calibrated_risk")
+    table = risk.compute_risk_windows(spark, data_dir)
+    split = validation.parts_by_start(table, read_table(spark, data_dir, "videos")).checkpoint()
+    model, add_risk = validation.fit_or_constant(
+        split.where("part = 'train'"), WINDOW_KEYS, mdl.feature_columns(table))
+    scored = add_risk(split.where("part <> 'train'")).select(
+        *WINDOW_KEYS, "part", mdl.LABEL, "risk_prob").checkpoint()
+    if scored.where("part = 'calibrate'").isEmpty():
+        raise ValueError("no windows to calibrate on")
+    scale = validation.fit_scale(scored.where("part = 'calibrate'"))
+    scale.write().overwrite().save(f"{out}/scale")
+    if model:
+        model.write().overwrite().save(f"{out}/model")
+    calibrated = scale.transform(scored).withColumn("risk_class", risk_class("calibrated_prob"))
+    validation.reliability(calibrated.where("part = 'test'")).write.mode("overwrite").parquet(f"{out}/reliability")
+    return calibrated.select(*WINDOW_KEYS, "part", mdl.LABEL, "risk_prob", "calibrated_prob", "risk_class")
+
+
+def new_camera_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the forest warns at cameras that it has never seen."""
+    table = risk.compute_risk_windows(spark, data_dir)
+    mdl.ensure_checkpoint_dir(spark)
+    return validation.unseen_cameras(table, WINDOW_KEYS, mdl.feature_columns(table))
+
+
+def traffic_drift_per_camera(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each camera's later traffic is from the earlier traffic that forests are trained on."""
+    return validation.traffic_drift(backtest.split_by_start(
+        risk.windows(spark, data_dir), read_table(spark, data_dir, "videos")))
+
+
+def explain_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether flow, speed or occupancy raises the risk of each window rated Medium or High. Windows labelled 0
+    say what is typical."""
+    model, table = saved_model(spark, data_dir), risk.compute_risk_windows(spark, data_dir)
+    features = mdl.model_features(model)
+    typical = table.where(F.col(mdl.LABEL) == 0).agg(*[F.avg(f).alias(f) for f in features]).head().asDict()
+    warned = mdl.score(model, table).where(F.col("risk_prob") >= MEDIUM_RISK)
+    return signals.explain(model, warned, typical).select(
+        *WINDOW_KEYS, "risk_prob", "risk_class", "flow_effect", "speed_effect", "occupancy_effect", "driver")
+
+
+def signal_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the forest relies on flow, speed and occupancy as a whole, on its test windows."""
+    mdir = model_dir(spark, data_dir)
+    model = load_saved_model(spark, f"{mdir}/model")
+    tested = spark.read.parquet(f"{mdir}/split").where("is_test").select(*WINDOW_KEYS)
+    table = risk.compute_risk_windows(spark, data_dir).join(tested, WINDOW_KEYS, "left_semi")
+    return signals.signal_importances(model, table, WINDOW_KEYS, mdl.model_features(model))
