@@ -3,7 +3,7 @@
 Each stage takes all rows that the one before it kept and writes its result, so a stage that
 fails is the only one to repeat. Stages are functions of ``(spark, docs, data_dir)``; all but the
 last return the columns of ``docs``. None needs ids or texts to be present or unique: rows
-without a text go in the first stage, rows without an id are kept by all filters but that.
+without a text go in the first stage, and filters judge rows, not ids.
 """
 
 from __future__ import annotations
@@ -32,16 +32,21 @@ def keep_lines_once(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = simhash.near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id."""
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows, "_row").select("_row", F.col("component_id").alias("_group"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(
+        F.min(place).alias("_first")).select("_first._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark table."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = contamination.contaminated(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    leaks = contamination.contaminated(rows, items, "_row").select("_row").distinct()
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
