@@ -44,9 +44,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark table."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()))
-    leaks = contamination.contaminated(rows, items, "_row").select("_row").distinct()
-    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
+    # Rows equal in id and text hold the same items, whichever of them is searched.
+    keyed = docs.withColumn("_key", F.concat_ws(
+        ":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text"), F.hash("text")))
+    leaks = contamination.contaminated(keyed, items, "_key").select("_key").distinct()
+    return keyed.join(leaks, "_key", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
