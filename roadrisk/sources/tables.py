@@ -165,6 +165,12 @@ def with_video_key(df: DataFrame) -> DataFrame:
     return df.withColumn(VIDEO_KEY, F.xxhash64("video_path"))
 
 
+def in_folders(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of a stored table in the partition folders that ``keys`` names. Spark picks the folders before it
+    reads any, but only if the keys look filtered; the comparison is true for all of them."""
+    return stored.join(keys.where(F.col("camera_id") >= ""), keys.columns, "left_semi")
+
+
 def write_by_camera(df: DataFrame, path: str, per_video: bool = False,
                     order_by: list[str] | None = None, gathered: bool = False,
                     whole: bool = False) -> None:
@@ -266,5 +272,4 @@ def tracks_of(spark: SparkSession, data_dir: str, series: DataFrame) -> DataFram
         return read_table(spark, data_dir, "tracks").join(series.select(*SERIES), list(SERIES), "left_semi")
     schema = T.StructType([*TABLES["tracks"].fields, T.StructField(VIDEO_KEY, T.LongType())])
     folders = with_video_key(series).select("camera_id", VIDEO_KEY)
-    return (spark.read.schema(schema).parquet(table_path(data_dir, "tracks"))
-            .join(folders, ["camera_id", VIDEO_KEY], "left_semi").drop(VIDEO_KEY))
+    return in_folders(spark.read.schema(schema).parquet(table_path(data_dir, "tracks")), folders).drop(VIDEO_KEY)

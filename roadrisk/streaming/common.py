@@ -12,7 +12,7 @@ from roadrisk.operators.partial import PARTS, chunk_parts, merge_parts, with_chu
 from roadrisk.plans.indicators import TIMESERIES_COLUMNS
 from roadrisk.session import is_folder, path_exists
 from roadrisk.sources.schemas import TRACKS
-from roadrisk.sources.tables import (VIDEO_KEY, read_table, table_path, with_video_key,
+from roadrisk.sources.tables import (VIDEO_KEY, in_folders, read_table, table_path, with_video_key,
                                      write_by_camera)
 
 LATENESS_SEC = 120.0
@@ -49,7 +49,7 @@ def take_batch(spark: SparkSession, data_dir: str, batch: DataFrame, batch_id: i
     tracks = with_chunk(batch)
     _write_chunks(tracks, f"{state}/rows/batch={batch_id}")
     touched = with_video_key(tracks).select(*CHUNK_KEY).distinct()
-    rows = spark.read.schema(STAGED).parquet(f"{state}/rows").join(touched, CHUNK_KEY, "left_semi")
+    rows = in_folders(spark.read.schema(STAGED).parquet(f"{state}/rows"), touched)
     calibration = usable_calibration(read_table(spark, data_dir, "cameras"))
     _write_chunks(chunk_parts(rows.drop(VIDEO_KEY, "batch"), calibration), f"{state}/parts")
     return batch.select(*SERIES).distinct()
@@ -60,8 +60,8 @@ def series_windows(spark: SparkSession, data_dir: str, state: str, series: DataF
     """Window indicators of the given series over everything taken so far, with ``closed``. Only the
     sums of their chunks are read, which are stored by camera and video."""
     keys = with_video_key(series).select("camera_id", VIDEO_KEY)
-    parts = (spark.read.schema(T.StructType([*PARTS.fields, T.StructField(VIDEO_KEY, T.LongType())]))
-             .parquet(f"{state}/parts").join(keys, ["camera_id", VIDEO_KEY], "left_semi"))
+    schema = T.StructType([*PARTS.fields, T.StructField(VIDEO_KEY, T.LongType())])
+    parts = in_folders(spark.read.schema(schema).parquet(f"{state}/parts"), keys)
     calibration = usable_calibration(read_table(spark, data_dir, "cameras"))
     windows = merge_parts(parts, calibration).select(*TIMESERIES_COLUMNS)
     reach = parts.groupBy(*SERIES).agg(F.max("latest_sec").alias("_latest"))
