@@ -27,6 +27,8 @@ KINDS = ("assign", "access", "hex", "random")
 MAX_CHARS_PER_TOKEN = 2.2
 """Words and identifiers have three characters a token or more, random strings fewer than two."""
 MIN_RANDOM_CHARS = 20
+MAX_LETTERS_PER_TOKEN = 2.05
+"""For letters of one case, which long words of languages rare in the vocabulary come close to."""
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                      r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
@@ -57,7 +59,12 @@ def _random(value: str, encoding, max_ratio: float) -> bool:
         return False
     kinds = (any(c.islower() for c in value) + any(c.isupper() for c in value)
              + any(c.isdigit() for c in value))
-    return kinds > 1 and len(value) / len(encoding.encode_ordinary(value)) < max_ratio
+    if kinds > 1:
+        return len(value) / len(encoding.encode_ordinary(value)) < max_ratio
+    # The vocabulary knows words by their lower-case spelling, and separators are tokens of their own.
+    letters = max(_PIECE.findall(value), key=len).lower()
+    return (letters.isalpha() and len(letters) >= MIN_RANDOM_CHARS
+            and len(letters) / len(encoding.encode_ordinary(letters)) < min(MAX_LETTERS_PER_TOKEN, max_ratio))
 
 
 def _random_parts(value: str, encoding, max_ratio: float) -> list[tuple[int, int]]:
@@ -101,7 +108,7 @@ def find_secrets(text: str, encoding, max_ratio: float = MAX_CHARS_PER_TOKEN
                  ) -> list[tuple[int, int, int]]:
     """All spans of a text as ``(start, kind, end)`` in order, ``kind`` an index of ``KINDS``.
 
-    Random strings count where no pattern has matched.
+    Random strings count where no pattern has matched, also right beside a match.
     """
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
@@ -109,12 +116,14 @@ def find_secrets(text: str, encoding, max_ratio: float = MAX_CHARS_PER_TOKEN
     found.sort()
     base, at, covered = len(found), 0, 0
     for m in _CANDIDATE.finditer(text):
+        free = []
         while at < base and found[at][0] < m.end():
+            free.append((max(covered, m.start()), found[at][0]))
             covered = max(covered, found[at][2])
             at += 1
-        if covered <= m.start():
-            found += [(m.start() + start, 3, m.start() + end)
-                      for start, end in _random_parts(m[0], encoding, max_ratio)]
+        free.append((max(covered, m.start()), m.end()))
+        found += [(low + start, 3, low + end) for low, high in free if high - low >= MIN_RANDOM_CHARS
+                  for start, end in _random_parts(text[low:high], encoding, max_ratio)]
     return sorted(found)
 
 
