@@ -2,8 +2,8 @@
 
 List entries change over time, and a capture must be judged by what was listed when it was
 fetched, not by today's list. Each entry counts until the next one for the same pattern, so
-the entries of a pattern become intervals that follow each other; a capture is joined to the
-one interval of a pattern that holds its time.
+the entries of a pattern become intervals that follow each other. Captures and intervals of a
+pattern are put in one line by time, and each capture takes the last interval begun before it.
 
 A pattern is a host (``example.org``), which also stands for the hosts below it, or a host with
 the start of a path (``example.org/ads``), in whole path steps.
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
 
+PARTS = 32
+"""Tasks over which the captures of one pattern are spread; each gets the pattern's intervals."""
+
 
 def _address(url: Column) -> Column:
     """Host and path of a URL, lower-case host, without scheme, user, port, query and fragment."""
@@ -53,7 +56,7 @@ def active_intervals(entries: DataFrame) -> DataFrame:
 
 
 def check_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_id",
-                   url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:
+                   url_col: str = "url", time_col: str = "fetched_at", parts: int = PARTS) -> DataFrame:
     """Judge every capture by the entries active when it was fetched.
 
     Returns, for every row of ``captures``, ``id_col, url_col, time_col``, ``verdict`` (``block``,
@@ -70,14 +73,25 @@ def check_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_
         ".", F.slice(labels, k, F.size(labels))))
     paths = F.transform(F.sequence(F.lit(0), F.size("address.path")), lambda n: F.concat_ws(
         "/", F.slice("address.path", 1, n)))
-    patterns = address.select("capture", F.explode(hosts).alias("host"), paths.alias("paths")).select(
+    patterns = address.filter(F.col(time_col).isNotNull()).select("capture", F.explode(hosts).alias("host"), paths.alias("paths")).select(
         "capture", F.length("host").alias("host_length"), F.posexplode("paths").alias("depth", "path"),
         "host").select("capture", "host_length", "depth",
                        F.when(F.col("path") == "", F.col("host")).otherwise(
                            F.concat_ws("/", "host", "path")).alias("pattern"))
-    when = F.col(f"capture.{time_col}")
-    matched = patterns.join(active_intervals(entries), "pattern").filter(
-        (when >= F.col("since")) & (F.col("until").isNull() | (when < F.col("until"))))
+    patterns = patterns.withColumn("part", F.pmod(F.xxhash64("capture"), F.lit(parts)).cast("int"))
+    intervals = active_intervals(entries).select(
+        "pattern", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+        F.col("since").alias("at"), F.struct("action", "since", "until").alias("listed"))
+    # Most hosts and folders are not listed; only those that are need a place in time.
+    listed = patterns.join(intervals, ["pattern", "part"], "left_semi").withColumn(
+        "at", F.col(f"capture.{time_col}"))
+    line = Window.partitionBy("pattern", "part").orderBy("at", F.col("capture").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    matched = listed.unionByName(intervals, allowMissingColumns=True).withColumn(
+        "listed", F.last("listed", ignorenulls=True).over(line)).filter(
+        F.col("capture").isNotNull() & F.col("listed").isNotNull()
+        & (F.col("listed.until").isNull() | (F.col("at") < F.col("listed.until")))).select(
+        "capture", "depth", "host_length", "pattern", "listed.*")
     rank = F.struct("depth", "host_length", "pattern", "action", "since")
     best = matched.groupBy("capture").agg(F.max(rank).alias("best"))
     judged = address.select("capture").join(best, "capture", "left")
