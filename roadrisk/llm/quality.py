@@ -9,21 +9,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadrisk.llm.staging import stage
 
-COMMON_WORDS = [
-    # Frequent function words of English, French, German and Spanish.
-    "the", "of", "and", "to", "in", "is", "that", "for", "it", "as", "was", "with", "be", "by", "on",
-    "le", "la", "les", "de", "des", "et", "un", "une", "est", "que", "dans", "pour", "qui",
-    "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "nicht", "ein", "dem",
-    "el", "los", "las", "del", "y", "se", "por", "con", "una", "no",
-]
+COMMON_WORDS = 20
+"""Bins of a language's word histogram: its commonest words, besides one bin for all others."""
 
 CLASS_LIMIT = (0.11, 0.8)
-WORD_LIMIT = (0.05, 2.4)
+WORD_LIMIT = (0.05, 2.6)
 """Largest distances of a document that is kept: the first number, plus the second divided by the
 root of its number of words, since short texts stray further from their language by chance."""
 
@@ -47,16 +42,36 @@ def _held(text: str, pattern: str) -> Column:
     return F.char_length(text) - _left(text, pattern)
 
 
-def text_measures(docs: DataFrame, text_col: str = "text",
-                  common_words: list[str] = COMMON_WORDS) -> DataFrame:
+def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                 count: int = COMMON_WORDS) -> DataFrame:
+    """The commonest words of every language, counted over all documents.
+
+    Returns ``of`` (the language) and ``words``, at most ``count`` each; only words of letters alone
+    count. Documents without a language share the row where ``of`` is null: it holds the words of
+    all languages, or the commonest of these documents if no document has a language.
+    """
+    words = docs.select(F.col(lang_col).alias("of"), F.explode(F.split(text_col, f"[{SPACE}]+")).alias("word"))
+    rank = F.row_number().over(Window.partitionBy("of").orderBy(F.desc("count"), "word"))
+    top = stage(words.groupBy("of", "word").count().filter(F.col("word").rlike(r"^\p{L}+$"))
+                .withColumn("rank", rank).filter(F.col("rank") <= count).groupBy("of")
+                .agg(F.array_sort(F.collect_list("word")).alias("words")))
+    every = top.filter("of is not null")
+    return every.unionByName(top.agg(
+        F.lit(None).cast(top.schema["of"].dataType).alias("of"),
+        F.coalesce(F.when(F.count("of") > 0, F.array_sort(F.array_distinct(F.flatten(F.collect_list(
+            F.when(F.col("of").isNotNull(), F.col("words"))))))), F.first("words"),
+            F.array().cast("array<string>")).alias("words")))
+
+
+def text_measures(docs: DataFrame, text_col: str = "text", common_col: str = "words") -> DataFrame:
     """Counts over each whole text, added to the other columns of ``docs``; texts are dropped.
 
     A word is a run of anything but ASCII white space. ``n_words``; ``word_chars``, characters in
     words; ``n_symbols``, characters of ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal
     an earlier line; ``n_repeat_words``, words inside any stretch of five words that the text
     holds more than once; ``classes``, characters by class (lower case, upper case, digits, white
-    space, symbols, others); ``common``, how often each common word stands alone, then all other
-    words. A null text counts as an empty one.
+    space, symbols, others); ``common``, how often the text has each word of the array ``common_col``,
+    then all other words. A null text counts as an empty one.
     """
     step = docs.withColumn("_text", F.coalesce(text_col, F.lit(""))).drop(text_col)
     step = step.select(
@@ -67,7 +82,7 @@ def text_measures(docs: DataFrame, text_col: str = "text",
     size = F.size("_words")
     step = step.select(
         "*", F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"),
-        F.filter("_words", lambda w: w.isin(common_words)).alias("_known"))
+        F.filter("_words", lambda w: F.array_contains(common_col, w)).alias("_known"))
     step = step.withColumn("_windows", F.when(size < WINDOW, F.array().cast("array<bigint>")).otherwise(
         F.transform(F.sequence(F.lit(0), size - WINDOW),
                     lambda i: F.xxhash64(*[F.get("_hashes", i + k) for k in range(WINDOW)]))))
@@ -93,13 +108,13 @@ def text_measures(docs: DataFrame, text_col: str = "text",
     space = F.col("_length") - F.col("word_chars")
     marks = F.col("_marks") - F.col("n_symbols")
     lower = F.col("_length") - space - F.col("_upper") - F.col("_digits") - F.col("_marks")
-    alone = [(F.char_length("_spaced") - F.char_length(F.replace(
-        F.col("_spaced"), F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in common_words]
+    alone = F.transform(common_col, lambda w: (F.char_length("_spaced") - F.char_length(F.replace(
+        F.col("_spaced"), F.concat(F.lit(" "), w, F.lit(" ")), F.lit("")))) / (F.char_length(w) + 2))
     return step.select(
         *[c for c in step.columns if not c.startswith("_")],
         _numbers(lower, F.col("_upper"), F.col("_digits"), space, F.col("n_symbols"), marks)
         .alias("classes"),
-        _numbers(*alone, F.col("n_words") - F.size("_known")).alias("common"))
+        F.concat(alone, _numbers(F.col("n_words") - F.size("_known"))).alias("common"))
 
 
 def _numbers(*counts: Column) -> Column:
@@ -125,15 +140,17 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   class_limit: tuple[float, float] = CLASS_LIMIT,
                   word_limit: tuple[float, float] = WORD_LIMIT,
-                  common_words: list[str] = COMMON_WORDS) -> DataFrame:
+                  count: int = COMMON_WORDS) -> DataFrame:
     """Measure every document and compare it with its language.
 
     Adds to the rows of ``docs`` (without the text) the measures of ``text_measures``,
     ``base_failed`` (under ten words, or over a fifth of the words in repeated stretches),
     ``class_distance``, ``word_distance`` and ``kept``. A language's histograms are the mean over all
-    its documents that pass the base rules. Documents without a language are compared with every
-    language and judged by the nearest; if no document has one, by the mean over all. A distance is null when there is nothing to compare with, or,
-    for words, when the text has fewer than 50; such a distance never drops a document.
+    its documents that pass the base rules; that of words has a bin for each of its ``count``
+    commonest words. Documents without a language are compared with every language and judged by
+    the nearest; if no document has one, by the mean over all. A distance is null when there is
+    nothing to compare with, or, for words, when the text has fewer than 50; such a distance never
+    drops a document.
     An empty table gives an empty table. Columns of ``docs`` named like a new one are replaced.
     """
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "classes", "common",
@@ -141,39 +158,48 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     rows = docs.select("*", F.col(lang_col).alias("_lang"), F.col(text_col).alias("_source_text"))
     rows = rows.select(F.struct(*[c for c in docs.columns if c not in {*new, text_col}]).alias("row"),
                        F.col("_lang").alias("of"), F.col("_source_text").alias("text"))
+    words = stage(common_words(rows, "text", "of", count))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = stage(text_measures(rows, "text", common_words).select(
+
+    def with_words(table: DataFrame, of: str) -> DataFrame:
+        own = words.select(F.col("of").alias("listed"), F.col("words").alias("found"))
+        return table.join(own, F.col(of).eqNullSafe(F.col("listed")), "left").select(
+            *table.columns, F.coalesce("found", F.array().cast("array<string>")).alias("words"))
+
+    rows = stage(text_measures(with_words(rows, "of")).drop("words").select(
         "*", failed.alias("base_failed"), _shares(F.col("classes")).alias("class_shares"),
         _shares(F.col("common")).alias("word_shares")))
 
-    def summed(name: str, bins: int) -> Column:
-        return F.array(*[F.sum(F.get(name, F.lit(k))) for k in range(bins)]).alias(name)
-
-    def mean(name: str) -> Column:
-        return F.transform(name, lambda x: x / F.col("documents")).alias(f"usual_{name}")
-
-    sums = [summed("class_shares", 6), summed("word_shares", len(common_words) + 1)]
-    by_language = stage(rows.filter("not base_failed").groupBy("of")
-                        .agg(F.count("*").alias("documents"), *sums))
-    usual = by_language.filter("of is not null").select(
-        F.col("of").alias("usual_of"), mean("class_shares"), mean("word_shares"))
-    overall = by_language.agg(F.sum("documents").alias("documents"), *sums).select(
-        F.struct(mean("class_shares"), mean("word_shares")).alias("overall"))
-    # One row with a few numbers for each language.
-    every = usual.agg(F.collect_list(F.struct("usual_class_shares", "usual_word_shares")).alias("every")
-                      ).crossJoin(overall).select(
-        F.when(F.size("every") > 0, F.col("every")).otherwise(F.array("overall")).alias("every"))
-
-    def distances(usual_classes: Column, usual_words: Column) -> Column:
+    def mean(name: str, bins: int) -> Column:
+        return F.array(*[F.avg(F.get(name, F.lit(k))) for k in range(bins)])
+
+    # One row with a few numbers for each language, or for all documents if none has a language.
+    means = rows.filter("not base_failed").groupBy(F.col("of").alias("usual_of")).agg(
+        mean("class_shares", 6).alias("usual_classes"), mean("word_shares", count + 1).alias("usual_words"))
+    usual = stage(with_words(means, "usual_of").withColumn(
+        "usual_words", F.slice("usual_words", 1, F.size("words") + 1)))
+    every = usual.agg(
+        F.collect_list(F.when(F.col("usual_of").isNotNull(), F.struct("words", "usual_classes", "usual_words"))
+                       ).alias("every"),
+        F.collect_list(F.struct("words", "usual_classes", "usual_words")).alias("overall")).select(
+        F.when(F.size("every") > 0, F.col("every")).otherwise(F.col("overall")).alias("every")).crossJoin(
+        words.filter("of is null").select("words"))
+
+    def distances(word_shares: Column, usual_classes: Column, usual_words: Column) -> Column:
         classes = jensen_shannon(F.col("class_shares"), usual_classes).alias("classes")
         return F.struct(classes, F.when(F.col("n_words") >= MIN_JUDGED_WORDS, jensen_shannon(
-            F.col("word_shares"), usual_words)).alias("words"))
+            word_shares, usual_words)).alias("words"))
+
+    def shares_of(own: Column) -> Column:
+        """Shares of one language's words, out of those of all languages' words."""
+        shares = F.transform(own, lambda w: F.get("word_shares", F.array_position("words", w).cast("int") - 1))
+        return F.concat(shares, F.array(1 - F.aggregate(shares, F.lit(0.0), lambda s, x: s + x)))
 
     nearest = F.array_min(F.transform(
-        F.transform("every", lambda u: distances(u["usual_class_shares"], u["usual_word_shares"])),
+        F.transform("every", lambda u: distances(shares_of(u["words"]), u["usual_classes"], u["usual_words"])),
         lambda d: F.struct((d["classes"] + F.coalesce(d["words"], F.lit(0.0))).alias("sum"), d.alias("d"))))["d"]
     labelled = rows.filter("of is not null").join(usual, F.col("of") == F.col("usual_of"), "left").withColumn(
-        "distances", distances(F.col("usual_class_shares"), F.col("usual_word_shares")))
+        "distances", distances(F.col("word_shares"), F.col("usual_classes"), F.col("usual_words")))
     others = rows.filter("of is null").crossJoin(F.broadcast(every)).withColumn("distances", nearest)
     judged = reduce(DataFrame.unionAll, [x.select(
         "row.*", *new[:8], F.col("distances.classes").alias("class_distance"),

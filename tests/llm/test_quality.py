@@ -63,3 +63,18 @@ def test_documents_without_a_language_are_judged_by_the_nearest(documents):
     noise = "## ".join(rng.choices(speech["en"], k=300))
     got = {r.doc_id: r.kept for r in quality.judge_quality(documents([*texts, noise], [*langs, None])).collect()}
     assert all(got[k] for k in range(63)) and not got[63]
+
+
+def test_every_language_is_judged_by_its_own_commonest_words(documents):
+    rng = random.Random(8)
+    spoken = "ka lo mi tu se kalo mitu selo tuka mise loka tumi".split()  # a language made up for the test
+    strange = "ki la mo ta su kila motu sela taku misa loku tuma".split()
+    texts = [" ".join(rng.choices(spoken, k=300)) for _ in range(40)]
+    texts += [" ".join(rng.choices(strange, k=300)), "the " * 30, None]
+    docs = documents(texts, ["xx"] * 40 + ["xx", "en", "yy"])
+    words = {r.of: r.words for r in quality.common_words(docs, count=12).collect()}
+    assert words == {"xx": sorted(spoken), "en": ["the"], None: sorted([*spoken, "the"])}
+    got = {r.doc_id: r for r in quality.judge_quality(docs, count=12).collect()}
+    assert all(got[k].kept for k in range(40)) and not got[40].kept
+    assert got[40].word_distance > 0.9 and got[40].class_distance < 0.1
+    assert sum(got[0].common) == 300 and got[0].common[12] == 0 and got[42].n_words == 0
