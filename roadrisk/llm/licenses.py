@@ -4,6 +4,9 @@ Words that both sides hold exactly once are anchors. The longest sequence of anc
 order on both sides is kept, and the gaps between them are aligned in the same way. The part
 of the template's words that find a partner is the coverage, which survives changed names,
 years and line breaks.
+
+Licences differ in few words, so each template marks the phrase that tells it from the others, such
+as name and version. The phrase must stand in the text whole; it is the first anchor.
 """
 
 from __future__ import annotations
@@ -19,32 +22,71 @@ from pyspark.sql import functions as F
 
 COVERAGE = 0.8
 
-TEMPLATES = {
-    # Notices by which works state their licence, with names and years left out.
-    "MIT": [
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
-        " and associated documentation files, to deal in the Software without restriction",
-    ],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the"
-        " GNU General Public License as published by the Free Software Foundation, either version 3"
-        " of the License, or any later version",
-    ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted"
-        " provided that the following conditions are met",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+# What notices call the licences; the first words of a name are seldom found elsewhere.
+NAMES = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1", "Mozilla Public License 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0", "Eclipse Public License 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License 2.0", "EPL 2.0"],
+    "Unlicense": ["the Unlicense"],
+    "CC0-1.0": ["CC0 1.0"],
+}
+
+# Grants that make up the licence text itself. The marked phrase stands between asterisks.
+GRANTS = {
+    "MIT": "Permission is hereby granted, *free of charge, to any person obtaining a copy* of this software"
+           " and associated documentation files, to deal in the Software without restriction",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose *with or without"
+           " fee is hereby granted*, provided that the above copyright notice and this permission notice appear"
+           " in all copies",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted"
+                    " provided that the following conditions are met: Redistributions of source code must retain the"
+                    " above copyright notice. *Redistributions in binary form must reproduce* the above copyright notice",
+    "BSD-3-Clause": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions"
+                    " and the following disclaimer in the documentation and/or other materials provided with the"
+                    " distribution. Neither the name of the copyright holder nor the names of its contributors may be"
+                    " used to *endorse or promote products derived from this software* without specific prior written"
+                    " permission",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the *Mozilla Public License, v. 2.0*",
+    "Unlicense": "This is free and *unencumbered software released into the public domain*",
 }
 
-_WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
+
+def _templates() -> dict[str, list[str]]:
+    names = {licence: list(known) for licence, known in NAMES.items()}
+    found: dict[str, list[str]] = {}
+    for short, kind, versions in (("GPL", "General", "2.0 3.0"), ("AGPL", "Affero General", "3.0"),
+                                  ("LGPL", "Lesser General", "2.1 3.0"), ("LGPL", "Library General", "2.0")):
+        for version in versions.split():
+            number = version.removesuffix(".0")
+            full = f"GNU {kind} Public License"
+            names[f"{short}-{version}"] = [f"{full}, version {number}", f"{full} v{number}", f"GNU {short} version {number}",
+                                           f"{short} version {number}", f"{short}v{number}", f"{short}-{version}"]
+            found[f"{short}-{version}"] = [
+                "This program is free software: you can redistribute it and/or modify it under the terms of the"
+                f" *{full} as published by the Free Software Foundation, either version {number}* of the License"]
+    for short, full in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                        ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+        for version in ("2.0", "2.5", "3.0", "4.0"):
+            names[f"CC-{short}-{version}"] = [f"CC {short} {version}", f"Creative Commons {full} {version}"]
+    for licence, known in names.items():
+        found.setdefault(licence, []).extend(
+            f"{verb} under *{name}*" for name in known for verb in ("Licensed", "Released", "Distributed", "Available"))
+        found[licence].append(f"*SPDX-License-Identifier: {licence}*")
+    for licence, grant in GRANTS.items():
+        found[licence].append(grant)
+    return found
+
+
+TEMPLATES = _templates()
+
+_WORD = re.compile(r"[^\W\d_]+|\d+")
 
 
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
@@ -86,49 +128,40 @@ def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 class Scanner:
-    """Finds the templates' notices in texts.
-
-    A notice that covers enough of a template holds at least one of any set of its words larger than
-    the part that may be missing. The longest words form that set: texts without them are
-    passed over, and alignments are made around them.
-    """
+    """Finds the templates' notices in texts; only those that hold the start of a phrase are split."""
 
     def __init__(self, templates: dict[str, list[str]], coverage: float):
         self._coverage = coverage
-        self._notices = []
+        self._notices: dict[tuple[str, ...], list] = {}
         for name, texts in templates.items():
-            for words in map(_split, texts):
-                spare = int(len(words) * (1 - coverage) + 1e-9) + 1
-                signs = set(sorted(words, key=lambda w: (-len(w), w))[:spare])
-                self._notices.append((name, words, signs))
-        self._signs = sorted({s for _, _, signs in self._notices for s in signs})
+            for text in texts:
+                before, phrase, after = map(_split, text.split("*"))
+                if len(phrase) < 2:
+                    raise ValueError(f"A template needs a marked phrase of two words or more: {text}")
+                self._notices.setdefault(tuple(phrase[:2]), []).append((name, before, phrase, after))
+        starts = sorted({r"[\W_]*".join(map(re.escape, start)) for start in self._notices})
+        self._start = re.compile("|".join(starts) or r"(?!)")
 
     def scan(self, text: str) -> list[tuple[int, int, str, float]]:
         """``(start, end, licence, coverage)`` of every notice, the best where several overlap."""
-        low = text.lower()
-        present = {s for s in self._signs if s in low}
-        if not present:
+        if not self._start.search(text.lower()):
             return []
         found = list(_WORD.finditer(text))
         words = [m[0].lower() for m in found]
-        places: dict[str, list[int]] = {s: [] for s in present}
-        for k, word in enumerate(words):
-            if word in places:
-                places[word].append(k)
         matches = []
-        for name, template, signs in self._notices:
-            done = -1
-            for at in sorted(k for s in signs & present for k in places[s]):
-                if at <= done:
+        for at, start in enumerate(zip(words, words[1:])):
+            for name, before, phrase, after in self._notices.get(start, ()):
+                end = at + len(phrase)
+                if words[at:end] != phrase:
                     continue
-                start = max(done + 1, at - 2 * len(template))
-                pairs = align(words[start:at + 2 * len(template)], template)
-                if len(pairs) >= self._coverage * len(template):
-                    first, done = start + pairs[0][0], start + pairs[-1][0]
-                    matches.append((len(pairs) / len(template), len(pairs), found[first].start(),
-                                    found[done].end(), name))
+                low = max(0, at - 2 * len(before))
+                places = [low + k for k, _ in align(words[low:at], before)] + [at, end - 1]
+                places += [end + k for k, _ in align(words[end:end + 2 * len(after)], after)]
+                held, size = len(places) - 2 + len(phrase), len(before) + len(phrase) + len(after)
+                if held >= self._coverage * size:
+                    matches.append((held, held / size, found[places[0]].start(), found[places[-1]].end(), name))
         best: list[tuple[int, int, str, float]] = []
-        for part, _, start, end, name in sorted(matches, key=lambda m: (-m[0], -m[1], m[2:])):
+        for _, part, start, end, name in sorted(matches, key=lambda m: (-m[0], -m[1], m[2:])):
             if all(end <= s or start >= e for s, e, _, _ in best):
                 best.append((start, end, name, part))
         return sorted(best)
@@ -144,7 +177,10 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns a row per notice: ``id_col``, ``license``, ``coverage`` (the part of the template's words
     found in order), and ``start`` and ``end``, places in characters, ``end`` exclusive. Of notices
-    that overlap, the best covered stays, then the longest. Null and empty texts have none.
+    that overlap, the one with most words found stays, then the best covered. A name without the version
+    or variant that tells licences apart gives nothing. Null and empty texts have none; repeated rows
+    give their notices each. ``templates`` lists texts by licence, each with one phrase of two words or
+    more between asterisks, which a notice must hold as it is.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(templates, coverage)
