@@ -78,11 +78,13 @@ def text_measures(docs: DataFrame, text_col: str = "text", common_col: str = "wo
         "*", F.array_remove(F.split("_text", f"[{SPACE}]+"), "").alias("_words"),
         # Lower-case letters and spaces make up most of a text; the rest is short.
         F.regexp_replace("_text", r"[\p{Ll}\x20]+", "").alias("_rest"),
-        F.filter(F.split("_text", "\n"), lambda x: x.rlike(f"[^{SPACE}]")).alias("_lines"))
+        F.filter(F.split("_text", "\n"), lambda x: x.rlike(f"[^{SPACE}]")).alias("_lines"),
+        F.array_max(F.transform(common_col, F.octet_length)).alias("_longest"))
     size = F.size("_words")
     step = step.select(
         "*", F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"),
-        F.filter("_words", lambda w: F.array_contains(common_col, w)).alias("_known"))
+        # Common words are short, so about half of all words need no comparison.
+        F.filter("_words", lambda w: F.octet_length(w) <= F.col("_longest")).alias("_short"))
     step = step.withColumn("_windows", F.when(size < WINDOW, F.array().cast("array<bigint>")).otherwise(
         F.transform(F.sequence(F.lit(0), size - WINDOW),
                     lambda i: F.xxhash64(*[F.get("_hashes", i + k) for k in range(WINDOW)]))))
@@ -104,17 +106,17 @@ def text_measures(docs: DataFrame, text_col: str = "text", common_col: str = "wo
         _held("_rest", r"\p{Lu}+").alias("_upper"), _held("_rest", r"\p{Nd}+").alias("_digits"),
         _left("_rest", r"[\p{L}\p{Nd}" + SPACE + "]+").alias("_marks"),
         F.char_length("_text").alias("_length"),
-        F.concat(F.lit(" "), F.array_join("_known", "  "), F.lit(" ")).alias("_spaced"))
+        F.transform(common_col, lambda w: (F.size("_short") - F.size(F.array_remove("_short", w))).cast("double")
+                    ).alias("_counts"))
     space = F.col("_length") - F.col("word_chars")
     marks = F.col("_marks") - F.col("n_symbols")
     lower = F.col("_length") - space - F.col("_upper") - F.col("_digits") - F.col("_marks")
-    alone = F.transform(common_col, lambda w: (F.char_length("_spaced") - F.char_length(F.replace(
-        F.col("_spaced"), F.concat(F.lit(" "), w, F.lit(" ")), F.lit("")))) / (F.char_length(w) + 2))
+    others = F.col("n_words") - F.aggregate("_counts", F.lit(0.0), lambda s, x: s + x)
     return step.select(
         *[c for c in step.columns if not c.startswith("_")],
         _numbers(lower, F.col("_upper"), F.col("_digits"), space, F.col("n_symbols"), marks)
         .alias("classes"),
-        F.concat(alone, _numbers(F.col("n_words") - F.size("_known"))).alias("common"))
+        F.concat("_counts", _numbers(others)).alias("common"))
 
 
 def _numbers(*counts: Column) -> Column:
