@@ -1,6 +1,8 @@
 """Calibrated risk, unseen cameras, drift and the part of each signal, on made-up rows and stored tables."""
 
+import gc
 import random
+import weakref
 from bisect import bisect_right
 from collections import defaultdict
 
@@ -62,6 +64,26 @@ def test_a_single_camera_or_label(spark):
     assert rows == {"a": (1, 1, 0, 1, 0, 0.0, None), "b": (2, 1, 1, 0, 0, None, 0.0)}
 
 
+def test_one_forest_is_held_at_a_time(spark, monkeypatch):
+    fitted, fit = [], validation.fit_forest
+
+    def watched(train, features):
+        gc.collect()
+        assert not any(model() for model in fitted)
+        model = fit(train, features, num_trees=2)
+        fitted.append(weakref.ref(model))
+        return model
+
+    monkeypatch.setattr(validation, "fit_forest", watched)
+    rows = [(c, c, 60 * k, k % 2, float(k % 2)) for c in "abc" for k in range(6)]
+    table = spark.createDataFrame(
+        rows, "camera_id string, video_path string, window_start_sec long, risk_label int, flow_t double")
+    found = validation.unseen_cameras(table, ["camera_id", "video_path", "window_start_sec"], ["flow_t"])
+    gc.collect()
+    assert len(fitted) == 3 and not any(model() for model in fitted)
+    assert {tuple(r)[2:] for r in found.collect()} == {(6, 3, 3, 3, 1.0, 1.0)}
+
+
 def test_drift_is_near_the_exact_distance(spark):
     rng = random.Random(7)
     rows = []
