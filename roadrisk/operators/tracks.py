@@ -1,11 +1,14 @@
 """Track table hygiene and per-track summaries.
 
-Every grouping here starts with a partial (map-side) aggregate, so repeated rows and hot
-cameras are combined before any shuffle.
+Nearly every row has a frame of its own, so summing up frames where the rows are read would hold
+a whole piece of a file in memory and combine next to nothing. Rows are first dealt to tasks of
+bounded size, by track or frame; no camera or video is kept together.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +17,24 @@ from roadrisk.functions import in_roi
 from roadrisk.operators.trajectories import TRACK_COLUMNS, pair_events
 
 FRAME_KEY = [*SERIES, "frame_idx", "track_id"]
+TRACK_KEY = [*SERIES, "track_id"]
+
+TASK_ROWS = 500_000
+"""About how many track rows one task holds in memory."""
+
+
+def deal_rows(tracks: DataFrame, keys: list[str], task_rows: int = TASK_ROWS) -> DataFrame:
+    """Bring rows equal in ``keys`` together, in as many tasks as the number of rows asks for. Counting the
+    rows of a stored table reads none of them."""
+    tasks = max(tracks.sparkSession.sparkContext.defaultParallelism, math.ceil(tracks.count() / task_rows))
+    return tracks.repartition(tasks, *keys)
 
 
 def dedupe_tracks(tracks: DataFrame) -> DataFrame:
     """One row per ``(camera_id, video_path, frame_idx, track_id)``; ``copies`` is how many
     input rows it stands for. Rows equal in those columns are copies of each other."""
     others = [c for c in TRACK_COLUMNS if c not in FRAME_KEY]
-    return tracks.groupBy(*FRAME_KEY).agg(
+    return deal_rows(tracks, FRAME_KEY).groupBy(*FRAME_KEY).agg(
         *[F.any_value(c).alias(c) for c in others], F.count("*").alias("copies")
     ).select(*TRACK_COLUMNS, "copies")
 
