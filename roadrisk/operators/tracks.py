@@ -79,9 +79,9 @@ def track_quality_report(tracks: DataFrame, cameras: DataFrame) -> DataFrame:
         .alias("null_size_rows"),
         F.sum((~inside).cast("long")).alias("outside_roi_rows"),
     )
-    frames = tracks.groupBy(*SERIES, "track_id", "frame_idx").agg(
+    frames = deal_rows(tracks.select(*FRAME_KEY, "time_sec"), TRACK_KEY).groupBy(*FRAME_KEY).agg(
         F.any_value("time_sec").alias("time_sec"))
-    per_track = frames.groupBy(*SERIES, "track_id").agg(
+    per_track = frames.groupBy(*TRACK_KEY).agg(
         F.count("*").alias("n_frames"),
         (F.max("frame_idx") - F.min("frame_idx") + 1 - F.count("*")).alias("gaps"),
         F.count_distinct("time_sec").alias("n_times"))

@@ -29,3 +29,11 @@ def test_repeats_are_dealt_before_they_are_counted(stored):
     assert plan(found).rindex("HashAggregate") < plan(found).index("REPARTITION_BY_NUM")
     assert sorted((r.track_id, r.frame_idx, r.copies) for r in found.collect()) == [
         (track, frame, 1 + frame % 2) for track in range(5) for frame in range(20)]
+
+
+def test_frames_of_a_track_are_dealt_before_they_are_summed_up(spark, stored):
+    cameras = spark.createDataFrame([("c", (0, 5, 0, 5))], "camera_id string, roi struct<x_min:int,x_max:int,y_min:int,y_max:int>")
+    found = trk.track_quality_report(stored, cameras)
+    by_frame = [line for line in plan(found).splitlines() if "HashAggregate(keys=" in line and "frame_idx" in line.split("]")[0]]
+    assert by_frame and plan(found).rindex(by_frame[-1]) < plan(found).index("REPARTITION_BY_NUM")
+    assert found.select("rows", "repeated_rows", "tracks", "frame_gaps").collect() == [(150, 50, 5, 0)]
