@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk import SERIES
-from roadrisk.operators.trajectories import collapse_copies
 from roadrisk.session import ensure_checkpoint_dir
 
 MOST_FRAMES = 30
@@ -21,9 +20,11 @@ SAME_ACCIDENT_SEC = 30.0
 def _continuations(tracks: DataFrame) -> DataFrame:
     """Tracks that continue another, as ``series, continues, track_id``: each is the other's nearest partner.
     Ends meet beginnings by video and span of ``MOST_FRAMES``, so no track meets all others."""
-    point = F.struct("frame_idx", "x_center", "y_center")
-    ends = collapse_copies(tracks).groupBy(*SERIES, "track_id").agg(
-        F.min(point).alias("first"), F.max(point).alias("last"))
+    # Plain numbers are summed up in place, one row per track; structs would have every row sorted first.
+    centre = ["x_center", "y_center"]
+    ends = tracks.groupBy(*SERIES, "track_id").agg(
+        F.struct(F.min("frame_idx").alias("frame_idx"), *[F.min_by(c, "frame_idx").alias(c) for c in centre]).alias("first"),
+        F.struct(F.max("frame_idx").alias("frame_idx"), *[F.max_by(c, "frame_idx").alias(c) for c in centre]).alias("last"))
     span = F.floor(F.col("last.frame_idx") / MOST_FRAMES)
     before = ends.select(*SERIES, F.col("track_id").alias("continues"), F.col("first").alias("_a"),
                          F.col("last").alias("_z"), F.explode(F.array(span, span + 1)).alias("_span"))

@@ -92,11 +92,12 @@ def join_split_tracks(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Join the tracks of vehicles whose id changed on the way. Stores the tracks table anew, in its own
     layout, with the vehicle's id as track id. Returns the vehicle and place in its chain of every track."""
     out = out_dir or job_dir(spark, data_dir, "join_split_tracks")
-    tracks = read_table(spark, data_dir, "tracks").distinct()
+    tracks = read_table(spark, data_dir, "tracks")
     joining.joined_tracks(tracks).write.mode("overwrite").parquet(f"{out}/vehicles")
     vehicles = spark.read.parquet(f"{out}/vehicles")
-    keys = [*SERIES, "track_id"]
-    renamed = tracks.join(vehicles.select(*keys, "vehicle_id"), keys).withColumn(
+    keys = trk.TRACK_KEY
+    rows = trk.deal_rows(tracks, keys).distinct()
+    renamed = rows.join(vehicles.select(*keys, "vehicle_id"), keys).withColumn(
         "track_id", F.col("vehicle_id")).select(*tracks.columns)
     replace_table(renamed, f"{out}/tracks", per_video=True, order_by=["frame_idx"])
     return vehicles

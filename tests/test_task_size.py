@@ -2,6 +2,7 @@
 
 import pytest
 
+from roadrisk.operators import joining
 from roadrisk.operators import tracks as trk
 from roadrisk.sources.schemas import TRACKS
 
@@ -37,3 +38,10 @@ def test_frames_of_a_track_are_dealt_before_they_are_summed_up(spark, stored):
     by_frame = [line for line in plan(found).splitlines() if "HashAggregate(keys=" in line and "frame_idx" in line.split("]")[0]]
     assert by_frame and plan(found).rindex(by_frame[-1]) < plan(found).index("REPARTITION_BY_NUM")
     assert found.select("rows", "repeated_rows", "tracks", "frame_gaps").collect() == [(150, 50, 5, 0)]
+
+
+def test_ends_of_tracks_are_found_without_sorting_rows(stored):
+    found = joining._continuations(stored)
+    text = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in text and "frame_idx" not in "".join(
+        line.split("functions=")[0] for line in text.splitlines() if "HashAggregate(keys=" in line)
