@@ -6,7 +6,7 @@ import pytest
 
 from roadrisk.sources.schemas import TIMESERIES
 from roadrisk.sources.tables import VIDEO_KEY, in_folders, with_video_key, write_by_camera
-from roadrisk.streaming import live_indicators
+from roadrisk.streaming import common, live_indicators
 
 
 @pytest.fixture()
@@ -32,3 +32,5 @@ def test_other_videos_are_not_read(spark, out_dir, large_batches):
     stored = spark.read.schema(live_indicators.STORED).parquet(f"{out_dir}/windows")
     keys = with_video_key(touched).select("camera_id", VIDEO_KEY)
     assert [r.video_path for r in in_folders(stored, keys).collect()] == ["a"]
+    common.emit_closed(spark, f"{out_dir}/windows", f"{out_dir}/log", live_indicators.STORED, live_indicators.KEYS, touched)
+    assert [r.video_path for r in spark.read.parquet(f"{out_dir}/log").collect()] == ["a"]
