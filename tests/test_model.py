@@ -120,3 +120,14 @@ def test_report_of_the_forest_trained_on_tracks(spark, sf1):
         spark, sf1).groupBy("risk_label").count().collect()}
     assert [report[str(k)].support for k in (0, 1)] == [math.ceil(0.3 * labels[k]) for k in (0, 1)]
     assert 0 <= report["accuracy"].precision <= 1
+
+
+def test_training_rows_are_dealt_evenly(spark):
+    windows = spark.range(60_000).selectExpr("id", "int(id % 10 = 0) as risk_label")
+    split = mdl.stratified_split(windows, ["id"])
+    train = mdl.weighted_training_rows(split, ["id"])
+    sizes = [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 42_000 and len(sizes) == spark.sparkContext.defaultParallelism
+    assert max(sizes) < 1.2 * min(sizes)
+    few = mdl.weighted_training_rows(split.where("id < 1000"), ["id"])
+    assert few.count() == split.where("id < 1000 and not is_test").count()
