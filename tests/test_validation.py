@@ -7,6 +7,7 @@ from bisect import bisect_right
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadrisk.operators import changes, signals, validation
 from roadrisk.plans import modeling, risk
@@ -190,3 +191,12 @@ def test_lasting_speed_changes(spark, batch_rows):
 def test_stored_windows_have_lasting_changes(spark, large):
     rows = risk.lasting_speed_changes(spark, large).collect()
     assert rows and all(r.onset_sec <= r.detected_sec and (r.new_kmh < r.level_kmh) == (r.direction == "down") for r in rows)
+
+
+def test_windows_that_swap_features_are_scored_in_many_tasks(spark):
+    windows = spark.range(500).selectExpr("id", "id as flow_count")
+    swapped = signals.with_donors(windows, ["id"], ["flow_count"])
+    parts = swapped.groupBy(F.spark_partition_id()).count().count()
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = swapped.collect()
+    assert sorted(r.id for r in rows) == sorted(r._other.flow_count for r in rows) == list(range(500))
